@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_MASK = "***"
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
+
+def _empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -27,7 +29,7 @@ def _split_dropping_trailing(c: Column, sep_regex: str, trailing_regex: str) ->
     return (
         F.when(c.isNull(), F.lit(None).cast("array<string>"))
         .when(c == "", F.array(F.lit("")))
-        .when(stripped == "", _EMPTY_STRINGS)
+        .when(stripped == "", _empty_strings())
         .otherwise(F.split(stripped, sep_regex, -1))
     )
 
