@@ -1,10 +1,12 @@
 """The moderation pipeline: block, then mask, then route.
 
-``moderate_routed`` is the single plan behind every moderation job. Messages
-are hash-partitioned by ``seq`` once; the two side results, blocked ``seq``s
-and per-message hit positions, are computed from narrow projections of that
-same exchange (Spark reuses it) and stay partitioned by ``seq``, so joining
-them back moves no message body a second time. Each message then gets:
+``moderate_routed`` is the single plan behind every moderation job. The two
+side results, blocked ``seq``s and per-message hit positions, are computed
+from narrow, column-pruned scans of the messages (``seq, key, sender`` and
+``seq, content``), and joined back to the full rows by ``seq``. When the rule
+tables and side results are small, AQE broadcasts them and message bodies
+are never shuffled; when they are large, both joins back share one hash
+partitioning by ``seq``, so bodies move once. Each message then gets:
 
 - ``blocked``: its sender is on its receiver key's list (ignoring case);
 - ``route``: ``blocked``, ``delivered`` or ``invalid``;
@@ -66,7 +68,7 @@ def moderate_routed(
     if rules is None:
         rules = mask_rules(word_updates, timing, lift)
     cols = messages.columns
-    m = messages.repartition("seq")
+    m = messages
     blocked = blocked_seqs(m, edges, timing).withColumn("_blocked_hit", F.lit(True))
     hits = hit_positions(m.where(F.col("sender").isNotNull()), rules)
     x = m.join(blocked, "seq", "left").join(hits, "seq", "left")
