@@ -25,10 +25,22 @@ def pieces(messages: DataFrame) -> DataFrame:
     )
 
 
-def matched_pieces(messages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pieces that the rules mask: ``seq, pos, token, word`` (``word`` is the
-    fold of the token). Empty pieces never match."""
-    p = pieces(messages).where(F.col("token") != "").withColumn("word", fold("token"))
+def folded_pieces(messages: DataFrame) -> DataFrame:
+    """``seq, pos, word``: the non-empty pieces of each message, folded.
+
+    Pieces are folded one by one: most are pure ASCII and take Spark's fast
+    lower-casing path, which folding a whole mixed-script message would lose.
+    """
+    return (
+        pieces(messages)
+        .where(F.col("token") != "")
+        .select("seq", "pos", fold("token").alias("word"))
+    )
+
+
+def matched_positions(messages: DataFrame, rules: DataFrame) -> DataFrame:
+    """``seq, pos, word`` of every piece the rules mask (``word`` folded)."""
+    p = folded_pieces(messages)
     r = rules.select("word_fold", F.col("lo").alias("r_lo"), F.col("hi").alias("r_hi"))
     cond = (
         (F.col("word") == F.col("word_fold"))
@@ -38,9 +50,19 @@ def matched_pieces(messages: DataFrame, rules: DataFrame) -> DataFrame:
     return p.join(r, cond, "left_semi")
 
 
+def matched_pieces(messages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Pieces that the rules mask: ``seq, pos, token, word``, with the token
+    as written looked up for the hits only."""
+    hits = matched_positions(messages, rules)
+    src = messages.where(F.col("content").isNotNull()).select("seq", space_pieces("content").alias("_pieces"))
+    return hits.join(src, "seq").select(
+        "seq", "pos", F.element_at("_pieces", F.col("pos") + 1).alias("token"), "word"
+    )
+
+
 def hit_positions(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """``seq, hit_pos`` (array of masked positions) for messages with a hit."""
-    return matched_pieces(messages, rules).groupBy("seq").agg(F.collect_list("pos").alias("hit_pos"))
+    return matched_positions(messages, rules).groupBy("seq").agg(F.collect_list("pos").alias("hit_pos"))
 
 
 def mask_messages(messages: DataFrame, rules: DataFrame, mask: str = DEFAULT_MASK) -> DataFrame:
