@@ -135,12 +135,18 @@ def moderate_auto_routed(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def moderate_with_auto_block(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship with the feedback in force; the generated block-list
-    records are written beside the result."""
+    records are written beside the result.
+
+    The routed frame is checkpointed to the shared folder once, so the
+    candidate rounds, the records and the result all start from it instead
+    of recomputing the moderation plan.
+    """
+    ensure_checkpoint_dir(spark)
     routed = moderate_routed(
         tables.messages(spark, tables_dir),
         tables.block_updates(spark, tables_dir),
         tables.word_updates(spark, tables_dir),
-    )
+    ).checkpoint()
     out, records = moderate_auto_routed(routed)
     append_log(records, work_dir(spark, "auto_block_log"))
     return out.where(F.col("route") != ROUTE_INVALID).select(*MESSAGE_COLUMNS)
