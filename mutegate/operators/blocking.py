@@ -1,7 +1,7 @@
 """Block lists: fold the change log into rule tables and decide blocking.
 
 A receiver's block list only grows. Each update record carries the full or
-partial list an owner sent; the service appends it to what it knew and drops
+partial list an owner sent; the fold appends it to what it knew and drops
 exact duplicates. Blocking compares the sender with the list ignoring case,
 so the list is compacted into *edges* ``(key, fold(blocked user), since)``:
 one row per owner and folded name, with the first ``seq`` that listed it.

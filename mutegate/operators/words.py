@@ -1,9 +1,9 @@
 """Banned words: fold the word-rule log into flag tables and masking rules.
 
 The log carries one flag per record: ``true`` bans the exact word, ``false``
-lifts it, ``null`` is a deletion marker and is ignored. The service as coded
-keeps an add-only set (a lift never unbans); ``lift=True`` gives the intended
-behaviour where the latest flag of each exact word decides. Word state is
+lifts it, ``null`` is a deletion marker and is ignored. By default the set is
+add-only (a lift never unbans); ``lift=True`` lets the latest flag of each
+exact word decide. Word state is
 keyed by the exact word, so lifting ``spam`` leaves ``Spam`` banned; only the
 match against message pieces ignores case.
 

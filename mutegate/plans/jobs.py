@@ -7,11 +7,11 @@ the main output as a DataFrame read back from what it wrote. Outputs:
 - ``run_moderation``: the blocked table (unmasked), the delivered table
   (masked) and the quarantine of invalid messages with their reason, all
   from one pass (one folder per route);
-- ``run_block_stage`` / ``run_mask_stage``: the two stages of the original
-  service, the mask stage reading the unblocked table the block stage wrote.
+- ``run_block_stage`` / ``run_mask_stage``: the two moderation stages run
+  apart, the mask stage reading the unblocked table the block stage wrote.
 
 ``on_error="fail"`` (the default of ``run_moderation``) stops the job at the
-first invalid message, as the original service did; ``"divert"`` writes
+first invalid message; ``"divert"`` writes
 invalid messages to the quarantine and goes on.
 """
 
@@ -135,7 +135,8 @@ def moderate_messages_bracket_mask(spark: SparkSession, tables_dir: str) -> Data
 
 
 def quarantine_invalid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``seq, reason`` of the messages the original service could not handle,
+    """``seq, reason`` of the invalid messages (null sender, or null content on
+    an unblocked message),
     written to the quarantine table while the valid ones are moderated."""
     run = moderate_folder(spark, tables_dir)
     return run.table(spark, ROUTE_INVALID).select("seq", "reason")
@@ -252,8 +253,7 @@ def moderation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile(routed: DataFrame) -> DataFrame:
     """One row: expected messages minus blocked and delivered ones that carry
-    a key. Null-key and invalid messages are never counted, as in the
-    original service, so ``done`` stays false when any exists."""
+    a key. Null-key and invalid messages are never counted, so ``done`` stays false when any exists."""
     keyed = F.col("key").isNotNull()
     agg = routed.agg(
         F.count(F.lit(1)).alias("expected"),

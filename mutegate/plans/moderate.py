@@ -10,15 +10,14 @@ partitioning by ``seq``, so bodies move once. Each message then gets:
 
 - ``blocked``: its sender is on its receiver key's list (ignoring case);
 - ``route``: ``blocked``, ``delivered`` or ``invalid``;
-- ``reason``: ``null_sender`` or ``null_content`` for invalid rows (the two
-  inputs that stop the original service), else null;
+- ``reason``: ``null_sender`` or ``null_content`` for invalid rows, else null;
 - ``content``: masked for delivered rows, untouched otherwise;
 - ``content_before`` and ``masks``, the number of pieces this run replaced.
 
 ``timing="as_of"`` counts a rule for a message only when the rule arrived
 first (``rule.seq < message.seq``); ``"snapshot"`` applies the final rules to
 every message, as when all rules are loaded before any message is sent.
-``lift=False`` keeps the add-only word set of the service as coded; ``True``
+``lift=False`` keeps an add-only word set (a lift never unbans); ``True``
 honours lifted bans (the latest flag of each exact word decides).
 """
 
@@ -120,5 +119,5 @@ def moderate(
 
 
 def invalid_messages(routed: DataFrame) -> DataFrame:
-    """``seq, reason`` of every message the original service could not handle."""
+    """``seq, reason`` of every invalid message."""
     return routed.where(F.col("route") == ROUTE_INVALID).select("seq", "reason")

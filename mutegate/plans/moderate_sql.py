@@ -120,7 +120,7 @@ SELECT seq, key, sender,
        content_before, content AS content_after, CAST(masks AS INTEGER) AS masks
 FROM moderated"""
 
-# Messages left out, with the reason the original service would stop.
+# Messages left out as invalid, with the reason.
 INVALID_MESSAGES = f"""{_AS_OF}
 SELECT seq, CASE WHEN sender IS NULL THEN 'null_sender' ELSE 'null_content' END AS reason
 FROM flagged WHERE sender IS NULL OR (NOT is_blocked AND content IS NULL)"""

@@ -1,4 +1,4 @@
-"""The two stages of the original service, runnable on their own.
+"""The two moderation stages, runnable on their own.
 
 The block stage flags each message against the block lists and routes it to
 the blocked or the unblocked table, content untouched. The mask stage reads

@@ -14,7 +14,7 @@ from mutegate.sources import tables
 
 
 def pyfold(spark, values):
-    """Fold strings with the library expression (used as the reference fold)."""
+    """Fold strings with the library expression (the expected fold)."""
     df = spark.createDataFrame([(v,) for v in values], "v string")
     return {r.v: r.f for r in df.select("v", fold("v").alias("f")).collect()}
 
