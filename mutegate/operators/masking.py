@@ -77,3 +77,38 @@ def mask_messages(messages: DataFrame, rules: DataFrame, mask: str = DEFAULT_MAS
         ),
     )
     return out.select(*messages.columns)
+
+
+# Largest rule table matched in place; larger ones take the join path.
+IN_PLACE_RULES = 10_000
+_OPEN_LOW = -(2**63)
+
+
+def in_place_matcher(rules: DataFrame, limit: int = IN_PLACE_RULES):
+    """A per-piece match function for a small rule table whose folds each
+    have one open-ended window (``hi`` null), or None otherwise.
+
+    The size bound is proven by fetching at most ``limit + 1`` rows. The folds
+    become a literal ``IN`` list, which Spark evaluates as a hash-set lookup,
+    so each piece costs one fold and one probe; a fold's window start is only
+    looked up for pieces that pass the probe. Bounded windows (lifted bans)
+    take the join path, which measured faster for them.
+    """
+    rows = rules.select("word_fold", "lo", "hi").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    starts: dict[str, int] = {}
+    for r in rows:
+        if r.hi is not None or r.word_fold in starts:
+            return None
+        starts[r.word_fold] = _OPEN_LOW if r.lo is None else r.lo
+    folds = sorted(starts)
+    if not folds:
+        return lambda piece, seq: F.lit(False)
+    start_of = F.create_map(*[x for f in folds for x in (F.lit(f), F.lit(starts[f]).cast("long"))])
+
+    def match(piece, seq):
+        w = fold(piece)
+        return w.isin(folds) & (F.element_at(start_of, w) < seq)
+
+    return match

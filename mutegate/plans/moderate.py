@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from mutegate.functions.text import DEFAULT_MASK, mask_pieces, space_pieces
 from mutegate.operators.blocking import AS_OF, block_edges, blocked_seqs, check_timing
-from mutegate.operators.masking import hit_positions
+from mutegate.operators.masking import hit_positions, in_place_matcher
 from mutegate.operators.words import mask_rules
 
 ROUTE_BLOCKED = "blocked"
@@ -54,11 +54,15 @@ def moderate_routed(
     mask: str = DEFAULT_MASK,
     edges: DataFrame | None = None,
     rules: DataFrame | None = None,
+    in_place: bool = True,
 ) -> DataFrame:
     """Every input message with its verdict (see the module docstring).
 
     ``edges`` and ``rules`` may be given pre-built (for example from stored
-    rule state in a stream); otherwise they are derived from the logs.
+    rule state in a stream); otherwise they are derived from the logs. With
+    ``in_place`` a rule table of proven small size is matched inside each
+    row (no explode, join or shuffle); otherwise, or when it is large, the
+    pieces are joined to the rules.
     """
     check_timing(timing)
     check_mask(mask)
@@ -69,8 +73,10 @@ def moderate_routed(
     cols = messages.columns
     m = messages
     blocked = blocked_seqs(m, edges, timing).withColumn("_blocked_hit", F.lit(True))
-    hits = hit_positions(m.where(F.col("sender").isNotNull()), rules)
-    x = m.join(blocked, "seq", "left").join(hits, "seq", "left")
+    matcher = in_place_matcher(rules) if in_place else None
+    x = m.join(blocked, "seq", "left")
+    if matcher is None:
+        x = x.join(hit_positions(m.where(F.col("sender").isNotNull()), rules), "seq", "left")
 
     is_blocked = F.coalesce(F.col("_blocked_hit"), F.lit(False))
     reason = (
@@ -85,10 +91,20 @@ def moderate_routed(
     )
     x = x.withColumn("route", route)
     delivered = F.col("route") == ROUTE_DELIVERED
-    out_content = F.when(delivered, mask_pieces(space_pieces("content"), "hit_pos", mask)).otherwise(
-        F.col("content")
-    )
-    masks = F.when(delivered, F.size(F.coalesce("hit_pos", F.array().cast("array<int>")))).otherwise(F.lit(0))
+    if matcher is None:
+        out_content = F.when(delivered, mask_pieces(space_pieces("content"), "hit_pos", mask)).otherwise(
+            F.col("content")
+        )
+        masks = F.when(delivered, F.size(F.coalesce("hit_pos", F.array().cast("array<int>")))).otherwise(F.lit(0))
+    else:
+        seq = F.col("seq")
+        x = x.withColumn("_pieces", F.when(delivered, space_pieces("content")))
+        x = x.withColumn("_hits", F.transform("_pieces", lambda t: matcher(t, seq)))
+        out_content = F.when(
+            delivered,
+            F.array_join(F.zip_with("_pieces", "_hits", lambda t, h: F.when(h, F.lit(mask)).otherwise(t)), " "),
+        ).otherwise(F.col("content"))
+        masks = F.when(delivered, F.size(F.filter("_hits", lambda h: h))).otherwise(F.lit(0))
     return x.select(
         *[out_content.alias("content") if c == "content" else F.col(c) for c in cols],
         "route",
