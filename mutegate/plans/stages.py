@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mutegate.functions.text import DEFAULT_MASK, mask_pieces, space_pieces
 from mutegate.operators.blocking import AS_OF, block_edges, flag_blocked
-from mutegate.operators.masking import hit_positions
+from mutegate.operators.masking import hit_positions, in_place_matcher
 from mutegate.operators.words import mask_rules
 from mutegate.plans.moderate import (
     REASON_NULL_CONTENT,
@@ -65,10 +65,17 @@ def mask_stage(
     if rules is None:
         rules = mask_rules(word_updates, timing, lift)
     cols = unblocked.columns
-    hp = hit_positions(unblocked, rules)
-    x = unblocked.join(hp, "seq", "left")
     invalid = F.col("content").isNull()
-    content = F.when(invalid, F.col("content")).otherwise(mask_pieces(space_pieces("content"), "hit_pos", mask))
+    matcher = in_place_matcher(rules)
+    if matcher is None:
+        x = unblocked.join(hit_positions(unblocked, rules), "seq", "left")
+        content = F.when(invalid, F.col("content")).otherwise(mask_pieces(space_pieces("content"), "hit_pos", mask))
+    else:
+        seq = F.col("seq")
+        x = unblocked.withColumn("_pieces", space_pieces("content"))
+        x = x.withColumn("_hits", F.transform("_pieces", lambda t: matcher(t, seq)))
+        masked = F.array_join(F.zip_with("_pieces", "_hits", lambda t, h: F.when(h, F.lit(mask)).otherwise(t)), " ")
+        content = F.when(invalid, F.col("content")).otherwise(masked)
     return x.select(
         *[content.alias("content") if c == "content" else F.col(c) for c in cols],
         F.when(invalid, F.lit(ROUTE_INVALID)).otherwise(F.lit(ROUTE_DELIVERED)).alias("route"),
