@@ -22,8 +22,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def list_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers ``n`` of the ``v=<n>`` folders under ``path``."""
+def list_versions(spark: SparkSession, path: str, prefix: str = "v=") -> list[int]:
+    """Numbers ``n`` of the complete ``<prefix><n>`` folders under ``path``.
+
+    A folder counts only once its writer committed it (``_SUCCESS`` present),
+    so a version left half-written by a lost job is never read.
+    """
     if not path_exists(spark, path):
         return []
     jvm = spark.sparkContext._jvm
@@ -32,8 +36,10 @@ def list_versions(spark: SparkSession, path: str) -> list[int]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            out.append(int(name[2:]))
+        tail = name[len(prefix):]
+        if st.isDirectory() and name.startswith(prefix) and tail.isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(tail))
     return sorted(out)
 
 

@@ -15,6 +15,11 @@ Each micro-batch of the tagged event stream is handled in ``foreachBatch``:
 Every write replaces its ``batch_id`` partition (dynamic overwrite), so a
 batch replayed after a failure rewrites the same rows instead of appending
 them twice, and the state it reads is exactly the state before the stop.
+
+Every ``compact_every`` batches the rule deltas are folded into a snapshot
+``upto=<n>`` (edges keep their first ``since``, words their first ban), and
+later batches read that snapshot plus the deltas after it, so the state a
+batch reads does not grow with the number of batches.
 ``stage`` runs the whole pipeline (``full``), the block stage alone
 (``block``), or the mask stage alone over unblocked messages (``mask``).
 """
@@ -32,7 +37,7 @@ from mutegate.operators.blocking import block_edges
 from mutegate.plans.feedback import auto_block_records
 from mutegate.plans.moderate import ROUTE_BLOCKED, ROUTE_DELIVERED, moderate_routed
 from mutegate.plans.stages import block_stage, mask_stage
-from mutegate.sources.sinks import read_batches, write_batch
+from mutegate.sources.sinks import list_versions, read_batches, write_batch
 from mutegate.streaming.events import MESSAGE_FIELDS, block_updates_of, messages_of, word_updates_of
 
 STAGES = ("full", "block", "mask")
@@ -101,6 +106,7 @@ class ModerationStream:
         stage: str = "full",
         mask: str = DEFAULT_MASK,
         auto_block: bool = False,
+        compact_every: int = 16,
     ):
         if stage not in STAGES:
             raise ValueError(f"stage must be one of {STAGES}")
@@ -109,6 +115,7 @@ class ModerationStream:
         self.stage = stage
         self.mask = mask
         self.auto_block = auto_block
+        self.compact_every = compact_every
 
     # -- state ---------------------------------------------------------------
 
@@ -131,15 +138,37 @@ class ModerationStream:
             delta = bans.groupBy(fold("word").alias("word_fold")).agg(F.min("seq").alias("lo"))
             write_batch(delta, self._words_path(), batch_id)
 
+    def _state(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str], value: str, upto: int) -> DataFrame:
+        """Rule state as of batch ``upto``: the latest snapshot taken before it
+        plus the deltas after the snapshot. Takes a new snapshot first when
+        ``upto`` is a compaction point."""
+        snaps = [n for n in list_versions(spark, path + "_compact", "upto=") if n < upto]
+        last = max(snaps) if snaps else -1
+        if upto > 0 and upto % self.compact_every == 0 and last < upto - 1:
+            folded = self._read_state(spark, path, schema, last, upto - 1)
+            folded.groupBy(*keys).agg(F.min(value).alias(value)).write.mode("overwrite").parquet(
+                f"{path}_compact/upto={upto - 1}"
+            )
+            last = upto - 1
+        return self._read_state(spark, path, schema, last, upto)
+
+    def _read_state(self, spark: SparkSession, path: str, schema: T.StructType, snap: int, upto: int) -> DataFrame:
+        cols = [f.name for f in schema.fields if f.name != "batch_id"]
+        deltas = read_batches(spark, path, schema, upto=upto).where(F.col("batch_id") > snap).select(*cols)
+        if snap < 0:
+            return deltas
+        base = spark.read.schema(T.StructType([f for f in schema.fields if f.name != "batch_id"]))
+        return base.parquet(f"{path}_compact/upto={snap}").select(*cols).unionByName(deltas)
+
     def edges(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        e = read_batches(spark, self._edges_path(), EDGE_STATE, upto=batch_id)
+        e = self._state(spark, self._edges_path(), EDGE_STATE, ["key", "blocked"], "since", batch_id)
         if self.auto_block:
-            fb = read_batches(spark, self._feedback_path(), EDGE_STATE, upto=batch_id - 1)
+            fb = self._state(spark, self._feedback_path(), EDGE_STATE, ["key", "blocked"], "since", batch_id - 1)
             e = e.unionByName(fb)
         return e.select("key", "blocked", "since")
 
     def rules(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        w = read_batches(spark, self._words_path(), WORD_STATE, upto=batch_id)
+        w = self._state(spark, self._words_path(), WORD_STATE, ["word_fold"], "lo", batch_id)
         return w.select("word_fold", "lo", F.lit(None).cast("long").alias("hi"))
 
     # -- per batch -------------------------------------------------------------

@@ -2,6 +2,7 @@
 stopped midway, with its last batch replayed, then finished, gives exactly
 the batch result; rule-table streams end equal to the batch folds."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from mutegate.operators.blocking import merge_block_lists
@@ -44,17 +45,20 @@ def _forget_last_commit(spark, ckpt):
     fs.delete(jvm.org.apache.hadoop.fs.Path(f"{ckpt}/commits/{max(ids)}"), False)
 
 
-def test_stream_equals_batch_across_restart(spark, data_dir, scratch):
+@pytest.mark.parametrize("compact_every", [16, 2])
+def test_stream_equals_batch_across_restart(spark, data_dir, scratch, compact_every):
     d = f"{data_dir}/sf0.001"
     msgs, bu, wu = tables.messages(spark, d), tables.block_updates(spark, d), tables.word_updates(spark, d)
     evs = ev.tag_events(msgs, bu, wu)
-    cuts = _cuts(evs, 4)
-    base = scratch + "/stream_restart"
+    cuts = _cuts(evs, 5)
+    base = f"{scratch}/stream_restart_{compact_every}"
     _land(evs.where(F.col("seq") <= cuts[1]), base + "/landing", cuts[:1])
-    _drain(spark, base + "/landing", ModerationStream(base + "/state", base + "/out"), base + "/ckpt")
+    handler = ModerationStream(base + "/state", base + "/out", compact_every=compact_every)
+    _drain(spark, base + "/landing", handler, base + "/ckpt")
     _forget_last_commit(spark, base + "/ckpt")
     _land(evs.where(F.col("seq") > cuts[1]), base + "/landing", cuts[2:])
-    _drain(spark, base + "/landing", ModerationStream(base + "/state", base + "/out"), base + "/ckpt")
+    handler = ModerationStream(base + "/state", base + "/out", compact_every=compact_every)
+    _drain(spark, base + "/landing", handler, base + "/ckpt")
 
     got = read_sink(spark, base + "/out", "blocked").unionByName(read_sink(spark, base + "/out", "delivered"))
     got_rows = got.select(*COLS).collect()
