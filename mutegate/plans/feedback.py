@@ -13,7 +13,7 @@ fixpoint over the small table of *candidates* (qualifying messages that the
 logged rules deliver): the earliest unblocked candidate of each pair creates
 the rule, candidates are re-checked against the rules, and so on until the
 rule table stops changing. Each round only joins two small tables, and its
-result is checkpointed to the shared folder to keep the lineage short. The
+result is written to the shared folder to keep the lineage short. The
 fixpoint is unique, and it is reached after as many rounds as the longest
 chain of rules that depend on earlier rules of other pairs.
 """
@@ -27,7 +27,7 @@ from mutegate.functions.casefold import fold
 from mutegate.functions.text import DEFAULT_MASK, count_exact, space_pieces
 from mutegate.plans.jobs import MESSAGE_COLUMNS
 from mutegate.plans.moderate import ROUTE_BLOCKED, ROUTE_DELIVERED, ROUTE_INVALID, moderate_routed
-from mutegate.session import ensure_checkpoint_dir, work_dir
+from mutegate.session import materialize, work_dir
 from mutegate.sources import tables
 from mutegate.sources.sinks import append_log
 
@@ -84,11 +84,10 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
 def feedback_rules(candidates: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``r, f, since``: the block rules the feedback creates (receiver ``r``
     blocks senders folding to ``f`` after ``since``)."""
-    ensure_checkpoint_dir(candidates.sparkSession)
-    cand = candidates.checkpoint()
-    rules = _rules_from(cand, None).checkpoint()
+    cand = materialize(candidates, "feedback_candidates")
+    rules = materialize(_rules_from(cand, None), "feedback_rules")
     for _ in range(max_rounds):
-        nxt = _rules_from(cand, rules).checkpoint()
+        nxt = materialize(_rules_from(cand, rules), "feedback_rules")
         if _same(rules, nxt):
             return nxt
         rules = nxt
@@ -137,16 +136,18 @@ def moderate_with_auto_block(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship with the feedback in force; the generated block-list
     records are written beside the result.
 
-    The routed frame is checkpointed to the shared folder once, so the
-    candidate rounds, the records and the result all start from it instead
-    of recomputing the moderation plan.
+    The routed frame is written to the shared folder once, so the candidate
+    rounds, the records and the result all start from it instead of
+    recomputing the moderation plan.
     """
-    ensure_checkpoint_dir(spark)
-    routed = moderate_routed(
-        tables.messages(spark, tables_dir),
-        tables.block_updates(spark, tables_dir),
-        tables.word_updates(spark, tables_dir),
-    ).checkpoint()
+    routed = materialize(
+        moderate_routed(
+            tables.messages(spark, tables_dir),
+            tables.block_updates(spark, tables_dir),
+            tables.word_updates(spark, tables_dir),
+        ),
+        "moderated",
+    )
     out, records = moderate_auto_routed(routed)
     append_log(records, work_dir(spark, "auto_block_log"))
     return out.where(F.col("route") != ROUTE_INVALID).select(*MESSAGE_COLUMNS)

@@ -55,3 +55,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     return f"{checkpoint_root(spark)}/mutegate/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in a fresh folder under the shared
+    checkpoint folder and return it read back: the lineage is cut, and unlike
+    an RDD checkpoint the plan runs once and the rows are stored columnar."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
