@@ -20,12 +20,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _split_dropping_trailing(c: Column, sep_regex: str, trailing_regex: str) -> Column:
+def _split_dropping_trailing(c: Column, sep_regex: str, trailing_regex: str | None) -> Column:
     """Split like ``String.split``: trailing empty pieces go, inner and leading
     ones stay, a string without separator is one piece (even if empty), and a
     string made only of separators gives no piece. The trailing pattern is
     anchored with ``\\z``: ``$`` would also match before a final newline."""
-    stripped = F.regexp_replace(c, trailing_regex, "")
+    stripped = F.rtrim(c) if trailing_regex is None else F.regexp_replace(c, trailing_regex, "")
     return (
         F.when(c.isNull(), F.lit(None).cast("array<string>"))
         .when(c == "", F.array(F.lit("")))
@@ -42,7 +42,8 @@ def space_pieces(content: Column | str) -> Column:
     empty pieces that survive the rejoin.
     """
     c = _col(content)
-    return _split_dropping_trailing(c, " ", r" +\z")
+    # rtrim removes trailing U+0020 only, which is exactly what is dropped.
+    return _split_dropping_trailing(c, " ", None)
 
 
 def mask_pieces(pieces: Column | str, hit_positions: Column | str, mask: str = DEFAULT_MASK) -> Column:

@@ -85,8 +85,8 @@ _OPEN_LOW = -(2**63)
 
 
 def in_place_matcher(rules: DataFrame, limit: int = IN_PLACE_RULES):
-    """A per-piece match function for a small rule table whose folds each
-    have one open-ended window (``hi`` null), or None otherwise.
+    """A match function ``(folded piece, seq) -> bool`` for a small rule table
+    whose folds each have one open-ended window (``hi`` null), or None.
 
     The size bound is proven by fetching at most ``limit + 1`` rows. The folds
     become a literal ``IN`` list, which Spark evaluates as a hash-set lookup,
@@ -104,11 +104,10 @@ def in_place_matcher(rules: DataFrame, limit: int = IN_PLACE_RULES):
         starts[r.word_fold] = _OPEN_LOW if r.lo is None else r.lo
     folds = sorted(starts)
     if not folds:
-        return lambda piece, seq: F.lit(False)
+        return lambda word, seq: F.lit(False)
     start_of = F.create_map(*[x for f in folds for x in (F.lit(f), F.lit(starts[f]).cast("long"))])
 
-    def match(piece, seq):
-        w = fold(piece)
-        return w.isin(folds) & (F.element_at(start_of, w) < seq)
+    def match(word, seq):
+        return word.isin(folds) & (F.element_at(start_of, word) < seq)
 
     return match

@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mutegate.functions.casefold import fold
 from mutegate.functions.text import DEFAULT_MASK, mask_pieces, space_pieces
 from mutegate.operators.blocking import AS_OF, block_edges, blocked_seqs, check_timing
 from mutegate.operators.masking import hit_positions, in_place_matcher
@@ -99,7 +100,7 @@ def moderate_routed(
     else:
         seq = F.col("seq")
         x = x.withColumn("_pieces", F.when(delivered, space_pieces("content")))
-        x = x.withColumn("_hits", F.transform("_pieces", lambda t: matcher(t, seq)))
+        x = x.withColumn("_hits", F.transform(F.transform("_pieces", fold), lambda w: matcher(w, seq)))
         out_content = F.when(
             delivered,
             F.array_join(F.zip_with("_pieces", "_hits", lambda t, h: F.when(h, F.lit(mask)).otherwise(t)), " "),

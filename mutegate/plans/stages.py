@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mutegate.functions.casefold import fold
 from mutegate.functions.text import DEFAULT_MASK, mask_pieces, space_pieces
 from mutegate.operators.blocking import AS_OF, block_edges, flag_blocked
 from mutegate.operators.masking import hit_positions, in_place_matcher
@@ -73,7 +74,7 @@ def mask_stage(
     else:
         seq = F.col("seq")
         x = unblocked.withColumn("_pieces", space_pieces("content"))
-        x = x.withColumn("_hits", F.transform("_pieces", lambda t: matcher(t, seq)))
+        x = x.withColumn("_hits", F.transform(F.transform("_pieces", fold), lambda w: matcher(w, seq)))
         masked = F.array_join(F.zip_with("_pieces", "_hits", lambda t, h: F.when(h, F.lit(mask)).otherwise(t)), " ")
         content = F.when(invalid, F.col("content")).otherwise(masked)
     return x.select(
