@@ -64,56 +64,78 @@ def _text(c: str) -> Column:
     return F.col(c).cast("string")
 
 
-def decoded_messages(wire: DataFrame) -> DataFrame:
-    """Message records with a verdict: typed columns plus ``ok``."""
-    r = wire.where((F.col("topic") == TOPIC_MESSAGES) & F.col("value").isNotNull())
-    r = r.withColumn("_v", _parsed())
+def parse_records(wire: DataFrame) -> DataFrame:
+    """Every record with a value, decoded once for its topic: the typed
+    columns of all three topics (null where they do not apply) and ``ok``.
+
+    Each JSON value is parsed a single time; the decoders and the quarantine
+    are filters and projections of this one frame, so a job that needs
+    several of them can write it once and read it back.
+    """
+    topic = F.col("topic")
+    is_json = topic.isin(TOPIC_MESSAGES, TOPIC_BLOCK_UPDATES)
+    r = wire.where(F.col("value").isNotNull() & topic.isin(TOPIC_MESSAGES, TOPIC_BLOCK_UPDATES, TOPIC_WORD_UPDATES))
+    r = r.withColumn("_v", F.when(is_json, _parsed()))
     v = F.col("_v")
+    ok = (
+        F.when(topic == TOPIC_MESSAGES, F.coalesce(message_value_ok(v), F.lit(False)))
+        .when(topic == TOPIC_BLOCK_UPDATES, F.coalesce(block_value_ok(v), F.lit(False)))
+        .otherwise(flag_ok(F.col("value")))
+    )
     return r.select(
         "seq",
-        _text("key").alias("key"),
+        "topic",
+        "log_partition",
+        "log_offset",
+        "value",
+        _text("key").alias("key_text"),
         F.variant_get(v, "$.sender", "string").alias("sender"),
         F.variant_get(v, "$.receiver", "string").alias("receiver"),
         F.variant_get(v, "$.content", "string").alias("content"),
         F.coalesce(F.variant_get(v, "$.blocked", "boolean"), F.lit(False)).alias("blocked"),
-        F.coalesce(message_value_ok(v), F.lit(False)).alias("ok"),
+        F.variant_get(v, "$.userName", "string").alias("user_name"),
+        F.variant_get(v, "$.blockedUsers", "array<string>").alias("blocked_users"),
+        (F.hex("value") == "01").alias("banned"),
+        ok.alias("ok"),
     )
 
 
-def decode_messages(wire: DataFrame) -> DataFrame:
-    """Decodable message records as typed rows (deletion markers dropped)."""
-    return decoded_messages(wire).where("ok").drop("ok")
+def messages_of(parsed: DataFrame) -> DataFrame:
+    """Decodable message records of a :func:`parse_records` frame."""
+    return parsed.where((F.col("topic") == TOPIC_MESSAGES) & F.col("ok")).select(
+        "seq", F.col("key_text").alias("key"), "sender", "receiver", "content", "blocked"
+    )
 
 
-def decoded_block_updates(wire: DataFrame) -> DataFrame:
-    r = wire.where((F.col("topic") == TOPIC_BLOCK_UPDATES) & F.col("value").isNotNull())
-    r = r.withColumn("_v", _parsed())
-    v = F.col("_v")
-    return r.select(
-        "seq",
-        _text("key").alias("key"),
-        F.variant_get(v, "$.userName", "string").alias("user_name"),
-        F.variant_get(v, "$.blockedUsers", "array<string>").alias("blocked_users"),
-        F.coalesce(block_value_ok(v), F.lit(False)).alias("ok"),
+def block_updates_of(parsed: DataFrame) -> DataFrame:
+    return parsed.where((F.col("topic") == TOPIC_BLOCK_UPDATES) & F.col("ok")).select(
+        "seq", F.col("key_text").alias("key"), "user_name", "blocked_users"
     )
 
 
-def decode_block_updates(wire: DataFrame) -> DataFrame:
-    return decoded_block_updates(wire).where("ok").drop("ok")
+def word_updates_of(parsed: DataFrame) -> DataFrame:
+    return parsed.where((F.col("topic") == TOPIC_WORD_UPDATES) & F.col("ok")).select(
+        "seq", F.col("key_text").alias("word"), "banned"
+    )
 
 
-def decoded_word_updates(wire: DataFrame) -> DataFrame:
-    r = wire.where((F.col("topic") == TOPIC_WORD_UPDATES) & F.col("value").isNotNull())
-    return r.select(
-        "seq",
-        _text("key").alias("word"),
-        (F.hex("value") == "01").alias("banned"),
-        flag_ok(F.col("value")).alias("ok"),
-    )
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """Undecodable records of a :func:`parse_records` frame, with a reason."""
+    reason = F.when(F.col("topic") == TOPIC_WORD_UPDATES, F.lit(REASON_BAD_FLAG)).otherwise(F.lit(REASON_BAD_JSON))
+    return parsed.where(~F.col("ok")).select("seq", "topic", "log_partition", "log_offset", reason.alias("reason"), "value")
+
+
+def decode_messages(wire: DataFrame) -> DataFrame:
+    """Decodable message records as typed rows (deletion markers dropped)."""
+    return messages_of(parse_records(wire.where(F.col("topic") == TOPIC_MESSAGES)))
+
+
+def decode_block_updates(wire: DataFrame) -> DataFrame:
+    return block_updates_of(parse_records(wire.where(F.col("topic") == TOPIC_BLOCK_UPDATES)))
 
 
 def decode_word_updates(wire: DataFrame) -> DataFrame:
-    return decoded_word_updates(wire).where("ok").drop("ok")
+    return word_updates_of(parse_records(wire.where(F.col("topic") == TOPIC_WORD_UPDATES)))
 
 
 def rejected(wire: DataFrame) -> Column:
@@ -131,8 +153,7 @@ def rejected(wire: DataFrame) -> Column:
 
 def quarantine(wire: DataFrame) -> DataFrame:
     """Every undecodable record with its topic, position, reason and bytes."""
-    reason = F.when(F.col("topic") == TOPIC_WORD_UPDATES, F.lit(REASON_BAD_FLAG)).otherwise(F.lit(REASON_BAD_JSON))
-    return wire.where(rejected(wire)).select("seq", "topic", "log_partition", "log_offset", reason.alias("reason"), "value")
+    return rejects_of(parse_records(wire))
 
 
 def _utf8(c: Column) -> Column:

@@ -1,9 +1,10 @@
 """Jobs over the raw message log: decode, encode, quarantine, health, ingest.
 
-``ingest_raw_log`` is the whole service fed from raw broker records: the
-three topics are decoded with their fixed schemas, undecodable records and
-invalid messages go to a quarantine, messages are moderated as of arrival,
-and the blocked and delivered messages are written back encoded as records.
+``ingest_raw_log`` is the whole service fed from raw broker records: every
+record is decoded once with its topic's fixed schema, undecodable records
+and invalid messages go to a quarantine, messages are moderated as of
+arrival, and the blocked and delivered messages are written back encoded as
+records (``encoded/route=blocked`` and ``encoded/route=delivered``).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mutegate.operators import wire
-from mutegate.plans.moderate import ROUTE_BLOCKED, ROUTE_DELIVERED, ROUTE_INVALID, moderate_routed
+from mutegate.plans.moderate import ROUTE_INVALID, moderate_routed
 from mutegate.session import work_dir
 from mutegate.sources import tables
 
@@ -59,53 +60,37 @@ def dedupe_wire_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wire.drop_retries(_wire(spark, tables_dir))
 
 
-def moderate_raw(records: DataFrame) -> DataFrame:
-    """Decode the three topics and moderate the messages as of arrival; the
-    routed frame (with ``route`` and ``reason``) is returned."""
-    return moderate_routed(
-        wire.decode_messages(records),
-        wire.decode_block_updates(records),
-        wire.decode_word_updates(records),
-    )
+def moderate_parsed(parsed: DataFrame) -> DataFrame:
+    """Moderate the messages of a parsed raw log as of arrival; the routed
+    frame (with ``route`` and ``reason``) is returned."""
+    return moderate_routed(wire.messages_of(parsed), wire.block_updates_of(parsed), wire.word_updates_of(parsed))
 
 
 def ingest_raw_log(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
     """Run the service over raw records and write, under ``out_dir``:
-    ``quarantine`` (undecodable records and invalid messages, with a reason),
-    ``blocked`` and ``delivered`` (encoded records). The routed frame is
-    persisted for the three writes and released afterwards."""
-    routed = moderate_raw(records).persist()
-    try:
-        bad_records = wire.quarantine(records).select("seq", "topic", "reason", "value")
-        bad_messages = routed.where(F.col("route") == ROUTE_INVALID).select(
-            "seq", F.lit(tables.TOPIC_MESSAGES).alias("topic"), "reason", F.lit(None).cast("binary").alias("value")
-        )
-        bad_records.unionByName(bad_messages).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-        for route in (ROUTE_BLOCKED, ROUTE_DELIVERED):
-            rows = routed.where(F.col("route") == route).select(*DECODED_COLUMNS)
-            wire.encode_messages(rows).write.mode("overwrite").parquet(f"{out_dir}/{route}")
-        return routed.where(F.col("route") != ROUTE_INVALID).select(*DECODED_COLUMNS)
-    finally:
-        routed.unpersist()
+    ``parsed`` (every record decoded once), ``quarantine`` (undecodable
+    records and invalid messages, with a reason), and ``blocked`` and
+    ``delivered`` (encoded records). The moderated rows are written once as
+    ``moderated`` and both encoded outputs are read from it; that table is
+    returned (valid rows only)."""
+    parsed_path = f"{out_dir}/parsed"
+    wire.parse_records(records).write.mode("overwrite").parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    routed_path = f"{out_dir}/moderated"
+    moderate_parsed(parsed).write.mode("overwrite").parquet(routed_path)
+    routed = spark.read.parquet(routed_path)
+    bad_records = wire.rejects_of(parsed).select("seq", "topic", "reason", "value")
+    bad_messages = routed.where(F.col("route") == ROUTE_INVALID).select(
+        "seq", F.lit(tables.TOPIC_MESSAGES).alias("topic"), "reason", F.lit(None).cast("binary").alias("value")
+    )
+    bad_records.unionByName(bad_messages).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    encoded = wire.encode_messages(routed.where(F.col("route") != ROUTE_INVALID).select(*DECODED_COLUMNS))
+    encoded.join(routed.select("seq", "route"), "seq").write.mode("overwrite").partitionBy("route").parquet(
+        f"{out_dir}/encoded"
+    )
+    return routed.where(F.col("route") != ROUTE_INVALID).select(*DECODED_COLUMNS)
 
 
 def ingest_wire_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the raw log and return the moderated messages, decoded back
-    from the encoded blocked and delivered records that were written."""
-    out = work_dir(spark, "ingest")
-    ingest_raw_log(spark, _wire(spark, tables_dir), out)
-    written = spark.read.parquet(f"{out}/{ROUTE_BLOCKED}").unionByName(spark.read.parquet(f"{out}/{ROUTE_DELIVERED}"))
-    as_records = written.select(
-        "seq",
-        F.lit(tables.TOPIC_MESSAGES).alias("topic"),
-        F.lit(0).alias("log_partition"),
-        F.lit(0).cast("long").alias("log_offset"),
-        F.lit(None).cast("timestamp").alias("ts"),
-        "key",
-        "value",
-    )
-    decoded = wire.decode_messages(as_records)
-    blocked = spark.read.parquet(f"{out}/{ROUTE_BLOCKED}").select("seq", F.lit(True).alias("_b"))
-    return decoded.join(blocked, "seq", "left").select(
-        "seq", "key", "sender", "receiver", "content", F.coalesce("_b", F.lit(False)).alias("blocked")
-    )
+    """Ingest the raw log; return the moderated messages as written."""
+    return ingest_raw_log(spark, _wire(spark, tables_dir), work_dir(spark, "ingest"))

@@ -38,13 +38,13 @@ class WireIngestStream:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        raw = batch.persist()
+        parsed = wire.parse_records(batch).persist()
         try:
-            write_batch(wire.quarantine(raw), self.out_dir + "/quarantine_records", batch_id)
-            events = tag_events(wire.decode_messages(raw), wire.decode_block_updates(raw), wire.decode_word_updates(raw))
+            write_batch(wire.rejects_of(parsed), self.out_dir + "/quarantine_records", batch_id)
+            events = tag_events(wire.messages_of(parsed), wire.block_updates_of(parsed), wire.word_updates_of(parsed))
             self.moderation(events, batch_id)
         finally:
-            raw.unpersist()
+            parsed.unpersist()
         sinks = (
             spark.read.schema(sink_schema())
             .parquet(self.out_dir + "/sinks")

@@ -236,3 +236,25 @@ def test_differences_are_consistent(spark, sf):
         a, b = r.content.split(" "), r.lift_content.split(" ")
         assert len(a) == len(b)
         assert all(x == "***" for x, y in zip(a, b) if x != y)
+
+
+def test_ingest_equals_moderation_of_decoded_logs(spark, sf, scratch):
+    from mutegate.plans.wire import DECODED_COLUMNS, ingest_raw_log
+
+    raw = tables.read_table(spark, sf, "wire_records")
+    out = scratch + "/ingest"
+    got = ingest_raw_log(spark, raw, out)
+    want = moderate(wire.decode_messages(raw), wire.decode_block_updates(raw), wire.decode_word_updates(raw))
+    assert sorted(got.collect()) == sorted(want.select(*DECODED_COLUMNS).collect())
+    encoded = spark.read.parquet(out + "/encoded")
+    as_records = encoded.select(
+        "seq", F.lit("new_messages").alias("topic"), F.lit(0).alias("log_partition"),
+        F.col("seq").alias("log_offset"), F.lit(None).cast("timestamp").alias("ts"), "key", "value")
+    decoded = {r.seq: r for r in wire.decode_messages(as_records).collect()}
+    routes = {r.seq: r.route for r in encoded.select("seq", "route").collect()}
+    for r in got.collect():
+        d = decoded[r.seq]
+        assert (d.key, d.sender, d.receiver, d.content) == (r.key, r.sender, r.receiver, r.content)
+        assert routes[r.seq] == ("blocked" if r.blocked else "delivered")
+    q = spark.read.parquet(out + "/quarantine")
+    assert q.where("reason IN ('bad_json', 'bad_flag')").count() == wire.quarantine(raw).count()
