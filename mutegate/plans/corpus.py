@@ -81,11 +81,19 @@ def long_word_rules(corpus: DataFrame, min_length: int = LONG_WORD) -> DataFrame
 
 
 def mask_with_large_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship with every long corpus word banned from the start: the
-    rule table is as large as the vocabulary, so masking runs as a shuffled
-    join on the folded piece rather than a broadcast."""
+    """The flagship with every long corpus word banned from the start.
+
+    Rules are merged per fold (the earliest start wins, all windows open).
+    Past the in-place size bound, masking runs as a join on the folded piece,
+    shuffled when the rule table is too large to broadcast."""
     wu = tables.word_updates(spark, tables_dir)
-    rules = mask_rules(wu).unionByName(long_word_rules(tables.read_table(spark, tables_dir, "corpus")))
+    rules = (
+        mask_rules(wu)
+        .unionByName(long_word_rules(tables.read_table(spark, tables_dir, "corpus")))
+        .groupBy("word_fold")
+        .agg(F.min("lo").alias("lo"))
+        .withColumn("hi", F.lit(None).cast("long"))
+    )
     routed = moderate_routed(
         tables.messages(spark, tables_dir),
         tables.block_updates(spark, tables_dir),
