@@ -7,10 +7,10 @@ is a point where the folded set changes. A version is the span between two
 consecutive change points, with the folds whose island covers it.
 
 Finding "the next point" and "the islands covering a point" are range
-problems; both are solved with an equi-join on seq buckets instead of a
-global sort or a nested loop. Each island is exploded over the buckets it
-spans, and each bucket only needs the first point of the next non-empty
-bucket, a table with one row per bucket.
+problems; both are solved on seq buckets instead of a global sort or a
+nested loop: the next point with ``with_next``, the covering islands with an
+equi-join on the bucket after exploding each island over the buckets it
+spans.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mutegate.functions.casefold import fold
+from mutegate.operators.ordering import with_next
 from mutegate.operators.words import word_flag_history
 
 # Upper bound on seq buckets, and the target number of points per bucket.
@@ -66,14 +67,7 @@ def dictionary_versions(word_updates: DataFrame) -> DataFrame:
         return F.floor((c - F.lit(p0)) / F.lit(width)).cast("long")
 
     last_bucket = (p1 - p0) // width
-    pb = points.withColumn("b", bucket(F.col("p")))
-    within = pb.withColumn("next_p", F.lead("p").over(Window.partitionBy("b").orderBy("p")))
-    firsts = pb.groupBy("b").agg(F.min("p").alias("first_p"))
-    # One row per non-empty bucket: a bounded table, ordered in one task.
-    next_first = firsts.select("b", F.lead("first_p").over(Window.orderBy("b")).alias("next_first"))
-    versions = within.join(next_first, "b").select(
-        "b", F.col("p").alias("lo"), F.coalesce("next_p", "next_first").alias("hi")
-    )
+    versions = with_next(points, [], "p", "hi").select(bucket(F.col("p")).alias("b"), F.col("p").alias("lo"), "hi")
     spans = islands.select(
         "fold",
         "start",

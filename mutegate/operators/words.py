@@ -14,11 +14,12 @@ being open. All four timing/lift modes reduce to this one shape.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mutegate.functions.casefold import fold
 from mutegate.operators.blocking import AS_OF, check_timing
+from mutegate.operators.ordering import with_next
 
 
 def _flagged(word_updates: DataFrame) -> DataFrame:
@@ -53,16 +54,12 @@ def word_flag_history(word_updates: DataFrame) -> DataFrame:
     """Every flag change with ``next_seq``, the next change of the same exact
     word: the flag is in force for messages with ``seq < m < next_seq``.
 
-    The range frame (1, unbounded following) over ``seq`` finds the next
-    strictly larger seq, so replayed copies need no dedupe first; they are
-    dropped afterwards within the same word partitioning.
+    The next change is found per (word, seq bucket), so a word holding much
+    of the log is spread over many tasks; replayed copies share their next
+    seq and are dropped afterwards.
     """
-    w = Window.partitionBy("word").orderBy("seq").rangeBetween(1, Window.unboundedFollowing)
-    return (
-        _flagged(word_updates)
-        .select("seq", "word", "banned", F.min("seq").over(w).alias("next_seq"))
-        .dropDuplicates(["word", "seq"])
-    )
+    flagged = _flagged(word_updates).select("seq", "word", "banned")
+    return with_next(flagged, ["word"], "seq", "next_seq").dropDuplicates(["word", "seq"])
 
 
 def _matchable(df: DataFrame) -> DataFrame:

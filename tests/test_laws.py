@@ -267,3 +267,19 @@ def test_join_path_equals_in_place_path(spark, sf, timing, lift):
     joined = moderate_routed(msgs, bu, wu, timing, lift, in_place=False).select(*cols).collect()
     in_place = moderate_routed(msgs, bu, wu, timing, lift, in_place=True).select(*cols).collect()
     assert sorted(joined) == sorted(in_place)
+
+
+def test_with_next_on_a_hot_group(spark):
+    import random
+
+    from mutegate.operators.ordering import with_next
+
+    # Made-up rows: one group holding almost everything, repeats, and a sparse group.
+    rng = random.Random(3)
+    rows = [("hot", rng.randint(0, 10**6)) for _ in range(3000)] + [("cold", rng.randint(0, 10**6)) for _ in range(20)]
+    rows += rows[:50]
+    got = {(r.g, r.s): r.n for r in with_next(spark.createDataFrame(rows, "g string, s long"), ["g"], "s", "n").collect()}
+    groups = defaultdict(set)
+    for g, s in rows:
+        groups[g].add(s)
+    assert got == {(g, s): min((t for t in groups[g] if t > s), default=None) for g, s in rows}
