@@ -221,7 +221,8 @@ def audit_rows(routed: DataFrame) -> DataFrame:
 
 
 def run_audit(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, dict]:
-    """Write the audit rows and return them with the totals per outcome.
+    """Write the audit rows (``out_dir/rows``) and the totals per outcome
+    (``out_dir/totals``, one row) and return both.
 
     The totals are collected with ``observe`` during the same pass that
     writes the rows, so they always match the rows and cost no extra job.
@@ -241,8 +242,10 @@ def run_audit(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataF
         F.count_if(F.col("outcome") == OUTCOME_CLEAN).alias(OUTCOME_CLEAN),
         F.sum("masks").alias("masks"),
     )
-    observed.write.mode("overwrite").parquet(out_dir)
-    return spark.read.schema(rows.schema).parquet(out_dir), obs.get
+    observed.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    totals = obs.get
+    spark.createDataFrame([totals]).write.mode("overwrite").parquet(f"{out_dir}/totals")
+    return spark.read.schema(rows.schema).parquet(f"{out_dir}/rows"), totals
 
 
 def moderation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,16 +24,33 @@ def _wire(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, "wire_records")
 
 
+def decode_topic(spark: SparkSession, records: DataFrame, topic: str, out_dir: str) -> DataFrame:
+    """Decode one topic of a raw log: every record is parsed once, the
+    undecodable ones are written to ``out_dir/quarantine`` and the decoded
+    rows to ``out_dir/decoded``, which is returned."""
+    parsed_path = f"{out_dir}/parsed"
+    wire.parse_records(records.where(F.col("topic") == topic)).write.mode("overwrite").parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    wire.rejects_of(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    pick = {
+        tables.TOPIC_MESSAGES: wire.messages_of,
+        tables.TOPIC_BLOCK_UPDATES: wire.block_updates_of,
+        tables.TOPIC_WORD_UPDATES: wire.word_updates_of,
+    }[topic]
+    pick(parsed).write.mode("overwrite").parquet(f"{out_dir}/decoded")
+    return spark.read.parquet(f"{out_dir}/decoded")
+
+
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wire.decode_messages(_wire(spark, tables_dir))
+    return decode_topic(spark, _wire(spark, tables_dir), tables.TOPIC_MESSAGES, work_dir(spark, "decode_messages"))
 
 
 def decode_block_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wire.decode_block_updates(_wire(spark, tables_dir))
+    return decode_topic(spark, _wire(spark, tables_dir), tables.TOPIC_BLOCK_UPDATES, work_dir(spark, "decode_block_updates"))
 
 
 def decode_word_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wire.decode_word_updates(_wire(spark, tables_dir))
+    return decode_topic(spark, _wire(spark, tables_dir), tables.TOPIC_WORD_UPDATES, work_dir(spark, "decode_word_updates"))
 
 
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

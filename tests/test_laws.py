@@ -283,3 +283,27 @@ def test_with_next_on_a_hot_group(spark):
     for g, s in rows:
         groups[g].add(s)
     assert got == {(g, s): min((t for t in groups[g] if t > s), default=None) for g, s in rows}
+
+
+def test_audit_totals_match_rows(spark, sf, scratch):
+    from mutegate.plans.jobs import run_audit
+
+    rows, totals = run_audit(spark, sf, scratch + "/audit")
+    counts = {r.outcome: r.n for r in rows.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert totals["messages"] == sum(counts.values())
+    for outcome in ("blocked", "masked", "clean"):
+        assert totals[outcome] == counts.get(outcome, 0)
+    stored = spark.read.parquet(scratch + "/audit/totals").first()
+    assert stored["messages"] == totals["messages"]
+
+
+def test_decode_jobs_write_quarantine(spark, sf):
+    from mutegate.plans import wire as wire_jobs
+
+    raw = tables.read_table(spark, sf, "wire_records")
+    for topic, decode in (("new_messages", wire.decode_messages), ("user_info", wire.decode_block_updates), ("cenz_words", wire.decode_word_updates)):
+        out = wire_jobs.work_dir(spark, "decode_test")
+        got = wire_jobs.decode_topic(spark, raw, topic, out)
+        assert sorted(got.collect()) == sorted(decode(raw).collect())
+        q = spark.read.parquet(out + "/quarantine")
+        assert sorted(r.seq for r in q.collect()) == sorted(r.seq for r in wire.quarantine(raw).where(F.col("topic") == topic).collect())
