@@ -46,6 +46,68 @@ def check_mask(mask: str) -> str:
     return mask
 
 
+def with_blocked(x: DataFrame, messages: DataFrame, edges: DataFrame, timing: str, name: str) -> DataFrame:
+    """Add boolean column ``name``: the message's key blocks its sender. The
+    blocked ``seq``s come from a narrow scan of ``messages`` and are joined
+    back by ``seq``."""
+    hit = f"_{name}_hit"
+    found = blocked_seqs(messages, edges, timing).withColumn(hit, F.lit(True))
+    return x.join(found, "seq", "left").withColumn(name, F.coalesce(F.col(hit), F.lit(False))).drop(hit)
+
+
+def with_route(x: DataFrame, blocked: str, route: str, reason: str) -> DataFrame:
+    """Add ``reason`` (why a message is invalid, else null) and ``route``."""
+    why = (
+        F.when(F.col("sender").isNull(), F.lit(REASON_NULL_SENDER))
+        .when(~F.col(blocked) & F.col("content").isNull(), F.lit(REASON_NULL_CONTENT))
+    )
+    where = (
+        F.when(why.isNotNull(), F.lit(ROUTE_INVALID))
+        .when(F.col(blocked), F.lit(ROUTE_BLOCKED))
+        .otherwise(F.lit(ROUTE_DELIVERED))
+    )
+    return x.withColumn(reason, why).withColumn(route, where)
+
+
+def with_masks(
+    x: DataFrame,
+    messages: DataFrame,
+    rules: DataFrame,
+    mask: str,
+    route: str,
+    content: str,
+    masks: str,
+    in_place: bool = True,
+) -> DataFrame:
+    """Add ``content`` (the input content, masked on delivered rows) and
+    ``masks`` (pieces replaced). A small rule table with open windows is
+    matched inside each row; otherwise the pieces of a narrow scan of
+    ``messages`` are joined to the rules and the hit positions joined back."""
+    delivered = F.col(route) == ROUTE_DELIVERED
+    matcher = in_place_matcher(rules) if in_place else None
+    if matcher is None:
+        hits = f"_{content}_hits"
+        found = hit_positions(messages.where(F.col("sender").isNotNull()), rules).withColumnRenamed("hit_pos", hits)
+        x = x.join(found, "seq", "left")
+        masked = mask_pieces(space_pieces("content"), hits, mask)
+        count = F.size(F.coalesce(hits, F.array().cast("array<int>")))
+        return (
+            x.withColumn(content, F.when(delivered, masked).otherwise(F.col("content")))
+            .withColumn(masks, F.when(delivered, count).otherwise(F.lit(0)).cast("int"))
+            .drop(hits)
+        )
+    seq = F.col("seq")
+    pieces, flags = f"_{content}_pieces", f"_{content}_flags"
+    x = x.withColumn(pieces, F.when(delivered, space_pieces("content")))
+    x = x.withColumn(flags, F.transform(F.transform(pieces, fold), lambda w: matcher(w, seq)))
+    masked = F.array_join(F.zip_with(pieces, flags, lambda t, h: F.when(h, F.lit(mask)).otherwise(t)), " ")
+    return (
+        x.withColumn(content, F.when(delivered, masked).otherwise(F.col("content")))
+        .withColumn(masks, F.when(delivered, F.size(F.filter(flags, lambda h: h))).otherwise(F.lit(0)).cast("int"))
+        .drop(pieces, flags)
+    )
+
+
 def moderate_routed(
     messages: DataFrame,
     block_updates: DataFrame | None = None,
@@ -72,46 +134,41 @@ def moderate_routed(
     if rules is None:
         rules = mask_rules(word_updates, timing, lift)
     cols = messages.columns
-    m = messages
-    blocked = blocked_seqs(m, edges, timing).withColumn("_blocked_hit", F.lit(True))
-    matcher = in_place_matcher(rules) if in_place else None
-    x = m.join(blocked, "seq", "left")
-    if matcher is None:
-        x = x.join(hit_positions(m.where(F.col("sender").isNotNull()), rules), "seq", "left")
-
-    is_blocked = F.coalesce(F.col("_blocked_hit"), F.lit(False))
-    reason = (
-        F.when(F.col("sender").isNull(), F.lit(REASON_NULL_SENDER))
-        .when(~is_blocked & F.col("content").isNull(), F.lit(REASON_NULL_CONTENT))
-    )
-    x = x.withColumn("blocked", is_blocked).withColumn("reason", reason)
-    route = (
-        F.when(F.col("reason").isNotNull(), F.lit(ROUTE_INVALID))
-        .when(F.col("blocked"), F.lit(ROUTE_BLOCKED))
-        .otherwise(F.lit(ROUTE_DELIVERED))
-    )
-    x = x.withColumn("route", route)
-    delivered = F.col("route") == ROUTE_DELIVERED
-    if matcher is None:
-        out_content = F.when(delivered, mask_pieces(space_pieces("content"), "hit_pos", mask)).otherwise(
-            F.col("content")
-        )
-        masks = F.when(delivered, F.size(F.coalesce("hit_pos", F.array().cast("array<int>")))).otherwise(F.lit(0))
-    else:
-        seq = F.col("seq")
-        x = x.withColumn("_pieces", F.when(delivered, space_pieces("content")))
-        x = x.withColumn("_hits", F.transform(F.transform("_pieces", fold), lambda w: matcher(w, seq)))
-        out_content = F.when(
-            delivered,
-            F.array_join(F.zip_with("_pieces", "_hits", lambda t, h: F.when(h, F.lit(mask)).otherwise(t)), " "),
-        ).otherwise(F.col("content"))
-        masks = F.when(delivered, F.size(F.filter("_hits", lambda h: h))).otherwise(F.lit(0))
+    x = with_blocked(messages, messages, edges, timing, "_blocked")
+    x = with_route(x, "_blocked", "route", "reason")
+    x = with_masks(x, messages, rules, mask, "route", "_content", "masks", in_place)
+    out = {"content": F.col("_content").alias("content"), "blocked": F.col("_blocked").alias("blocked")}
     return x.select(
-        *[out_content.alias("content") if c == "content" else F.col(c) for c in cols],
+        *[out.get(c, F.col(c)) for c in cols],
         "route",
         "reason",
         F.col("content").alias("content_before"),
-        masks.cast("int").alias("masks"),
+        "masks",
+    )
+
+
+def compare_modes(
+    messages: DataFrame,
+    block_updates: DataFrame,
+    word_updates: DataFrame,
+    first: tuple[str, bool],
+    second: tuple[str, bool],
+    mask: str = DEFAULT_MASK,
+) -> DataFrame:
+    """``seq`` with the verdict of two (timing, lift) modes side by side,
+    ``first_*`` and ``second_*`` (blocked, route, content), from one scan of
+    the messages: no join between two moderation plans."""
+    edges = block_edges(block_updates)
+    x = messages
+    for prefix, (timing, lift) in (("first", first), ("second", second)):
+        check_timing(timing)
+        x = with_blocked(x, messages, edges, timing, f"{prefix}_blocked")
+        x = with_route(x, f"{prefix}_blocked", f"{prefix}_route", f"{prefix}_reason")
+        rules = mask_rules(word_updates, timing, lift)
+        x = with_masks(x, messages, rules, mask, f"{prefix}_route", f"{prefix}_content", f"{prefix}_masks")
+    return x.select(
+        "seq",
+        *[f"{p}_{c}" for p in ("first", "second") for c in ("blocked", "route", "content")],
     )
 
 

@@ -15,7 +15,7 @@ from mutegate.functions.text import DEFAULT_MASK, count_exact, space_pieces
 from mutegate.operators.blocking import AS_OF, SNAPSHOT, block_edges, merge_block_lists
 from mutegate.operators.masking import matched_pieces, pieces
 from mutegate.operators.words import mask_rules
-from mutegate.plans.moderate import ROUTE_BLOCKED, ROUTE_DELIVERED, ROUTE_INVALID, moderate_routed
+from mutegate.plans.moderate import ROUTE_BLOCKED, ROUTE_DELIVERED, ROUTE_INVALID, compare_modes, moderate_routed
 from mutegate.sources import tables
 
 
@@ -152,31 +152,42 @@ def mutual_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- effect of timing and lifts --------------------------------------------------
 
 
-def _verdicts(routed: DataFrame, prefix: str) -> DataFrame:
-    return routed.where(F.col("route") != ROUTE_INVALID).select(
-        "seq", F.col("blocked").alias(f"{prefix}_blocked"), F.col("content").alias(f"{prefix}_content")
-    )
-
-
 def asof_snapshot_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages treated differently when rules count from their arrival than
-    when all rules count. Both plans are partitioned by ``seq``, so the join
-    that compares them needs no further shuffle of either."""
-    a = _verdicts(_routed(spark, tables_dir, AS_OF), "asof")
-    s = _verdicts(_routed(spark, tables_dir, SNAPSHOT), "snapshot")
-    j = a.join(s, "seq")
-    differs = (F.col("asof_blocked") != F.col("snapshot_blocked")) | ~F.col("asof_content").eqNullSafe(
-        F.col("snapshot_content")
+    when all rules count. Both verdicts come from one scan of the messages."""
+    both = compare_modes(
+        tables.messages(spark, tables_dir),
+        tables.block_updates(spark, tables_dir),
+        tables.word_updates(spark, tables_dir),
+        (AS_OF, False),
+        (SNAPSHOT, False),
+    )
+    valid = (F.col("first_route") != ROUTE_INVALID) & (F.col("second_route") != ROUTE_INVALID)
+    differs = (F.col("first_blocked") != F.col("second_blocked")) | ~F.col("first_content").eqNullSafe(
+        F.col("second_content")
+    )
+    return both.where(valid & differs).select(
+        "seq",
+        F.col("first_blocked").alias("asof_blocked"),
+        F.col("second_blocked").alias("snapshot_blocked"),
+        F.col("first_content").alias("asof_content"),
+        F.col("second_content").alias("snapshot_content"),
     )
-    return j.where(differs).select("seq", "asof_blocked", "snapshot_blocked", "asof_content", "snapshot_content")
 
 
 def lift_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered messages whose content differs once lifted bans are honoured."""
-    coded = _routed(spark, tables_dir, AS_OF, lift=False).where(F.col("route") == ROUTE_DELIVERED)
-    lifted = _routed(spark, tables_dir, AS_OF, lift=True).where(F.col("route") == ROUTE_DELIVERED)
-    j = coded.select("seq", "content").join(lifted.select("seq", F.col("content").alias("lift_content")), "seq")
-    return j.where(~F.col("content").eqNullSafe(F.col("lift_content")))
+    both = compare_modes(
+        tables.messages(spark, tables_dir),
+        tables.block_updates(spark, tables_dir),
+        tables.word_updates(spark, tables_dir),
+        (AS_OF, False),
+        (AS_OF, True),
+    )
+    delivered = (F.col("first_route") == ROUTE_DELIVERED) & (F.col("second_route") == ROUTE_DELIVERED)
+    return both.where(delivered & ~F.col("first_content").eqNullSafe(F.col("second_content"))).select(
+        "seq", F.col("first_content").alias("content"), F.col("second_content").alias("lift_content")
+    )
 
 
 # --- data quality --------------------------------------------------------------------

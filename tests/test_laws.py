@@ -307,3 +307,20 @@ def test_decode_jobs_write_quarantine(spark, sf):
         assert sorted(got.collect()) == sorted(decode(raw).collect())
         q = spark.read.parquet(out + "/quarantine")
         assert sorted(r.seq for r in q.collect()) == sorted(r.seq for r in wire.quarantine(raw).where(F.col("topic") == topic).collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_difference_reports_equal_two_separate_runs(spark, data_dir, folder):
+    d = f"{data_dir}/{folder}"
+    msgs, bu, wu = tables.messages(spark, d), tables.block_updates(spark, d), tables.word_updates(spark, d)
+    asof = {r.seq: (r.blocked, r.content) for r in moderate(msgs, bu, wu, "as_of").collect()}
+    snap = {r.seq: (r.blocked, r.content) for r in moderate(msgs, bu, wu, "snapshot").collect()}
+    lift = {r.seq: (r.blocked, r.content) for r in moderate(msgs, bu, wu, "as_of", lift=True).collect()}
+    want = {s: (*asof[s], *snap[s]) for s in asof.keys() & snap.keys() if asof[s] != snap[s]}
+    got = {r.seq: (r.asof_blocked, r.asof_content, r.snapshot_blocked, r.snapshot_content)
+           for r in reports.asof_snapshot_differences(spark, d).collect()}
+    assert got == {s: (a, b, c, e) for s, (a, b, c, e) in want.items()}
+    want_lift = {s: (asof[s][1], lift[s][1]) for s in asof.keys() & lift.keys()
+                 if not asof[s][0] and not lift[s][0] and asof[s][1] != lift[s][1]}
+    got_lift = {r.seq: (r.content, r.lift_content) for r in reports.lift_differences(spark, d).collect()}
+    assert got_lift == want_lift
