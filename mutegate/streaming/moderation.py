@@ -22,6 +22,11 @@ later batches read that snapshot plus the deltas after it, so the state a
 batch reads does not grow with the number of batches.
 ``stage`` runs the whole pipeline (``full``), the block stage alone
 (``block``), or the mask stage alone over unblocked messages (``mask``).
+
+With ``lift=True`` lifted bans are honoured. Batches arrive in ``seq``
+order, so rules of earlier batches matter to a batch's messages only through
+the latest flag of each exact word: that table is the durable word state,
+and the batch's own word rows are applied on top of it in ``seq`` order.
 """
 
 from __future__ import annotations
@@ -33,7 +38,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mutegate.functions.casefold import fold
 from mutegate.functions.text import DEFAULT_MASK
-from mutegate.operators.blocking import block_edges
+from mutegate.operators.blocking import AS_OF, block_edges
+from mutegate.operators.words import latest_word_flags, mask_rules
 from mutegate.plans.feedback import auto_block_records
 from mutegate.plans.moderate import ROUTE_BLOCKED, ROUTE_DELIVERED, moderate_routed
 from mutegate.plans.stages import block_stage, mask_stage
@@ -42,6 +48,10 @@ from mutegate.streaming.events import MESSAGE_FIELDS, block_updates_of, messages
 
 STAGES = ("full", "block", "mask")
 
+
+def _first_edges(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("key", "blocked").agg(F.min("since").alias("since"))
+
 EDGE_STATE = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -50,6 +60,14 @@ EDGE_STATE = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
+FLAG_STATE = T.StructType(
+    [
+        T.StructField("word", T.StringType()),
+        T.StructField("banned", T.BooleanType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 WORD_STATE = T.StructType(
     [
         T.StructField("word_fold", T.StringType()),
@@ -107,6 +125,7 @@ class ModerationStream:
         mask: str = DEFAULT_MASK,
         auto_block: bool = False,
         compact_every: int = 16,
+        lift: bool = False,
     ):
         if stage not in STAGES:
             raise ValueError(f"stage must be one of {STAGES}")
@@ -116,6 +135,7 @@ class ModerationStream:
         self.mask = mask
         self.auto_block = auto_block
         self.compact_every = compact_every
+        self.lift = lift
 
     # -- state ---------------------------------------------------------------
 
@@ -128,27 +148,31 @@ class ModerationStream:
     def _words_path(self) -> str:
         return f"{self.state_dir}/word_rules"
 
+    def _flags_path(self) -> str:
+        return f"{self.state_dir}/word_flags"
+
     def store_rules(self, events: DataFrame, batch_id: int) -> None:
         if self.stage in ("full", "block"):
             write_batch(block_edges(block_updates_of(events)), self._edges_path(), batch_id)
-        if self.stage in ("full", "mask"):
+        if self.stage in ("full", "mask") and self.lift:
+            write_batch(latest_word_flags(word_updates_of(events)), self._flags_path(), batch_id)
+        elif self.stage in ("full", "mask"):
             bans = word_updates_of(events).where(
                 F.col("banned") & F.col("word").isNotNull() & (F.col("word") != "") & ~F.col("word").contains(" ")
             )
             delta = bans.groupBy(fold("word").alias("word_fold")).agg(F.min("seq").alias("lo"))
             write_batch(delta, self._words_path(), batch_id)
 
-    def _state(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str], value: str, upto: int) -> DataFrame:
+    def _state(self, spark: SparkSession, path: str, schema: T.StructType, compact, upto: int) -> DataFrame:
         """Rule state as of batch ``upto``: the latest snapshot taken before it
-        plus the deltas after the snapshot. Takes a new snapshot first when
-        ``upto`` is a compaction point."""
+        plus the deltas after the snapshot. Takes a new snapshot first (with
+        ``compact``, which folds deltas into one row per key) when ``upto``
+        is a compaction point."""
         snaps = [n for n in list_versions(spark, path + "_compact", "upto=") if n < upto]
         last = max(snaps) if snaps else -1
         if upto > 0 and upto % self.compact_every == 0 and last < upto - 1:
             folded = self._read_state(spark, path, schema, last, upto - 1)
-            folded.groupBy(*keys).agg(F.min(value).alias(value)).write.mode("overwrite").parquet(
-                f"{path}_compact/upto={upto - 1}"
-            )
+            compact(folded).write.mode("overwrite").parquet(f"{path}_compact/upto={upto - 1}")
             last = upto - 1
         return self._read_state(spark, path, schema, last, upto)
 
@@ -161,14 +185,26 @@ class ModerationStream:
         return base.parquet(f"{path}_compact/upto={snap}").select(*cols).unionByName(deltas)
 
     def edges(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        e = self._state(spark, self._edges_path(), EDGE_STATE, ["key", "blocked"], "since", batch_id)
+        e = self._state(spark, self._edges_path(), EDGE_STATE, _first_edges, batch_id)
         if self.auto_block:
-            fb = self._state(spark, self._feedback_path(), EDGE_STATE, ["key", "blocked"], "since", batch_id - 1)
+            fb = self._state(spark, self._feedback_path(), EDGE_STATE, _first_edges, batch_id - 1)
             e = e.unionByName(fb)
         return e.select("key", "blocked", "since")
 
-    def rules(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        w = self._state(spark, self._words_path(), WORD_STATE, ["word_fold"], "lo", batch_id)
+    def rules(self, spark: SparkSession, batch_id: int, events: DataFrame | None = None) -> DataFrame:
+        if self.lift:
+            before = self._state(spark, self._flags_path(), FLAG_STATE, latest_word_flags, batch_id - 1)
+            rows = before.select("seq", "word", "banned")
+            if events is not None:
+                rows = rows.unionByName(word_updates_of(events))
+            return mask_rules(rows, AS_OF, lift=True)
+        w = self._state(
+            spark,
+            self._words_path(),
+            WORD_STATE,
+            lambda d: d.groupBy("word_fold").agg(F.min("lo").alias("lo")),
+            batch_id,
+        )
         return w.select("word_fold", "lo", F.lit(None).cast("long").alias("hi"))
 
     # -- per batch -------------------------------------------------------------
@@ -177,12 +213,12 @@ class ModerationStream:
         msgs = messages_of(events)
         if self.stage == "full":
             routed = moderate_routed(
-                msgs, edges=self.edges(spark, batch_id), rules=self.rules(spark, batch_id), mask=self.mask
+                msgs, edges=self.edges(spark, batch_id), rules=self.rules(spark, batch_id, events), mask=self.mask
             )
         elif self.stage == "block":
             routed = block_stage(msgs, edges=self.edges(spark, batch_id))
         else:
-            routed = mask_stage(msgs, rules=self.rules(spark, batch_id), mask=self.mask)
+            routed = mask_stage(msgs, rules=self.rules(spark, batch_id, events), mask=self.mask)
         return routed
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

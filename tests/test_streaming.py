@@ -45,24 +45,24 @@ def _forget_last_commit(spark, ckpt):
     fs.delete(jvm.org.apache.hadoop.fs.Path(f"{ckpt}/commits/{max(ids)}"), False)
 
 
-@pytest.mark.parametrize("compact_every", [16, 2])
-def test_stream_equals_batch_across_restart(spark, data_dir, scratch, compact_every):
+@pytest.mark.parametrize("compact_every,lift", [(16, False), (2, False), (2, True)])
+def test_stream_equals_batch_across_restart(spark, data_dir, scratch, compact_every, lift):
     d = f"{data_dir}/sf0.001"
     msgs, bu, wu = tables.messages(spark, d), tables.block_updates(spark, d), tables.word_updates(spark, d)
     evs = ev.tag_events(msgs, bu, wu)
     cuts = _cuts(evs, 5)
-    base = f"{scratch}/stream_restart_{compact_every}"
+    base = f"{scratch}/stream_restart_{compact_every}_{lift}"
     _land(evs.where(F.col("seq") <= cuts[1]), base + "/landing", cuts[:1])
-    handler = ModerationStream(base + "/state", base + "/out", compact_every=compact_every)
+    handler = ModerationStream(base + "/state", base + "/out", compact_every=compact_every, lift=lift)
     _drain(spark, base + "/landing", handler, base + "/ckpt")
     _forget_last_commit(spark, base + "/ckpt")
     _land(evs.where(F.col("seq") > cuts[1]), base + "/landing", cuts[2:])
-    handler = ModerationStream(base + "/state", base + "/out", compact_every=compact_every)
+    handler = ModerationStream(base + "/state", base + "/out", compact_every=compact_every, lift=lift)
     _drain(spark, base + "/landing", handler, base + "/ckpt")
 
     got = read_sink(spark, base + "/out", "blocked").unionByName(read_sink(spark, base + "/out", "delivered"))
     got_rows = got.select(*COLS).collect()
-    want_rows = moderate(msgs, bu, wu).select(*COLS).collect()
+    want_rows = moderate(msgs, bu, wu, lift=lift).select(*COLS).collect()
     assert len(got_rows) == len({r.seq for r in got_rows})
     assert sorted(got_rows) == sorted(want_rows)
     c = read_counters(spark, base + "/out").first()
