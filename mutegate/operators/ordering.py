@@ -42,3 +42,50 @@ def with_next(df: DataFrame, group: list[str], order: str, out: str) -> DataFram
     return x.join(following, [*group, "_bucket"]).select(
         *df.columns, F.coalesce("_next_inside", "_next_bucket").alias(out)
     )
+
+
+def _bucketed(df: DataFrame, order: str) -> DataFrame:
+    stats = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
+    if stats is None or stats[0] is None:
+        return df.withColumn("_bucket", F.lit(0).cast("long"))
+    lo, hi, n = int(stats[0]), int(stats[1]), int(stats[2])
+    buckets = max(1, min(MAX_BUCKETS, n // ROWS_PER_BUCKET))
+    width = (hi - lo) // buckets + 1
+    return df.withColumn("_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"))
+
+
+def with_running(
+    df: DataFrame,
+    group: list[str],
+    order: list[str],
+    value: str,
+    how: str,
+    out: str,
+    include_current: bool,
+) -> DataFrame:
+    """Add column ``out``: the running ``max`` or ``sum`` of ``value`` over
+    the rows of the same group ordered by ``order`` (a total order), up to
+    the row itself or up to the row before it.
+
+    The scan runs in two levels so no task holds more than one bucket of a
+    group: a window over (group, bucket) of ``order[0]`` gives the running
+    value inside a bucket, and the totals of earlier buckets (one row per
+    bucket) are carried in.
+    """
+    agg = {"max": F.max, "sum": F.sum}[how]
+    x = _bucketed(df, order[0])
+    end = Window.currentRow if include_current else -1
+    inside = Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    x = x.withColumn("_inside", agg(value).over(inside))
+    totals = x.groupBy(*group, "_bucket").agg(agg(value).alias("_total"))
+    by_bucket = Window.partitionBy(*group).orderBy("_bucket") if group else Window.orderBy("_bucket")
+    carried = totals.select(
+        *group, "_bucket", agg("_total").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")
+    )
+    x = x.join(carried, [*group, "_bucket"])
+    if how == "max":
+        combined = F.greatest("_carry", "_inside")
+    else:
+        combined = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_inside"), F.lit(0))
+        combined = F.when(F.col("_carry").isNull() & F.col("_inside").isNull(), F.lit(None)).otherwise(combined)
+    return x.select(*df.columns, combined.alias(out))

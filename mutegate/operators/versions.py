@@ -2,7 +2,7 @@
 
 With lifts honoured, each exact word is banned on the open intervals
 between a ban record and its next flag change. Per fold, those intervals
-are merged (gaps and islands, a window per fold), and every island boundary
+are merged (gaps and islands, as two-level running scans), and every island boundary
 is a point where the folded set changes. A version is the span between two
 consecutive change points, with the folds whose island covers it.
 
@@ -15,11 +15,11 @@ spans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mutegate.functions.casefold import fold
-from mutegate.operators.ordering import with_next
+from mutegate.operators.ordering import with_next, with_running
 from mutegate.operators.words import word_flag_history
 
 # Upper bound on seq buckets, and the target number of points per bucket.
@@ -35,11 +35,15 @@ def fold_islands(word_updates: DataFrame) -> DataFrame:
         .where(F.col("banned") & (F.col("word") != ""))
         .select(fold("word").alias("fold"), F.col("seq").alias("lo"), F.col("next_seq").alias("hi"))
     )
-    big = F.lit(2**63 - 1)
-    w = Window.partitionBy("fold").orderBy("lo", "hi")
-    prev_reach = F.max(F.coalesce("hi", big)).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = bans.withColumn("new_island", F.when(prev_reach.isNull() | (F.col("lo") > prev_reach), 1).otherwise(0))
-    islands = starts.withColumn("island", F.sum("new_island").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    # Intervals sorted by (lo, hi) within a fold; one starts a new island when
+    # it begins after everything before it has ended. Both running scans are
+    # two-level, so a fold holding much of the log is spread over many tasks.
+    reach = bans.withColumn("reach", F.coalesce("hi", F.lit(2**63 - 1)))
+    reach = with_running(reach, ["fold"], ["lo", "reach"], "reach", "max", "prev_reach", include_current=False)
+    starts = reach.withColumn(
+        "new_island", F.when(F.col("prev_reach").isNull() | (F.col("lo") > F.col("prev_reach")), 1).otherwise(0)
+    )
+    islands = with_running(starts, ["fold"], ["lo", "reach"], "new_island", "sum", "island", include_current=True)
     return islands.groupBy("fold", "island").agg(
         F.min("lo").alias("start"),
         F.when(F.max(F.col("hi").isNull().cast("int")) == 1, F.lit(None).cast("long")).otherwise(F.max("hi")).alias("end"),

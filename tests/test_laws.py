@@ -324,3 +324,25 @@ def test_difference_reports_equal_two_separate_runs(spark, data_dir, folder):
                  if not asof[s][0] and not lift[s][0] and asof[s][1] != lift[s][1]}
     got_lift = {r.seq: (r.content, r.lift_content) for r in reports.lift_differences(spark, d).collect()}
     assert got_lift == want_lift
+
+
+def test_with_running_on_a_hot_group(spark):
+    import random
+
+    from mutegate.operators.ordering import with_running
+
+    # Made-up rows: one group holding almost everything, with unique order keys.
+    rng = random.Random(5)
+    keys = rng.sample(range(10**6), 3100)
+    rows = [("hot" if i < 3000 else "cold", k, rng.randint(0, 100)) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "g string, k long, v long")
+    mx = {(r.g, r.k): r.m for r in with_running(df, ["g"], ["k"], "v", "max", "m", include_current=False).collect()}
+    sm = {(r.g, r.k): r.s for r in with_running(df, ["g"], ["k"], "v", "sum", "s", include_current=True).collect()}
+    for g in ("hot", "cold"):
+        seq = sorted((k, v) for gg, k, v in rows if gg == g)
+        best, total = None, 0
+        for k, v in seq:
+            assert mx[(g, k)] == best
+            total += v
+            assert sm[(g, k)] == total
+            best = v if best is None else max(best, v)
