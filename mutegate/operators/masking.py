@@ -97,17 +97,25 @@ def in_place_matcher(rules: DataFrame, limit: int = IN_PLACE_RULES):
     rows = rules.select("word_fold", "lo", "hi").limit(limit + 1).collect()
     if len(rows) > limit:
         return None
-    starts: dict[str, int] = {}
+    starts: dict[str, int | None] = {}
     for r in rows:
         if r.hi is not None or r.word_fold in starts:
             return None
-        starts[r.word_fold] = _OPEN_LOW if r.lo is None else r.lo
-    folds = sorted(starts)
-    if not folds:
+        starts[r.word_fold] = None if r.lo is None or r.lo == _OPEN_LOW else r.lo
+    # Folds banned from the start need no window check; the others look up
+    # their start, which only pieces passing the hash probe ever do.
+    always = sorted(f for f, lo in starts.items() if lo is None)
+    timed = sorted(f for f, lo in starts.items() if lo is not None)
+    if not always and not timed:
         return lambda word, seq: F.lit(False)
-    start_of = F.create_map(*[x for f in folds for x in (F.lit(f), F.lit(starts[f]).cast("long"))])
+    start_of = (
+        F.create_map(*[x for f in timed for x in (F.lit(f), F.lit(starts[f]).cast("long"))]) if timed else None
+    )
 
     def match(word, seq):
-        return word.isin(folds) & (F.element_at(start_of, word) < seq)
+        hit = word.isin(always) if always else F.lit(False)
+        if timed:
+            hit = hit | (word.isin(timed) & (F.element_at(start_of, word) < seq))
+        return hit
 
     return match

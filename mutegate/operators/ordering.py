@@ -19,21 +19,38 @@ ROWS_PER_BUCKET = 256
 MAX_BUCKETS = 4096
 
 
-def with_next(df: DataFrame, group: list[str], order: str, out: str) -> DataFrame:
+def bucket_spec(df: DataFrame, order: str) -> tuple[int, int] | None:
+    """``(origin, width)`` of the ``order`` buckets for ``df`` (None when it
+    is empty), from its minimum, maximum and count: one small job. Any spec
+    is correct for any rows (bucketing only has to be monotone); one taken
+    from a superset of the rows can be shared by several scans."""
+    stats = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
+    if stats is None or stats[0] is None:
+        return None
+    lo, hi, n = int(stats[0]), int(stats[1]), int(stats[2])
+    buckets = max(1, min(MAX_BUCKETS, n // ROWS_PER_BUCKET))
+    return lo, (hi - lo) // buckets + 1
+
+
+def _bucket(col: str, spec: tuple[int, int]):
+    origin, width = spec
+    return F.floor((F.col(col) - F.lit(origin)) / F.lit(width)).cast("long")
+
+
+def with_next(
+    df: DataFrame, group: list[str], order: str, out: str, spec: tuple[int, int] | None = None
+) -> DataFrame:
     """Add column ``out``: the smallest ``order`` value of the same group
     that is larger than the row's own (null for the last). Equal values
     (replayed rows) share their next value. Group columns must not be null.
 
-    Reads the minimum, maximum and count of ``order`` (one small job) to
-    size the buckets.
+    Buckets follow ``spec`` (see :func:`bucket_spec`, computed here when
+    not given).
     """
-    stats = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
-    if stats is None or stats[0] is None:
+    spec = spec or bucket_spec(df, order)
+    if spec is None:
         return df.withColumn(out, F.lit(None).cast("long"))
-    lo, hi, n = int(stats[0]), int(stats[1]), int(stats[2])
-    buckets = max(1, min(MAX_BUCKETS, n // ROWS_PER_BUCKET))
-    width = (hi - lo) // buckets + 1
-    x = df.withColumn("_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"))
+    x = df.withColumn("_bucket", _bucket(order, spec))
     inside = Window.partitionBy(*group, "_bucket").orderBy(order).rangeBetween(1, Window.unboundedFollowing)
     x = x.withColumn("_next_inside", F.min(order).over(inside))
     firsts = x.groupBy(*group, "_bucket").agg(F.min(order).alias("_first"))
@@ -44,16 +61,6 @@ def with_next(df: DataFrame, group: list[str], order: str, out: str) -> DataFram
     )
 
 
-def _bucketed(df: DataFrame, order: str) -> DataFrame:
-    stats = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
-    if stats is None or stats[0] is None:
-        return df.withColumn("_bucket", F.lit(0).cast("long"))
-    lo, hi, n = int(stats[0]), int(stats[1]), int(stats[2])
-    buckets = max(1, min(MAX_BUCKETS, n // ROWS_PER_BUCKET))
-    width = (hi - lo) // buckets + 1
-    return df.withColumn("_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"))
-
-
 def with_running(
     df: DataFrame,
     group: list[str],
@@ -62,6 +69,7 @@ def with_running(
     how: str,
     out: str,
     include_current: bool,
+    spec: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add column ``out``: the running ``max`` or ``sum`` of ``value`` over
     the rows of the same group ordered by ``order`` (a total order), up to
@@ -73,7 +81,8 @@ def with_running(
     bucket) are carried in.
     """
     agg = {"max": F.max, "sum": F.sum}[how]
-    x = _bucketed(df, order[0])
+    spec = spec or bucket_spec(df, order[0])
+    x = df.withColumn("_bucket", _bucket(order[0], spec) if spec else F.lit(0).cast("long"))
     end = Window.currentRow if include_current else -1
     inside = Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     x = x.withColumn("_inside", agg(value).over(inside))

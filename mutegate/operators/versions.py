@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mutegate.functions.casefold import fold
-from mutegate.operators.ordering import with_next, with_running
+from mutegate.operators.ordering import bucket_spec, with_next, with_running
 from mutegate.operators.words import word_flag_history
 
 # Upper bound on seq buckets, and the target number of points per bucket.
@@ -38,12 +38,13 @@ def fold_islands(word_updates: DataFrame) -> DataFrame:
     # Intervals sorted by (lo, hi) within a fold; one starts a new island when
     # it begins after everything before it has ended. Both running scans are
     # two-level, so a fold holding much of the log is spread over many tasks.
+    spec = bucket_spec(word_updates, "seq")
     reach = bans.withColumn("reach", F.coalesce("hi", F.lit(2**63 - 1)))
-    reach = with_running(reach, ["fold"], ["lo", "reach"], "reach", "max", "prev_reach", include_current=False)
+    reach = with_running(reach, ["fold"], ["lo", "reach"], "reach", "max", "prev_reach", False, spec)
     starts = reach.withColumn(
         "new_island", F.when(F.col("prev_reach").isNull() | (F.col("lo") > F.col("prev_reach")), 1).otherwise(0)
     )
-    islands = with_running(starts, ["fold"], ["lo", "reach"], "new_island", "sum", "island", include_current=True)
+    islands = with_running(starts, ["fold"], ["lo", "reach"], "new_island", "sum", "island", True, spec)
     return islands.groupBy("fold", "island").agg(
         F.min("lo").alias("start"),
         F.when(F.max(F.col("hi").isNull().cast("int")) == 1, F.lit(None).cast("long")).otherwise(F.max("hi")).alias("end"),
@@ -71,7 +72,7 @@ def dictionary_versions(word_updates: DataFrame) -> DataFrame:
         return F.floor((c - F.lit(p0)) / F.lit(width)).cast("long")
 
     last_bucket = (p1 - p0) // width
-    versions = with_next(points, [], "p", "hi").select(bucket(F.col("p")).alias("b"), F.col("p").alias("lo"), "hi")
+    versions = with_next(points, [], "p", "hi", (p0, width)).select(bucket(F.col("p")).alias("b"), F.col("p").alias("lo"), "hi")
     spans = islands.select(
         "fold",
         "start",
