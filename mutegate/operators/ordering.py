@@ -19,26 +19,33 @@ ROWS_PER_BUCKET = 256
 MAX_BUCKETS = 4096
 
 
-def bucket_spec(df: DataFrame, order: str) -> tuple[int, int] | None:
-    """``(origin, width)`` of the ``order`` buckets for ``df`` (None when it
-    is empty), from its minimum, maximum and count: one small job. Any spec
-    is correct for any rows (bucketing only has to be monotone); one taken
-    from a superset of the rows can be shared by several scans."""
+def bucket_spec(df: DataFrame, order: str) -> tuple[int, int, int] | None:
+    """``(origin, width, last)`` of the ``order`` buckets for ``df`` (None
+    when it is empty; ``last`` is the bucket of the largest value), from its
+    minimum, maximum and count: one small job. Any spec is correct for any
+    rows (bucketing only has to be monotone); one taken from a superset of
+    the rows can be shared by several scans."""
     stats = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
     if stats is None or stats[0] is None:
         return None
     lo, hi, n = int(stats[0]), int(stats[1]), int(stats[2])
     buckets = max(1, min(MAX_BUCKETS, n // ROWS_PER_BUCKET))
-    return lo, (hi - lo) // buckets + 1
+    width = (hi - lo) // buckets + 1
+    return lo, width, (hi - lo) // width
 
 
-def _bucket(col: str, spec: tuple[int, int]):
-    origin, width = spec
-    return F.floor((F.col(col) - F.lit(origin)) / F.lit(width)).cast("long")
+def bucket_of(col, spec: tuple[int, int, int]):
+    """The bucket of column ``col`` (a name or Column) under ``spec``."""
+    origin, width = spec[0], spec[1]
+    c = F.col(col) if isinstance(col, str) else col
+    return F.floor((c - F.lit(origin)) / F.lit(width)).cast("long")
+
+
+_bucket = bucket_of
 
 
 def with_next(
-    df: DataFrame, group: list[str], order: str, out: str, spec: tuple[int, int] | None = None
+    df: DataFrame, group: list[str], order: str, out: str, spec: tuple[int, int, int] | None = None
 ) -> DataFrame:
     """Add column ``out``: the smallest ``order`` value of the same group
     that is larger than the row's own (null for the last). Equal values
@@ -69,7 +76,7 @@ def with_running(
     how: str,
     out: str,
     include_current: bool,
-    spec: tuple[int, int] | None = None,
+    spec: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Add column ``out``: the running ``max`` or ``sum`` of ``value`` over
     the rows of the same group ordered by ``order`` (a total order), up to

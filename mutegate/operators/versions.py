@@ -19,26 +19,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mutegate.functions.casefold import fold
-from mutegate.operators.ordering import bucket_spec, with_next, with_running
+from mutegate.operators.ordering import bucket_of, bucket_spec, with_next, with_running
 from mutegate.operators.words import word_flag_history
 
-# Upper bound on seq buckets, and the target number of points per bucket.
-MAX_BUCKETS = 4096
-POINTS_PER_BUCKET = 32
-
-
-def fold_islands(word_updates: DataFrame) -> DataFrame:
+def fold_islands(word_updates: DataFrame, spec: tuple[int, int, int] | None = None) -> DataFrame:
     """Per fold, the maximal seq intervals ``(start, end)`` (open; ``end``
-    null when unbounded) during which some exact word of that fold is banned."""
+    null when unbounded) during which some exact word of that fold is banned.
+    ``spec`` buckets the seq scans (taken from the log when not given)."""
+    spec = spec or bucket_spec(word_updates, "seq")
     bans = (
-        word_flag_history(word_updates)
+        word_flag_history(word_updates, spec)
         .where(F.col("banned") & (F.col("word") != ""))
         .select(fold("word").alias("fold"), F.col("seq").alias("lo"), F.col("next_seq").alias("hi"))
     )
     # Intervals sorted by (lo, hi) within a fold; one starts a new island when
     # it begins after everything before it has ended. Both running scans are
     # two-level, so a fold holding much of the log is spread over many tasks.
-    spec = bucket_spec(word_updates, "seq")
     reach = bans.withColumn("reach", F.coalesce("hi", F.lit(2**63 - 1)))
     reach = with_running(reach, ["fold"], ["lo", "reach"], "reach", "max", "prev_reach", False, spec)
     starts = reach.withColumn(
@@ -53,32 +49,28 @@ def fold_islands(word_updates: DataFrame) -> DataFrame:
 
 def dictionary_versions(word_updates: DataFrame) -> DataFrame:
     """``lo, hi, words``: the folded banned set on each interval ``(lo, hi)``
-    between consecutive change points (``hi`` null for the last version)."""
-    islands = fold_islands(word_updates)
+    between consecutive change points (``hi`` null for the last version).
+
+    One bucket spec, read from the word log (one small job), serves every
+    seq scan and the range join: change points are seqs of the log."""
+    spec = bucket_spec(word_updates, "seq")
+    if spec is None:
+        return word_updates.sparkSession.createDataFrame([], "lo BIGINT, hi BIGINT, words ARRAY<STRING>")
+    islands = fold_islands(word_updates, spec)
     points = (
         islands.select(F.col("start").alias("p"))
         .unionByName(islands.where(F.col("end").isNotNull()).select(F.col("end").alias("p")))
         .distinct()
     )
-    stats = points.agg(F.min("p").alias("p0"), F.max("p").alias("p1"), F.count(F.lit(1)).alias("n")).first()
-    spark = word_updates.sparkSession
-    if stats is None or stats["n"] == 0:
-        return spark.createDataFrame([], "lo BIGINT, hi BIGINT, words ARRAY<STRING>")
-    p0, p1, n = int(stats["p0"]), int(stats["p1"]), int(stats["n"])
-    buckets = max(1, min(MAX_BUCKETS, n // POINTS_PER_BUCKET))
-    width = (p1 - p0) // buckets + 1
-
-    def bucket(c):
-        return F.floor((c - F.lit(p0)) / F.lit(width)).cast("long")
-
-    last_bucket = (p1 - p0) // width
-    versions = with_next(points, [], "p", "hi", (p0, width)).select(bucket(F.col("p")).alias("b"), F.col("p").alias("lo"), "hi")
+    versions = with_next(points, [], "p", "hi", spec).select(
+        bucket_of("p", spec).alias("b"), F.col("p").alias("lo"), "hi"
+    )
     spans = islands.select(
         "fold",
         "start",
         "end",
         F.explode(
-            F.sequence(bucket(F.col("start")), F.coalesce(bucket(F.col("end")), F.lit(last_bucket).cast("long")))
+            F.sequence(bucket_of("start", spec), F.coalesce(bucket_of("end", spec), F.lit(spec[2]).cast("long")))
         ).alias("b"),
     )
     cover = (F.col("start") <= F.col("lo")) & (F.col("end").isNull() | (F.col("lo") < F.col("end")))

@@ -50,7 +50,7 @@ def ever_banned_words(word_updates: DataFrame) -> DataFrame:
     )
 
 
-def word_flag_history(word_updates: DataFrame) -> DataFrame:
+def word_flag_history(word_updates: DataFrame, spec: tuple[int, int, int] | None = None) -> DataFrame:
     """Every flag change with ``next_seq``, the next change of the same exact
     word: the flag is in force for messages with ``seq < m < next_seq``.
 
@@ -59,7 +59,7 @@ def word_flag_history(word_updates: DataFrame) -> DataFrame:
     seq and are dropped afterwards.
     """
     flagged = _flagged(word_updates).select("seq", "word", "banned")
-    return with_next(flagged, ["word"], "seq", "next_seq").dropDuplicates(["word", "seq"])
+    return with_next(flagged, ["word"], "seq", "next_seq", spec).dropDuplicates(["word", "seq"])
 
 
 def _matchable(df: DataFrame) -> DataFrame:
