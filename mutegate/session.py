@@ -41,17 +41,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write under the shared folder."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = checkpoint_root(spark)
-    sc.setCheckpointDir(f"{root}/mutegate/rdd-checkpoints")
-    return sc.getCheckpointDir()
-
-
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     return f"{checkpoint_root(spark)}/mutegate/{job}/{uuid.uuid4().hex}"

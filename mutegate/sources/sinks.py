@@ -66,10 +66,6 @@ def append_log(records: DataFrame, path: str, fmt: str = "parquet") -> None:
     records.write.mode("append").format(fmt).save(path)
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    df.write.mode("overwrite").format(fmt).save(path)
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Replace partition ``batch_id=<batch_id>`` of the table at ``path``.
 

@@ -106,3 +106,31 @@ def test_masking_is_idempotent(spark):
     once = mask_messages(live, rules)
     twice = mask_messages(once, rules)
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_invalid_messages_lists_reasons(spark):
+    from mutegate.plans.moderate import invalid_messages
+    from mutegate.sources.tables import MESSAGES
+
+    msgs = spark.createDataFrame(
+        [(1, "a", None, "a", "x", False, None), (2, "a", "b", "a", None, False, None), (3, "a", "b", "a", "ok", None, None)],
+        MESSAGES,
+    )
+    _, blocks, words = frames(spark)
+    got = sorted(tuple(r) for r in invalid_messages(moderate_routed(msgs, blocks, words)).collect())
+    assert got == [(1, "null_sender"), (2, "null_content")]
+
+
+def test_logs_in_json_moderate_like_parquet(spark, data_dir, scratch):
+    from mutegate.sources import tables
+
+    d = f"{data_dir}/sf0.001"
+    logs = {}
+    for name in ("chat_messages", "block_updates", "word_updates"):
+        path = f"{scratch}/json/{name}"
+        tables.read_table(spark, d, name).write.mode("overwrite").json(path)
+        logs[name] = tables.read_log(spark, name, path, fmt="json")
+    from_json = moderate(logs["chat_messages"], logs["block_updates"], logs["word_updates"])
+    from_parquet = moderate(tables.messages(spark, d), tables.block_updates(spark, d), tables.word_updates(spark, d))
+    cols = ["seq", "key", "sender", "receiver", "content", "blocked"]
+    assert sorted(from_json.select(*cols).collect()) == sorted(from_parquet.select(*cols).collect())
