@@ -18,29 +18,33 @@ from mutegate.functions.casefold import fold
 from mutegate.functions.text import DEFAULT_MASK, mask_pieces, space_pieces
 
 
-def pieces(messages: DataFrame) -> DataFrame:
-    """One row per space-delimited piece: ``seq, pos, token``."""
+def pieces(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per space-delimited piece: ``seq, <carry...>, pos, token``."""
     return messages.where(F.col("content").isNotNull()).select(
-        "seq", F.posexplode(space_pieces("content")).alias("pos", "token")
+        "seq", *carry, F.posexplode(space_pieces("content")).alias("pos", "token")
     )
 
 
-def folded_pieces(messages: DataFrame) -> DataFrame:
-    """``seq, pos, word``: the non-empty pieces of each message, folded.
+def folded_pieces(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``seq, <carry...>, pos, token, word``: the non-empty pieces of each
+    message with their fold.
 
     Pieces are folded one by one: most are pure ASCII and take Spark's fast
     lower-casing path, which folding a whole mixed-script message would lose.
     """
     return (
-        pieces(messages)
+        pieces(messages, carry)
         .where(F.col("token") != "")
-        .select("seq", "pos", fold("token").alias("word"))
+        .select("seq", *carry, "pos", "token", fold("token").alias("word"))
     )
 
 
-def matched_positions(messages: DataFrame, rules: DataFrame) -> DataFrame:
-    """``seq, pos, word`` of every piece the rules mask (``word`` folded)."""
-    p = folded_pieces(messages)
+def matched_pieces(messages: DataFrame, rules: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Pieces that the rules mask: ``seq, <carry...>, pos, token, word``
+    (``word`` is the fold of the token). The left-semi join keeps the
+    piece's own columns, so the token as written and any carried message
+    columns need no join back."""
+    p = folded_pieces(messages, carry)
     r = rules.select("word_fold", F.col("lo").alias("r_lo"), F.col("hi").alias("r_hi"))
     cond = (
         (F.col("word") == F.col("word_fold"))
@@ -50,19 +54,9 @@ def matched_positions(messages: DataFrame, rules: DataFrame) -> DataFrame:
     return p.join(r, cond, "left_semi")
 
 
-def matched_pieces(messages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pieces that the rules mask: ``seq, pos, token, word``, with the token
-    as written looked up for the hits only."""
-    hits = matched_positions(messages, rules)
-    src = messages.where(F.col("content").isNotNull()).select("seq", space_pieces("content").alias("_pieces"))
-    return hits.join(src, "seq").select(
-        "seq", "pos", F.element_at("_pieces", F.col("pos") + 1).alias("token"), "word"
-    )
-
-
 def hit_positions(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """``seq, hit_pos`` (array of masked positions) for messages with a hit."""
-    return matched_positions(messages, rules).groupBy("seq").agg(F.collect_list("pos").alias("hit_pos"))
+    return matched_pieces(messages, rules).groupBy("seq").agg(F.collect_list("pos").alias("hit_pos"))
 
 
 def mask_messages(messages: DataFrame, rules: DataFrame, mask: str = DEFAULT_MASK) -> DataFrame:

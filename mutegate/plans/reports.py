@@ -42,9 +42,7 @@ def masked_pieces(routed: DataFrame, word_updates: DataFrame, timing: str = AS_O
     delivered = routed.where(F.col("route") == ROUTE_DELIVERED).select(
         "seq", "sender", F.col("content_before").alias("content")
     )
-    return matched_pieces(delivered, mask_rules(word_updates, timing, lift)).join(
-        delivered.select("seq", "sender"), "seq"
-    )
+    return matched_pieces(delivered, mask_rules(word_updates, timing, lift), carry=("sender",))
 
 
 def match_banned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
