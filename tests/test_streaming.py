@@ -69,14 +69,15 @@ def test_stream_equals_batch_across_restart(spark, data_dir, scratch, compact_ev
     assert c.expected == msgs.count()
 
 
-def test_rule_table_streams_equal_folds(spark, data_dir, scratch):
+@pytest.mark.parametrize("compact_every", [16, 2])
+def test_rule_table_streams_equal_folds(spark, data_dir, scratch, compact_every):
     d = f"{data_dir}/sf0.001"
     bu, wu = tables.block_updates(spark, d), tables.word_updates(spark, d)
     for kind, rows, fold_fn in (("block", ev.tag_events(None, bu, None), merge_block_lists),
                                 ("word", ev.tag_events(None, None, wu), latest_word_flags)):
-        base = f"{scratch}/rule_{kind}"
-        _land(rows, base + "/landing", _cuts(rows, 3))
-        handler = RuleTableStream(base + "/table", kind)
+        base = f"{scratch}/rule_{kind}_{compact_every}"
+        _land(rows, base + "/landing", _cuts(rows, 5))
+        handler = RuleTableStream(base + "/table", kind, compact_every=compact_every)
         _drain(spark, base + "/landing", handler, base + "/ckpt")
         src = bu if kind == "block" else wu
         got = handler.current(spark)
