@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mutegate.functions.casefold import fold
+from mutegate.operators.ordering import bucket_of, bucket_spec
 
 AS_OF = "as_of"
 SNAPSHOT = "snapshot"
@@ -70,14 +71,24 @@ def merge_block_lists(block_updates: DataFrame) -> DataFrame:
 def block_list_history(block_updates: DataFrame) -> DataFrame:
     """The merged list of each owner as it stood after every update record.
 
-    Each record contributes only the elements it lists first; a running
-    concatenation over the owner's records in ``seq`` order rebuilds the list.
+    Each record contributes only the elements it lists first; the list after
+    a record is the concatenation of those contributions in ``seq`` order.
+    The running concatenation is two-level, so a hot owner is spread over
+    many tasks: within (owner, seq bucket) a window concatenates the
+    contributions so far, and the contributions of the owner's earlier
+    buckets (one row per bucket) are carried in front.
     """
+    empty = F.array().cast("array<string>")
     rows = (
         block_updates.where(F.col("key").isNotNull())
         .groupBy("key", "seq")
         .agg(F.first("user_name", ignorenulls=False).alias("user_name"))
     )
+    spec = bucket_spec(rows, "seq")
+    if spec is None:
+        return block_updates.sparkSession.createDataFrame(
+            [], "seq BIGINT, key STRING, user_name STRING, blocked_users ARRAY<STRING>"
+        )
     fresh = (
         _first_occurrences(block_updates)
         .select("key", F.col("first.seq").alias("seq"), F.col("first.pos").alias("pos"), "u")
@@ -85,17 +96,33 @@ def block_list_history(block_updates: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("pos", "u"))).alias("l"))
         .select("key", "seq", F.col("l.u").alias("fresh"))
     )
-    w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
+    x = (
         rows.join(fresh, ["key", "seq"], "left")
-        .select(
-            "seq",
-            "key",
-            F.first("user_name", ignorenulls=False).over(w).alias("user_name"),
-            F.flatten(
-                F.collect_list(F.coalesce("fresh", F.array().cast("array<string>"))).over(w)
-            ).alias("blocked_users"),
-        )
+        .withColumn("fresh", F.coalesce("fresh", empty))
+        .withColumn("_bucket", bucket_of("seq", spec))
+    )
+    inside = Window.partitionBy("key", "_bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = x.withColumn("_inside", F.flatten(F.collect_list("fresh").over(inside))).withColumn(
+        "_first_name", F.first("user_name", ignorenulls=False).over(inside)
+    )
+    totals = x.groupBy("key", "_bucket").agg(
+        F.flatten(F.sort_array(F.collect_list(F.struct("seq", "fresh"))).getField("fresh")).alias("_total"),
+        F.min_by("user_name", "seq").alias("_bucket_name"),
+    )
+    before = Window.partitionBy("key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        "key",
+        "_bucket",
+        F.flatten(F.collect_list("_total").over(before)).alias("_carry"),
+        F.first("_bucket_name", ignorenulls=False).over(before).alias("_carry_name"),
+        F.count(F.lit(1)).over(before).alias("_earlier"),
+    )
+    x = x.join(carried, ["key", "_bucket"])
+    return x.select(
+        "seq",
+        "key",
+        F.when(F.col("_earlier") > 0, F.col("_carry_name")).otherwise(F.col("_first_name")).alias("user_name"),
+        F.concat(F.coalesce("_carry", empty), "_inside").alias("blocked_users"),
     )
 
 

@@ -346,3 +346,30 @@ def test_with_running_on_a_hot_group(spark):
             total += v
             assert sm[(g, k)] == total
             best = v if best is None else max(best, v)
+
+
+def test_block_list_history_hot_owner(spark):
+    import random
+
+    from mutegate.sources.tables import BLOCK_UPDATES
+
+    # Made-up log: one owner with most of the updates, replays, null names and elements.
+    rng = random.Random(11)
+    seqs = rng.sample(range(1, 10**7), 1500)
+    rows = []
+    for i, s in enumerate(seqs):
+        key = "hot" if i % 10 else "cold"
+        lst = None if rng.random() < 0.05 else [rng.choice(["a", "B", "b", None, "c", " a"]) for _ in range(rng.randint(0, 3))]
+        name = None if rng.random() < 0.1 else f"n{i}"
+        rows.append((s, key, name, lst, None))
+    rows += rows[:40]
+    df = spark.createDataFrame(rows, BLOCK_UPDATES)
+    got = {r.seq: (r.key, r.user_name, tuple(r.blocked_users)) for r in blocking.block_list_history(df).collect()}
+    state, want = {}, {}
+    for s, key, name, lst, _ in sorted(set((r[0], r[1], r[2], tuple(r[3]) if r[3] is not None else None, None) for r in rows)):
+        cur = state.setdefault(key, [name, []])
+        for u in lst or ():
+            if u not in cur[1]:
+                cur[1].append(u)
+        want[s] = (key, cur[0], tuple(cur[1]))
+    assert got == want
