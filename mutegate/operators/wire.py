@@ -12,9 +12,10 @@ Encoding is ``to_json`` with null members kept, so decode inverts encode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mutegate.operators.ordering import with_running
 from mutegate.sources.tables import TOPIC_BLOCK_UPDATES, TOPIC_MESSAGES, TOPIC_WORD_UPDATES
 
 REASON_BAD_JSON = "bad_json"
@@ -222,9 +223,9 @@ def previous_offsets(wire: DataFrame) -> DataFrame:
     offset present in the same partition (null for the first record).
 
     Most records follow their predecessor directly (``offset - 1``). Only
-    the first record of each run of consecutive offsets needs a search;
-    those run starts and ends are few (one per gap), so the window that
-    pairs them never holds more than the gaps of one log partition.
+    the first record of each run of consecutive offsets needs a search: the
+    latest run end before it, a running max over run starts and ends
+    (two-level, so even a heavily gapped partition spreads over tasks).
     """
     k = ["topic", "log_partition"]
     offs = wire.select(*k, "log_offset").distinct()
@@ -244,8 +245,8 @@ def previous_offsets(wire: DataFrame) -> DataFrame:
     )
     starts = offs.join(has_prev, k + ["log_offset"], "left_anti").select(*k, "log_offset", F.lit(0).alias("kind"))
     ends = offs.join(has_next, k + ["log_offset"], "left_anti").select(*k, "log_offset", F.lit(1).alias("kind"))
-    w = Window.partitionBy(*k).orderBy("log_offset", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    bounds = starts.unionByName(ends).withColumn("prev_end", F.max(F.when(F.col("kind") == 1, F.col("log_offset"))).over(w))
+    bounds = starts.unionByName(ends).withColumn("end_offset", F.when(F.col("kind") == 1, F.col("log_offset")))
+    bounds = with_running(bounds, k, ["log_offset", "kind"], "end_offset", "max", "prev_end", False)
     run_starts = bounds.where(F.col("kind") == 0).select(*k, "log_offset", F.col("prev_end").alias("prev_offset"))
     inner = has_prev.select(*k, "log_offset", (F.col("log_offset") - 1).alias("prev_offset"))
     return inner.unionByName(run_starts)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mutegate.functions.casefold import fold
+from mutegate.operators.ordering import with_running
 from mutegate.session import work_dir
 from mutegate.sources import tables
 from mutegate.sources.sinks import append_log
@@ -80,11 +81,18 @@ def word_rule_changes(requests: DataFrame) -> DataFrame:
         (firsts["batch_id"] == ban_folds["batch_id"]) & (fold(firsts["word"]) == F.col("ban_fold")),
         "left_anti",
     )
-    changes = bans.unionByName(lifts)
-    w = Window.partitionBy("batch_id").orderBy(F.col("ban").desc(), "first_request")
-    return changes.select(
-        "batch_id", "word", F.col("ban").alias("banned"), (F.row_number().over(w) - 1).cast("int").alias("pos")
+    # Positions are running counts within a batch (two-level, so a batch of
+    # millions of requests is spread over tasks): bans first, lifts after
+    # the batch's number of bans, each ordered by the word's first request.
+    one = F.lit(1).cast("long")
+    ban_pos = with_running(bans.withColumn("one", one), ["batch_id"], ["first_request"], "one", "sum", "rank", True)
+    lift_pos = with_running(lifts.withColumn("one", one), ["batch_id"], ["first_request"], "one", "sum", "rank", True)
+    n_bans = bans.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_bans"))
+    lift_pos = lift_pos.join(n_bans, "batch_id", "left").withColumn(
+        "rank", F.col("rank") + F.coalesce("n_bans", F.lit(0))
     )
+    cols = ["batch_id", "word", F.col("ban").alias("banned"), (F.col("rank") - 1).cast("int").alias("pos")]
+    return ban_pos.select(*cols).unionByName(lift_pos.select(*cols))
 
 
 def word_rule_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,13 +103,11 @@ def numbered_changes(changes: DataFrame, base: int) -> DataFrame:
     """Give each change a seq above ``base``, increasing in (batch_id, pos).
 
     Batch sizes are counted per batch (one row per batch), their running
-    sum gives each batch an offset, and ``pos`` numbers within a batch.
+    sum (a two-level scan) gives each batch an offset, and ``pos`` numbers
+    within a batch.
     """
     sizes = changes.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
-    offsets = sizes.select(
-        "batch_id",
-        (F.sum("n").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))).alias("before"),
-    )
+    offsets = with_running(sizes, [], ["batch_id"], "n", "sum", "before", False).select("batch_id", "before")
     return changes.join(offsets, "batch_id").select(
         "batch_id",
         "word",

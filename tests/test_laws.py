@@ -373,3 +373,27 @@ def test_block_list_history_hot_owner(spark):
                 cur[1].append(u)
         want[s] = (key, cur[0], tuple(cur[1]))
     assert got == want
+
+
+def test_drop_retries_on_a_gapped_log(spark):
+    import random
+
+    # Made-up raw records: sparse offsets (many gaps), repeats, null keys and values.
+    rng = random.Random(9)
+    rows, seq = [], 0
+    for part in range(2):
+        offsets = sorted(rng.sample(range(5000), 1500))
+        for off in offsets:
+            seq += 1
+            key = rng.choice([b"a", b"b", None])
+            value = rng.choice([b"1", b"2", None])
+            rows.append((seq, "cenz_words", part, off, None, key, value))
+    raw = spark.createDataFrame(rows, tables.WIRE_RECORDS)
+    keep = set()
+    for part in range(2):
+        prev = None
+        for r in sorted((r for r in rows if r[2] == part), key=lambda r: r[3]):
+            if prev is None or (r[5], r[6]) != (prev[5], prev[6]):
+                keep.add(r[0])
+            prev = r
+    assert {r.seq for r in wire.drop_retries(raw).collect()} == keep
