@@ -7,6 +7,11 @@ rule table is broadcast (no shuffle of pieces at all); a dictionary-sized one
 is shuffle-joined on the folded piece, with AQE splitting hot words. Only the
 hits are aggregated back to one row per message, so the rewrite of
 ``content`` needs nothing but the message row and its list of hit positions.
+
+When the rule table is provably small and every fold has one open-ended
+window (the add-only word set, and both snapshot modes), ``in_place_matcher``
+matches pieces inside each row instead: a hash ``IN`` probe per folded
+piece, with no explode, join or shuffle at all.
 """
 
 from __future__ import annotations
