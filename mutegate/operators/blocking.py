@@ -10,7 +10,8 @@ exists (``since < seq`` when rules count only from their arrival).
 
 Every aggregation here is keyed by ``(key, element)`` before it is keyed by
 ``key`` alone, so a hot owner with millions of updates is pre-aggregated
-map-side and only its distinct elements reach one task.
+map-side and only its distinct elements reach one task; the list history
+runs its concatenation per (owner, seq bucket).
 """
 
 from __future__ import annotations

@@ -1,12 +1,13 @@
 """The moderation pipeline: block, then mask, then route.
 
-``moderate_routed`` is the single plan behind every moderation job. The two
-side results, blocked ``seq``s and per-message hit positions, are computed
-from narrow, column-pruned scans of the messages (``seq, key, sender`` and
-``seq, content``), and joined back to the full rows by ``seq``. When the rule
-tables and side results are small, AQE broadcasts them and message bodies
-are never shuffled; when they are large, both joins back share one hash
-partitioning by ``seq``, so bodies move once. Each message then gets:
+``moderate_routed`` is the single plan behind every moderation job, built
+from three steps (``with_blocked``, ``with_route``, ``with_masks``). Blocked
+``seq``s come from a narrow, column-pruned scan (``seq, key, sender``)
+joined back by ``seq``; AQE broadcasts them when small. A small rule table
+with open windows is matched inside each row (no shuffle at all); otherwise
+hit positions come from a narrow scan of ``seq, content`` and are joined
+back by ``seq``, so when side results are large both joins share one hash
+partitioning and message bodies move once. Each message then gets:
 
 - ``blocked``: its sender is on its receiver key's list (ignoring case);
 - ``route``: ``blocked``, ``delivered`` or ``invalid``;
