@@ -56,6 +56,7 @@ def publish_block_updates_job(spark: SparkSession, requests: DataFrame, block_lo
 
 
 def publish_block_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn the block requests into block-list records appended to a block-list log."""
     out = publish_block_updates_job(
         spark,
         tables.read_table(spark, tables_dir, "block_requests"),
@@ -96,6 +97,7 @@ def word_rule_changes(requests: DataFrame) -> DataFrame:
 
 
 def word_rule_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change batches from the word requests: bans first, then lifts that are not among the bans."""
     return word_rule_changes(tables.read_table(spark, tables_dir, "word_requests"))
 
 
@@ -124,6 +126,7 @@ def publish_word_updates_job(spark: SparkSession, requests: DataFrame, word_log:
 
 
 def publish_word_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the change batches to a word-rule log with seqs above the existing log."""
     out = publish_word_updates_job(
         spark,
         tables.read_table(spark, tables_dir, "word_requests"),
@@ -172,11 +175,13 @@ def published_messages(drafts: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def publish_messages_job(spark: SparkSession, drafts: DataFrame, limits: DataFrame, out_log: str) -> DataFrame:
+    """Append the drafts within quota to the message log at ``out_log``."""
     append_log(published_messages(drafts, limits), out_log)
     return spark.read.parquet(out_log)
 
 
 def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish each sender's earliest drafts within its quota as message records."""
     return publish_messages_job(
         spark,
         tables.messages(spark, tables_dir),
@@ -201,4 +206,5 @@ def quota_usage(drafts: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def sender_quota_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender: drafts, quota, and how many the quota keeps and cuts."""
     return quota_usage(tables.messages(spark, tables_dir), tables.read_table(spark, tables_dir, "sender_limits"))

@@ -34,6 +34,7 @@ def vocabulary(corpus: DataFrame) -> DataFrame:
 
 
 def corpus_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct words of the corpus with the number of documents holding each."""
     return vocabulary(tables.read_table(spark, tables_dir, "corpus"))
 
 
@@ -45,6 +46,7 @@ def sentences(corpus: DataFrame) -> DataFrame:
 
 
 def split_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus texts cut at every full stop, the way message bodies were drawn."""
     return sentences(tables.read_table(spark, tables_dir, "corpus"))
 
 
@@ -56,6 +58,7 @@ def allowed_vocabulary(vocab: DataFrame, word_updates: DataFrame) -> DataFrame:
 
 
 def unbanned_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus words that moderation lets through (never banned, ignoring case)."""
     vocab = vocabulary(tables.read_table(spark, tables_dir, "corpus"))
     return allowed_vocabulary(vocab, tables.word_updates(spark, tables_dir))
 

@@ -274,6 +274,7 @@ def reconcile(routed: DataFrame) -> DataFrame:
 
 
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The completion check of a moderation run over ``tables_dir``."""
     routed = moderate_routed(
         tables.messages(spark, tables_dir),
         tables.block_updates(spark, tables_dir),

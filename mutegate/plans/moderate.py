@@ -42,6 +42,7 @@ REASON_NULL_CONTENT = "null_content"
 
 
 def check_mask(mask: str) -> str:
+    """Reject a mask that is empty or holds a space (it would change the pieces)."""
     if not mask or " " in mask:
         raise ValueError("mask must be a non-empty string without spaces")
     return mask

@@ -75,6 +75,7 @@ def masked_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def receiver_summary(routed: DataFrame) -> DataFrame:
+    """Per exact receiver key: messages, blocked, delivered, masked and masks."""
     valid = routed.where(F.col("route") != ROUTE_INVALID)
     delivered = F.col("route") == ROUTE_DELIVERED
     return valid.groupBy("key").agg(
@@ -106,6 +107,7 @@ def top_blocked(routed: DataFrame, n: int = 100) -> DataFrame:
 
 
 def top_blocked_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 senders with most blocked messages, with how many keys blocked them."""
     return top_blocked(_routed(spark, tables_dir), 100)
 
 
@@ -125,6 +127,7 @@ def list_sizes(merged: DataFrame) -> DataFrame:
 
 
 def block_list_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per list owner: stored and effective list size, and whether it blocks itself."""
     return list_sizes(merge_block_lists(tables.block_updates(spark, tables_dir)))
 
 
@@ -144,6 +147,7 @@ def mutual(edges: DataFrame) -> DataFrame:
 
 
 def mutual_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of users who block each other, and since when both blocks hold."""
     return mutual(block_edges(tables.block_updates(spark, tables_dir)))
 
 
@@ -209,6 +213,7 @@ def name_variants(messages: DataFrame, block_updates: DataFrame) -> DataFrame:
 
 
 def user_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User names spelled in several cases across messages and block lists."""
     return name_variants(tables.messages(spark, tables_dir), tables.block_updates(spark, tables_dir))
 
 
@@ -233,6 +238,7 @@ def bad_block_entries(block_updates: DataFrame) -> DataFrame:
 
 
 def invalid_block_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null, blank, padded and self entries of the block lists."""
     return bad_block_entries(tables.block_updates(spark, tables_dir))
 
 
@@ -250,6 +256,7 @@ def routing_mismatches(messages: DataFrame) -> DataFrame:
 
 
 def key_receiver_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose routing key is not exactly their receiver field."""
     return routing_mismatches(tables.messages(spark, tables_dir))
 
 

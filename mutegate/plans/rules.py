@@ -18,10 +18,12 @@ from mutegate.sources import tables
 
 
 def write_block_lists(block_updates: DataFrame, path: str) -> None:
+    """Store the folded block-list table at ``path``."""
     blocking.merge_block_lists(block_updates).write.mode("overwrite").parquet(path)
 
 
 def write_word_flags(word_updates: DataFrame, path: str) -> None:
+    """Store the word-flag table at ``path``."""
     words.latest_word_flags(word_updates).write.mode("overwrite").parquet(path)
 
 
@@ -42,26 +44,32 @@ def latest_word_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def block_list_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each owner's merged list after every update record."""
     return blocking.block_list_history(tables.block_updates(spark, tables_dir))
 
 
 def block_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case-folded block edges ``(key, blocked, since)``."""
     return blocking.block_edges(tables.block_updates(spark, tables_dir))
 
 
 def banned_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact words whose latest flag is a ban (lifts honoured)."""
     return words.banned_words(tables.word_updates(spark, tables_dir))
 
 
 def ever_banned_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exact word ever banned (the add-only set)."""
     return words.ever_banned_words(tables.word_updates(spark, tables_dir))
 
 
 def word_flag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each flag change with the next change of the same exact word."""
     return words.word_flag_history(tables.word_updates(spark, tables_dir))
 
 
 def dictionary_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of the folded banned set as seq intervals (lifts honoured)."""
     return versions.dictionary_versions(tables.word_updates(spark, tables_dir))
 
 
@@ -94,10 +102,12 @@ def upsert_word_flags_job(spark: SparkSession, word_updates: DataFrame, table_di
 
 
 def upsert_block_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the block lists as of the median seq, then upsert the rest."""
     bu = tables.block_updates(spark, tables_dir)
     return upsert_block_lists_job(spark, bu, work_dir(spark, "block_lists_upsert"))
 
 
 def upsert_word_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the word flags as of the median seq, then upsert the rest."""
     wu = tables.word_updates(spark, tables_dir)
     return upsert_word_flags_job(spark, wu, work_dir(spark, "word_flags_upsert"))

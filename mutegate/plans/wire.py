@@ -42,38 +42,47 @@ def decode_topic(spark: SparkSession, records: DataFrame, topic: str, out_dir: s
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode message records; undecodable ones go to a quarantine table."""
     return decode_topic(spark, _wire(spark, tables_dir), tables.TOPIC_MESSAGES, work_dir(spark, "decode_messages"))
 
 
 def decode_block_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode block-list records; undecodable ones go to a quarantine table."""
     return decode_topic(spark, _wire(spark, tables_dir), tables.TOPIC_BLOCK_UPDATES, work_dir(spark, "decode_block_updates"))
 
 
 def decode_word_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode word-rule records; bad flags go to a quarantine table."""
     return decode_topic(spark, _wire(spark, tables_dir), tables.TOPIC_WORD_UPDATES, work_dir(spark, "decode_word_updates"))
 
 
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode the message table as broker records."""
     return wire.encode_messages(tables.messages(spark, tables_dir))
 
 
 def encode_block_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode the block-list log as broker records."""
     return wire.encode_block_updates(tables.block_updates(spark, tables_dir))
 
 
 def encode_word_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode the word-rule log as broker records."""
     return wire.encode_word_updates(tables.word_updates(spark, tables_dir))
 
 
 def quarantine_wire_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw record its topic's decoder rejects, with the reason."""
     return wire.quarantine(_wire(spark, tables_dir))
 
 
 def wire_log_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and partition: counts, deletion markers, null keys, rejects, gaps."""
     return wire.log_health(_wire(spark, tables_dir))
 
 
 def dedupe_wire_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw log without producer retries."""
     return wire.drop_retries(_wire(spark, tables_dir))
 
 
