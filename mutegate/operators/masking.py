@@ -8,10 +8,9 @@ is shuffle-joined on the folded piece, with AQE splitting hot words. Only the
 hits are aggregated back to one row per message, so the rewrite of
 ``content`` needs nothing but the message row and its list of hit positions.
 
-When the rule table is provably small and every fold has one open-ended
-window (the add-only word set, and both snapshot modes), ``in_place_matcher``
-matches pieces inside each row instead: a hash ``IN`` probe per folded
-piece, with no explode, join or shuffle at all.
+When the rule table is provably small, ``in_place_matcher`` matches pieces
+inside each row instead: a hash ``IN`` probe per folded piece, and a window
+lookup only for pieces that pass it, with no explode, join or shuffle.
 """
 
 from __future__ import annotations
@@ -84,37 +83,59 @@ _OPEN_LOW = -(2**63)
 
 
 def in_place_matcher(rules: DataFrame, limit: int = IN_PLACE_RULES):
-    """A match function ``(folded piece, seq) -> bool`` for a small rule table
-    whose folds each have one open-ended window (``hi`` null), or None.
+    """A match function ``(folded piece, seq) -> bool`` for a rule table of
+    at most ``limit`` rows, or None when it is larger.
 
     The size bound is proven by fetching at most ``limit + 1`` rows. The folds
-    become a literal ``IN`` list, which Spark evaluates as a hash-set lookup,
-    so each piece costs one fold and one probe; a fold's window start is only
-    looked up for pieces that pass the probe. Bounded windows (lifted bans)
-    take the join path, which measured faster for them.
+    become literal ``IN`` lists, which Spark evaluates as hash-set lookups, so
+    each piece costs one fold and one probe. Folds banned from the start need
+    nothing more; for the others the window (``lo < seq < hi``, or several
+    windows when bans were lifted and renewed) is looked up only for pieces
+    that pass the probe.
     """
     rows = rules.select("word_fold", "lo", "hi").limit(limit + 1).collect()
     if len(rows) > limit:
         return None
-    starts: dict[str, int | None] = {}
+    spans: dict[str, list[tuple[int | None, int | None]]] = {}
     for r in rows:
-        if r.hi is not None or r.word_fold in starts:
-            return None
-        starts[r.word_fold] = None if r.lo is None or r.lo == _OPEN_LOW else r.lo
-    # Folds banned from the start need no window check; the others look up
-    # their start, which only pieces passing the hash probe ever do.
-    always = sorted(f for f, lo in starts.items() if lo is None)
-    timed = sorted(f for f, lo in starts.items() if lo is not None)
+        lo = None if r.lo is None or r.lo == _OPEN_LOW else r.lo
+        spans.setdefault(r.word_fold, []).append((lo, r.hi))
+    always = sorted(f for f, ws in spans.items() if (None, None) in ws)
+    timed = sorted(f for f in spans if f not in set(always))
     if not always and not timed:
         return lambda word, seq: F.lit(False)
-    start_of = (
-        F.create_map(*[x for f in timed for x in (F.lit(f), F.lit(starts[f]).cast("long"))]) if timed else None
-    )
+    starts_only = all(len(spans[f]) == 1 and spans[f][0][1] is None for f in timed)
+    if starts_only:
+        table = F.create_map(*[x for f in timed for x in (F.lit(f), F.lit(spans[f][0][0]).cast("long"))]) if timed else None
+
+        def inside(word, seq):
+            return F.element_at(table, word) < seq
+
+    else:
+        table = F.create_map(
+            *[
+                x
+                for f in timed
+                for x in (
+                    F.lit(f),
+                    F.array(
+                        *[F.struct(F.lit(lo).cast("long").alias("lo"), F.lit(hi).cast("long").alias("hi")) for lo, hi in spans[f]]
+                    ),
+                )
+            ]
+        )
+
+        def inside(word, seq):
+            found = F.exists(
+                F.element_at(table, word),
+                lambda r: (r["lo"].isNull() | (r["lo"] < seq)) & (r["hi"].isNull() | (seq < r["hi"])),
+            )
+            return F.coalesce(found, F.lit(False))
 
     def match(word, seq):
         hit = word.isin(always) if always else F.lit(False)
         if timed:
-            hit = hit | (word.isin(timed) & (F.element_at(start_of, word) < seq))
+            hit = hit | (word.isin(timed) & inside(word, seq))
         return hit
 
     return match
