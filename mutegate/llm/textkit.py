@@ -45,10 +45,11 @@ def count_words(text: Column) -> Column:
 def keep_one_row_each(docs: DataFrame, kept: DataFrame, key: str) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is in ``kept``, one row for each
     (key, text). Null keys match null keys. Columns and their order stay."""
-    kept = kept.select(F.col(key).alias("_kept")).distinct()
-    rows = docs.withColumn("_text_sha", F.sha2(text_of("text"), 256))
-    rows = rows.join(kept, rows[key].eqNullSafe(kept["_kept"]), "left_semi")
-    first = Window.partitionBy(key, "_text_sha").orderBy(key)
+    # One key column for the join and the window, so texts are moved once.
+    named = F.coalesce(F.col(key).cast("string"), F.lit("null")).alias("_key")
+    rows = docs.select("*", named, F.sha2(text_of("text"), 256).alias("_text_sha"))
+    rows = rows.join(kept.select(named).distinct(), "_key", "left_semi")
+    first = Window.partitionBy("_key", "_text_sha").orderBy("_text_sha")
     return rows.withColumn("_nth", F.row_number().over(first)).where("_nth = 1").select(*docs.columns)
 
 
