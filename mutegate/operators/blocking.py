@@ -140,26 +140,20 @@ def block_edges(block_updates: DataFrame) -> DataFrame:
     )
 
 
-def blocked_seqs(messages: DataFrame, edges: DataFrame, timing: str = AS_OF) -> DataFrame:
-    """``seq`` of every message whose sender its receiver key blocks.
+def with_blocked(messages: DataFrame, edges: DataFrame, timing: str = AS_OF, name: str = "blocked") -> DataFrame:
+    """Add boolean column ``name``: the message's key blocks its sender.
 
-    Only the narrow projection ``(seq, key, fold(sender))`` takes part in the
-    join, so a large edge table never moves message bodies. A left-semi join
-    cannot multiply rows, whatever the edges hold.
-    """
+    Messages are joined straight to the edges, reduced to one row per pair so
+    that no message multiplies. With edges that fit a broadcast the message
+    bodies stay where they are, however many messages are blocked."""
     check_timing(timing)
-    m = messages.where(F.col("key").isNotNull() & F.col("sender").isNotNull()).select(
-        "seq", F.col("key").alias("m_key"), fold("sender").alias("m_sender")
-    )
-    e = edges.select(F.col("key").alias("e_key"), F.col("blocked").alias("e_blocked"), F.col("since").alias("e_since"))
-    cond = (F.col("m_key") == F.col("e_key")) & (F.col("m_sender") == F.col("e_blocked"))
-    if timing == AS_OF:
-        cond = cond & (F.col("e_since") < F.col("seq"))
-    return m.join(e, cond, "left_semi").select("seq")
+    first = edges.groupBy(F.col("key").alias("_key"), F.col("blocked").alias("_user")).agg(F.min("since").alias("_since"))
+    out = messages.withColumn("_folded", fold("sender"))
+    out = out.join(first, (F.col("key") == F.col("_key")) & (F.col("_folded") == F.col("_user")), "left")
+    hit = F.col("_since") < F.col("seq") if timing == AS_OF else F.col("_key").isNotNull()
+    return out.withColumn(name, F.coalesce(hit, F.lit(False))).drop("_key", "_user", "_since", "_folded")
 
 
 def flag_blocked(messages: DataFrame, edges: DataFrame, timing: str = AS_OF) -> DataFrame:
     """Overwrite ``blocked`` on every message (incoming values are ignored)."""
-    hits = blocked_seqs(messages, edges, timing).withColumn("_blocked_hit", F.lit(True))
-    out = messages.join(hits, "seq", "left").withColumn("blocked", F.coalesce("_blocked_hit", F.lit(False)))
-    return out.select(*messages.columns)
+    return with_blocked(messages, edges, timing).select(*messages.columns)

@@ -7,11 +7,6 @@ rule table is broadcast (no shuffle of pieces at all); a dictionary-sized one
 is shuffle-joined on the folded piece, with AQE splitting hot words. Only the
 hits are aggregated back to one row per message, so the rewrite of
 ``content`` needs nothing but the message row and its list of hit positions.
-
-When the rule table is provably small and every fold has one open-ended
-window (the add-only word set, and both snapshot modes), ``in_place_matcher``
-matches pieces inside each row instead: a hash ``IN`` probe per folded
-piece, with no explode, join or shuffle at all.
 """
 
 from __future__ import annotations
@@ -76,48 +71,3 @@ def mask_messages(messages: DataFrame, rules: DataFrame, mask: str = DEFAULT_MAS
         ),
     )
     return out.select(*messages.columns)
-
-
-# Largest rule table matched in place; larger ones take the join path.
-IN_PLACE_RULES = 10_000
-_OPEN_LOW = -(2**63)
-
-
-def in_place_matcher(rules: DataFrame, limit: int = IN_PLACE_RULES):
-    """A match function ``(folded piece, seq) -> bool`` for a rule table of
-    at most ``limit`` rows whose folds each have one open-ended window, or
-    None otherwise (a larger table, or lifted bans with bounded windows, which
-    the join path handles faster).
-
-    The size bound is proven by fetching at most ``limit + 1`` rows. The folds
-    become literal ``IN`` lists, which Spark evaluates as hash-set lookups, so
-    each piece costs one fold and one probe. Folds banned from the start need
-    nothing more; for the others the window start is looked up only for
-    pieces that pass the probe.
-    """
-    rows = rules.select("word_fold", "lo", "hi").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    spans: dict[str, list[tuple[int | None, int | None]]] = {}
-    for r in rows:
-        lo = None if r.lo is None or r.lo == _OPEN_LOW else r.lo
-        spans.setdefault(r.word_fold, []).append((lo, r.hi))
-    always = sorted(f for f, ws in spans.items() if (None, None) in ws)
-    timed = sorted(f for f in spans if f not in set(always))
-    if not always and not timed:
-        return lambda word, seq: F.lit(False)
-    if not all(len(spans[f]) == 1 and spans[f][0][1] is None for f in timed):
-        # Bounded or renewed windows (lifted bans): the join path measured faster.
-        return None
-    table = F.create_map(*[x for f in timed for x in (F.lit(f), F.lit(spans[f][0][0]).cast("long"))]) if timed else None
-
-    def inside(word, seq):
-        return F.element_at(table, word) < seq
-
-    def match(word, seq):
-        hit = word.isin(always) if always else F.lit(False)
-        if timed:
-            hit = hit | (word.isin(timed) & inside(word, seq))
-        return hit
-
-    return match

@@ -25,8 +25,14 @@ _ARRAY_OF_STRINGS = ("ARRAY<STRING>", "ARRAY<VOID>", "VOID")
 
 
 def _parsed(value: str = "value") -> Column:
-    """The value parsed as JSON, or null if it is not valid UTF-8 JSON."""
-    return F.when(F.expr(f"is_valid_utf8(cast({value} as string))"), F.expr(f"try_parse_json(cast({value} as string))"))
+    """The value parsed as JSON, or null if it is not one valid UTF-8 JSON text.
+
+    The parser stops after the first value and ignores what follows, so the
+    text must also parse as an array's only element and as a member's value."""
+    text = F.col(value).cast("string")
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    alone &= F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(F.is_valid_utf8(text) & alone, F.try_parse_json(text))
 
 
 def _member_type(v: Column, member: str) -> Column:
@@ -90,12 +96,12 @@ def parse_records(wire: DataFrame) -> DataFrame:
         "log_offset",
         "value",
         _text("key").alias("key_text"),
-        F.variant_get(v, "$.sender", "string").alias("sender"),
-        F.variant_get(v, "$.receiver", "string").alias("receiver"),
-        F.variant_get(v, "$.content", "string").alias("content"),
-        F.coalesce(F.variant_get(v, "$.blocked", "boolean"), F.lit(False)).alias("blocked"),
-        F.variant_get(v, "$.userName", "string").alias("user_name"),
-        F.variant_get(v, "$.blockedUsers", "array<string>").alias("blocked_users"),
+        F.try_variant_get(v, "$.sender", "string").alias("sender"),
+        F.try_variant_get(v, "$.receiver", "string").alias("receiver"),
+        F.try_variant_get(v, "$.content", "string").alias("content"),
+        F.coalesce(F.try_variant_get(v, "$.blocked", "boolean"), F.lit(False)).alias("blocked"),
+        F.try_variant_get(v, "$.userName", "string").alias("user_name"),
+        F.try_variant_get(v, "$.blockedUsers", "array<string>").alias("blocked_users"),
         (F.hex("value") == "01").alias("banned"),
         ok.alias("ok"),
     )

@@ -31,7 +31,6 @@ from mutegate.session import materialize, work_dir
 from mutegate.sources import tables
 from mutegate.sources.sinks import append_log
 
-MAX_ROUNDS = 64
 THRESHOLD = 2
 
 
@@ -81,17 +80,17 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     return d.where(~F.col("since").eqNullSafe(F.col("since_b"))).limit(1).count() == 0
 
 
-def feedback_rules(candidates: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def feedback_rules(candidates: DataFrame) -> DataFrame:
     """``r, f, since``: the block rules the feedback creates (receiver ``r``
-    blocks senders folding to ``f`` after ``since``)."""
+    blocks senders folding to ``f`` after ``since``). Every round settles at
+    least the earliest candidate that is still open, so the loop ends."""
     cand = materialize(candidates, "feedback_candidates")
     rules = materialize(_rules_from(cand, None), "feedback_rules")
-    for _ in range(max_rounds):
+    while True:
         nxt = materialize(_rules_from(cand, rules), "feedback_rules")
         if _same(rules, nxt):
             return nxt
         rules = nxt
-    raise RuntimeError(f"feedback rules did not settle within {max_rounds} rounds")
 
 
 def moderate_auto_routed(routed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,13 +1,10 @@
 """The moderation pipeline: block, then mask, then route.
 
 ``moderate_routed`` is the single plan behind every moderation job, built
-from three steps (``with_blocked``, ``with_route``, ``with_masks``). Blocked
-``seq``s come from a narrow, column-pruned scan (``seq, key, sender``)
-joined back by ``seq``; AQE broadcasts them when small. A small rule table
-with open windows is matched inside each row (no shuffle at all); otherwise
-hit positions come from a narrow scan of ``seq, content`` and are joined
-back by ``seq``, so when side results are large both joins share one hash
-partitioning and message bodies move once. Each message then gets:
+from three steps (``with_blocked``, ``with_route``, ``with_masks``). Messages
+are joined straight to the block edges, which AQE broadcasts while they are
+small. The hit positions of banned words come from a narrow scan of ``seq,
+content`` and are joined back by ``seq``. Each message then gets:
 
 - ``blocked``: its sender is on its receiver key's list (ignoring case);
 - ``route``: ``blocked``, ``delivered`` or ``invalid``;
@@ -27,10 +24,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mutegate.functions.casefold import fold
 from mutegate.functions.text import DEFAULT_MASK, mask_pieces, space_pieces
-from mutegate.operators.blocking import AS_OF, block_edges, blocked_seqs, check_timing
-from mutegate.operators.masking import hit_positions, in_place_matcher
+from mutegate.operators.blocking import AS_OF, block_edges, check_timing, with_blocked
+from mutegate.operators.masking import hit_positions
 from mutegate.operators.words import mask_rules
 
 ROUTE_BLOCKED = "blocked"
@@ -48,15 +44,6 @@ def check_mask(mask: str) -> str:
     return mask
 
 
-def with_blocked(x: DataFrame, messages: DataFrame, edges: DataFrame, timing: str, name: str) -> DataFrame:
-    """Add boolean column ``name``: the message's key blocks its sender. The
-    blocked ``seq``s come from a narrow scan of ``messages`` and are joined
-    back by ``seq``."""
-    hit = f"_{name}_hit"
-    found = blocked_seqs(messages, edges, timing).withColumn(hit, F.lit(True))
-    return x.join(found, "seq", "left").withColumn(name, F.coalesce(F.col(hit), F.lit(False))).drop(hit)
-
-
 def with_route(x: DataFrame, blocked: str, route: str, reason: str) -> DataFrame:
     """Add ``reason`` (why a message is invalid, else null) and ``route``."""
     why = (
@@ -79,34 +66,20 @@ def with_masks(
     route: str,
     content: str,
     masks: str,
-    in_place: bool = True,
 ) -> DataFrame:
     """Add ``content`` (the input content, masked on delivered rows) and
-    ``masks`` (pieces replaced). A small rule table with open windows is
-    matched inside each row; otherwise the pieces of a narrow scan of
-    ``messages`` are joined to the rules and the hit positions joined back."""
+    ``masks`` (pieces replaced). The pieces of a narrow scan of ``messages``
+    are joined to the rules, and the hit positions joined back."""
     delivered = F.col(route) == ROUTE_DELIVERED
-    matcher = in_place_matcher(rules) if in_place else None
-    if matcher is None:
-        hits = f"_{content}_hits"
-        found = hit_positions(messages.where(F.col("sender").isNotNull()), rules).withColumnRenamed("hit_pos", hits)
-        x = x.join(found, "seq", "left")
-        masked = mask_pieces(space_pieces("content"), hits, mask)
-        count = F.size(F.coalesce(hits, F.array().cast("array<int>")))
-        return (
-            x.withColumn(content, F.when(delivered, masked).otherwise(F.col("content")))
-            .withColumn(masks, F.when(delivered, count).otherwise(F.lit(0)).cast("int"))
-            .drop(hits)
-        )
-    seq = F.col("seq")
-    pieces, flags = f"_{content}_pieces", f"_{content}_flags"
-    x = x.withColumn(pieces, F.when(delivered, space_pieces("content")))
-    x = x.withColumn(flags, F.transform(F.transform(pieces, fold), lambda w: matcher(w, seq)))
-    masked = F.array_join(F.zip_with(pieces, flags, lambda t, h: F.when(h, F.lit(mask)).otherwise(t)), " ")
+    hits = f"_{content}_hits"
+    found = hit_positions(messages.where(F.col("sender").isNotNull()), rules).withColumnRenamed("hit_pos", hits)
+    masked = mask_pieces(space_pieces("content"), hits, mask)
+    count = F.size(F.coalesce(hits, F.array().cast("array<int>")))
     return (
-        x.withColumn(content, F.when(delivered, masked).otherwise(F.col("content")))
-        .withColumn(masks, F.when(delivered, F.size(F.filter(flags, lambda h: h))).otherwise(F.lit(0)).cast("int"))
-        .drop(pieces, flags)
+        x.join(found, "seq", "left")
+        .withColumn(content, F.when(delivered, masked).otherwise(F.col("content")))
+        .withColumn(masks, F.when(delivered, count).otherwise(F.lit(0)).cast("int"))
+        .drop(hits)
     )
 
 
@@ -119,15 +92,11 @@ def moderate_routed(
     mask: str = DEFAULT_MASK,
     edges: DataFrame | None = None,
     rules: DataFrame | None = None,
-    in_place: bool = True,
 ) -> DataFrame:
     """Every input message with its verdict (see the module docstring).
 
     ``edges`` and ``rules`` may be given pre-built (for example from stored
-    rule state in a stream); otherwise they are derived from the logs. With
-    ``in_place`` a rule table of proven small size is matched inside each
-    row (no explode, join or shuffle); otherwise, or when it is large, the
-    pieces are joined to the rules.
+    rule state in a stream); otherwise they are derived from the logs.
     """
     check_timing(timing)
     check_mask(mask)
@@ -136,9 +105,9 @@ def moderate_routed(
     if rules is None:
         rules = mask_rules(word_updates, timing, lift)
     cols = messages.columns
-    x = with_blocked(messages, messages, edges, timing, "_blocked")
+    x = with_blocked(messages, edges, timing, "_blocked")
     x = with_route(x, "_blocked", "route", "reason")
-    x = with_masks(x, messages, rules, mask, "route", "_content", "masks", in_place)
+    x = with_masks(x, messages, rules, mask, "route", "_content", "masks")
     out = {"content": F.col("_content").alias("content"), "blocked": F.col("_blocked").alias("blocked")}
     return x.select(
         *[out.get(c, F.col(c)) for c in cols],
@@ -164,7 +133,7 @@ def compare_modes(
     x = messages
     for prefix, (timing, lift) in (("first", first), ("second", second)):
         check_timing(timing)
-        x = with_blocked(x, messages, edges, timing, f"{prefix}_blocked")
+        x = with_blocked(x, edges, timing, f"{prefix}_blocked")
         x = with_route(x, f"{prefix}_blocked", f"{prefix}_route", f"{prefix}_reason")
         rules = mask_rules(word_updates, timing, lift)
         x = with_masks(x, messages, rules, mask, f"{prefix}_route", f"{prefix}_content", f"{prefix}_masks")

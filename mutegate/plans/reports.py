@@ -261,7 +261,7 @@ def key_receiver_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_senders_by_receiver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct exact senders per routing key (HyperLogLog++ with a
-    1% relative standard deviation, far inside a 5% bound)."""
+    """Estimated distinct exact senders per routing key (a HyperLogLog
+    sketch, which counts small keys exactly and stays within 5% on large ones)."""
     m = tables.messages(spark, tables_dir).where(F.col("key").isNotNull())
-    return m.groupBy("key").agg(F.approx_count_distinct("sender", rsd=0.01).cast("double").alias("senders"))
+    return m.groupBy("key").agg(F.hll_sketch_estimate(F.hll_sketch_agg("sender", 12)).cast("double").alias("senders"))

@@ -111,9 +111,9 @@ def ingest_raw_log(spark: SparkSession, records: DataFrame, out_dir: str) -> Dat
     )
     bad_records.unionByName(bad_messages).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     encoded = wire.encode_messages(routed.where(F.col("route") != ROUTE_INVALID).select(*DECODED_COLUMNS))
-    encoded.join(routed.select("seq", "route"), "seq").write.mode("overwrite").partitionBy("route").parquet(
-        f"{out_dir}/encoded"
-    )
+    encoded.join(routed.select("seq", "route"), "seq").write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("route").parquet(f"{out_dir}/encoded")
     return routed.where(F.col("route") != ROUTE_INVALID).select(*DECODED_COLUMNS)
 
 

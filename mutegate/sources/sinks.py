@@ -44,8 +44,9 @@ def list_versions(spark: SparkSession, path: str, prefix: str = "v=") -> list[in
 
 
 def write_routed(routed: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a routed frame as one table per route under ``path``."""
-    routed.write.mode("overwrite").partitionBy("route").format(fmt).save(path)
+    """Write a routed frame as one table per route under ``path``. A rerun
+    replaces all of them, also those that are empty now."""
+    routed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("route").format(fmt).save(path)
 
 
 def read_route(spark: SparkSession, path: str, route: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:

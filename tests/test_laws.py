@@ -260,15 +260,6 @@ def test_ingest_equals_moderation_of_decoded_logs(spark, sf, scratch):
     assert q.where("reason IN ('bad_json', 'bad_flag')").count() == wire.quarantine(raw).count()
 
 
-@pytest.mark.parametrize("timing,lift", [("as_of", False), ("as_of", True), ("snapshot", False), ("snapshot", True)])
-def test_join_path_equals_in_place_path(spark, sf, timing, lift):
-    msgs, bu, wu = tables.messages(spark, sf), tables.block_updates(spark, sf), tables.word_updates(spark, sf)
-    cols = ["seq", "blocked", "content", "route", "masks"]
-    joined = moderate_routed(msgs, bu, wu, timing, lift, in_place=False).select(*cols).collect()
-    in_place = moderate_routed(msgs, bu, wu, timing, lift, in_place=True).select(*cols).collect()
-    assert sorted(joined) == sorted(in_place)
-
-
 def test_with_next_on_a_hot_group(spark):
     import random
 
