@@ -28,13 +28,17 @@ FIRST_NAMES = (
 )
 ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщыэюя", "αβγδεζηθικλμνξοπρστυφχψω")
 
-EMAIL = r"[\p{L}\p{N}._%+-]*[\p{L}\p{N}_%+-]@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+# Runs are possessive and begin at their first character, so that long words
+# without a match are read once.
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 PHONE = r"(?<!\d)(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d{2,4}[ .-]?\d{3,5}(?!\d)|\+\d(?:[ .-]?\d){7,14}(?!\d)"
 NUMBER = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"  # cards, accounts, social security
-SECRET = r"(?<![\p{L}\p{N}])(?=[A-Za-z_-]{0,40}\d)[A-Za-z0-9_-]{20,}"  # keys and tokens
-NAME = rf"(?<!\p{{L}})(?:{'|'.join(n for names in FIRST_NAMES for n in names.split())}) \p{{Lu}}\p{{Ll}}+"
+SECRET = r"(?<![\p{L}\p{N}])(?=[A-Za-z_-]{0,40}+\d)[A-Za-z0-9_-]{20,}+"  # keys and tokens
+NAME = rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{'|'.join(n for names in FIRST_NAMES for n in names.split())}) \p{{Lu}}\p{{Ll}}+"
 PERSONAL = "|".join((EMAIL, ADDRESS, PHONE, NUMBER, SECRET, NAME))
+# Every detected value has a digit or an at sign, or is a name.
+ANY_PERSONAL = f"[0-9@]|{NAME}"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -117,6 +121,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     result. Other columns are not read."""
     rows = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
     found = F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))
+    found = F.when(F.col("text").rlike(ANY_PERSONAL), found).otherwise(F.array().cast("array<string>"))
     mentions = rows.select("doc_id", F.explode(F.array_distinct(F.transform(found, F.lower))).alias("value"))
     mentions = materialize(mentions, "mentions")
     redrawn = redrawn_values(mentions.select("value").distinct(), key)
