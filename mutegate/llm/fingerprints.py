@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mutegate.llm.textkit import text_of
@@ -89,65 +89,32 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a["strong"] == b["strong"], 1.0).otherwise(F.least(F.greatest(1 - different, F.lit(0.0)), F.lit(1.0)))
 
 
-def with_next(rows: DataFrame, order: str, carried: list[str], parts: int) -> DataFrame:
-    """Add ``next``: the ``carried`` columns of the row after this one in the
-    order of ``order``, and those of the first row after the last one.
-
-    Rows are dealt into ``parts`` ranges of about equally many rows. Each range
-    also gets a copy of the row that begins the following one, so every
-    successor is found within a range and each row is moved once. Rows without
-    a place in the order have no next one."""
-    ids = rows.select(order).where(F.col(order).isNotNull()).repartitionByRange(parts, order)
-    begins = ids.groupBy(F.spark_partition_id()).agg(F.min(order).alias("begin"))
-    begins = sorted({r["begin"] for r in begins.collect()})  # one number for each range
-    if not begins:
-        begins = [0]
-    table, last = F.array(*map(F.lit, begins)), len(begins) - 1
-    jumps = F.array(*(F.lit(1 << k) for k in reversed(range(len(begins).bit_length()))))
-    key = F.col(order)
-    jump = lambda at, by: F.when(F.get(table, at + by) <= key, at + by).otherwise(at)
-    found = F.when(key.isNull(), -1 - F.pmod(F.xxhash64(*carried), F.lit(parts)).cast("int"))
-    rows = rows.withColumn("_part", found.otherwise(F.aggregate(jumps, F.lit(0), jump)))
-    before = F.when(F.col("_part") == 0, last).otherwise(F.col("_part") - 1)
-    own, copy = (F.struct(p.alias("part"), F.lit(c).alias("copy")) for p, c in ((F.col("_part"), 0), (before, 1)))
-    places = F.when(key == F.get(table, F.col("_part")), F.array(own, copy)).otherwise(F.array(own))
-    rows = rows.withColumn("_place", F.explode(places))
-    follows = Window.partitionBy("_place.part").orderBy("_place.copy", order, *carried[:1])
-    rows = rows.withColumn("next", F.when(key.isNotNull(), F.lead(F.struct(*carried)).over(follows)))
-    return rows.where("_place.copy = 0").drop("_part", "_place")
-
-
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """How fingerprints follow an edit: one row per row of ``docs``
-    (``doc_id``, ``text``), with ``doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next``.
-
-    In the edited text the beginning of the next document, in the order of
-    ``doc_id``, replaces the last quarter. Null texts count as empty. Rows that
-    share an id follow each other in the order of their texts. A row without an
-    id has no next document: its last quarter goes, and ``near_next`` is 0. An
-    empty table gives an empty result. Other columns are not read."""
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
-    rows = with_next(rows.withColumn("own", fingerprint(F.col("text"))), "doc_id", ["text", "own"], parts)
-    n = F.char_length("text")
-    quarter = F.floor(n / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.left(F.coalesce("next.text", F.lit("")), quarter))
-    rows = rows.select("doc_id", "own", F.col("next.own").alias("following"), n.cast("long").alias("n_chars"), edited.alias("text"))
-    rows = rows.withColumn("edited", fingerprint(F.col("text")))
-    own, changed = F.col("own"), F.col("edited")
+def fingerprint_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` (``text``) with the column ``fingerprint``. Null texts count as
+    empty, repeated rows get equal fingerprints, and an empty table gives an
+    empty result. Other columns stay as they are."""
+    return docs.withColumn("fingerprint", fingerprint(text_of("text")))
+
+
+def compare_versions(rows: DataFrame) -> DataFrame:
+    """How alike documents are to their edited texts and to other documents.
+
+    ``rows`` has ``doc_id``, ``fingerprint``, the ``edited`` text and
+    ``other``, the fingerprint of another document. Returned are ``doc_id,
+    edited_sha256, fingerprint, edited_fingerprint, near_edited, near_other``
+    and all columns that are not read. A null edited text counts as empty; a
+    document without another one has ``near_other`` 0."""
+    read = ("doc_id", "fingerprint", "edited", "other")
+    kept = [c for c in rows.columns if c not in read]
+    rows = rows.withColumnRenamed("fingerprint", "_own").withColumn("edited", text_of("edited"))
+    rows = rows.withColumn("_changed", fingerprint(F.col("edited")))
+    own, changed = F.col("_own"), F.col("_changed")
     return rows.select(
         "doc_id",
-        "n_chars",
-        F.sha2("text", 256).alias("edited_sha256"),
+        *kept,
+        F.sha2("edited", 256).alias("edited_sha256"),
         as_text(own).alias("fingerprint"),
         as_text(changed).alias("edited_fingerprint"),
         likeness(own, changed).alias("near_edited"),
-        F.coalesce(likeness(own, F.col("following")), F.lit(0.0)).alias("near_next"),
+        F.coalesce(likeness(own, F.col("other")), F.lit(0.0)).alias("near_other"),
     )
-
-
-def fingerprints_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of all documents, and how they tell an edited text from
-    another one."""
-    return compare_with_edits(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -11,6 +11,7 @@ Everything is built from column expressions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -141,6 +142,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
 def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with surrogates in place of personal data. The key comes
-    from the setting ``spark.mutegate.surrogateKey``, so that it stays secret."""
-    key = spark.conf.get("spark.mutegate.surrogateKey", "change me")
+    from the setting ``spark.mutegate.surrogateKey``, so that it stays secret.
+    Without it a new key is drawn, and surrogates differ from run to run."""
+    key = spark.conf.get("spark.mutegate.surrogateKey", None) or secrets.token_hex(32)
     return replace_personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet"), key)

@@ -84,15 +84,14 @@ def test_source_mix(docs):
     assert abs(sum(r.taken for r in got) / sum(r.size for r in got) - 1.5) < 0.02
 
 
-def test_fingerprints(spark, docs, rows):
-    got = {r.doc_id: r for r in fingerprints.compare_with_edits(docs).collect()}
-    assert got[2].fingerprint == got[3].fingerprint != got[4].fingerprint
-    assert got[6].near_next > 0.95 and got[6].near_edited > 0.6
-    for i, r in enumerate(rows):
-        text, after = r[1] or "", rows[(i + 1) % len(rows)][1] or ""
-        quarter = len(text) // 4
-        edited = text[: len(text) - quarter] + after[:quarter]
-        assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+def test_fingerprints(spark, docs):
+    got = {r.doc_id: r.fingerprint for r in fingerprints.fingerprint_documents(docs).collect()}
+    assert got[2] == got[3] != got[4]
+    marked = fingerprints.fingerprint_documents(docs).select("doc_id", "fingerprint", F.col("text").alias("edited"), "n")
+    near = marked.withColumn("other", F.when(F.col("doc_id") > 3, fingerprints.fingerprint(F.lit(words(1, 3000)))))
+    near = {r.doc_id: r for r in fingerprints.compare_versions(near).collect()}
+    assert all(r.near_edited == 1 and r.fingerprint == r.edited_fingerprint and r.n == 1 for r in near.values())
+    assert near[6].near_other == 1 and near[7].near_other > 0.95 and near[8].near_other < 0.3 and near[0].near_other == 0
     f = lambda text: fingerprints.fingerprint(F.lit(text))
     equal = [fingerprints.as_text(f("a b\nc")) == fingerprints.as_text(f("c\na b")),
              fingerprints.as_text(fingerprints.add(f("a b"), f("c"))) == fingerprints.as_text(f("c\na b")),
@@ -117,6 +116,14 @@ def test_surrogates(spark):
     assert not any(x in got[0].text for x in ("doe7", "Maria", "Jonas", "1234")) and "10.1.2.3" not in got[1].text
 
 
+def test_surrogates_of_many_values_stay_distinct(spark):
+    """Short made-up surnames soon want the same surrogate."""
+    names = [f"Anna {a}{b}" for a in "ABCDEFGH" for b in "abcdefghij"]
+    made = spark.createDataFrame(list(enumerate(names)), "doc_id long, text string")
+    got = [r.text for r in surrogates.replace_personal_data(made.union(made), "secret").collect()]
+    assert len(got) == 2 * len(names) and len(set(got)) == len(names) and not set(got) & set(names)
+
+
 def test_learned_scores(spark):
     rng = random.Random(5)
     rows, labels = [], []
@@ -164,7 +171,7 @@ def test_empty_tables(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     results = [
         content_sort.find_exact_duplicates(none), near_duplicates.find_near_duplicates(none), source_mix.mix_sources(none),
-        repeated_passages.remove_repeated_passages(none), fingerprints.compare_with_edits(none), segmentation.encode_samples(none),
+        repeated_passages.remove_repeated_passages(none), fingerprints.fingerprint_documents(none), segmentation.encode_samples(none),
         surrogates.replace_personal_data(none, "k"), toxicity.score_toxicity(none, labels), quality.score_quality(none, labels),
         page_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")),
     ]
