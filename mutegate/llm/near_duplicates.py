@@ -7,9 +7,10 @@ Texts link when their sets of five-word shingles have a Jaccard similarity of
    with about four bits per shingle, and 40 keys of four minimum hashes.
 2. Sets that share a key form a tile. Two sets that link miss each other in all
    40 tiles with a probability under one in a billion.
-3. In every tile each set is compared with the smallest id. Sizes, and then
-   the bits that only one bitmap has, bound the overlap from above; the pairs
-   that are left are read again and their shingles intersected.
+3. In every tile each set is compared with the one that shares most keys with
+   others. Sizes, and then the bits that only one bitmap has, bound the overlap
+   from above; the pairs that are left are read again and their shingles
+   intersected.
 4. Tiles that still hold several components compare all their other pairs
    across components, in blocks of bounded size and by size band. Pairs within
    a component need no look: they could not change it.
@@ -218,11 +219,17 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     maps = sets.select("id", "n", "bits")
 
     members = sets.select("id", F.explode("keys").alias("key"))
-    tiles = members.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
-    tiles = materialize(members.join(tiles, "key"), "tiles")
+    sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    shared = materialize(members.join(sizes, "key"), "shared_keys")
+    # Copies of a text share more keys with it than with each other.
+    weights = shared.groupBy("id").agg(F.sum("size").alias("weight"))
+    central = F.min_by("id", F.struct(-F.col("weight"), "id")).alias("first")
+    firsts = shared.join(weights, "id").groupBy("key").agg(central)
+    tiles = materialize(shared.join(firsts, "key"), "tiles")
 
     # Each set with the first of its tiles.
-    pairs = tiles.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    ends = F.least("id", "first").alias("a"), F.greatest("id", "first").alias("b")
+    pairs = tiles.where("id <> first").select(*ends).distinct()
     links = _linked(docs, _with_maps(pairs, maps).mapInArrow(_possible_pairs, "a long, b long"))
     found = connected_components(links)
 
