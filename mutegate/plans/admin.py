@@ -7,8 +7,8 @@
 - outgoing drafts are published as message records, each sender limited to
   its quota of earliest drafts.
 
-New records get ``seq`` values above every existing one, without a global
-sort: block-list records take the log's maximum plus a per-partition unique
+New rules get ``seq`` values above those of all logs, messages included, without
+a global sort: block-list records take the maximum plus a per-partition unique
 id; word-rule records take the maximum plus their batch's offset (a running
 sum over one row per batch) plus their position within the batch.
 """
@@ -20,14 +20,21 @@ from pyspark.sql import functions as F
 
 from mutegate.functions.casefold import fold
 from mutegate.operators.ordering import with_running
-from mutegate.session import work_dir
+from mutegate.session import materialize, work_dir
 from mutegate.sources import tables
 from mutegate.sources.sinks import append_log
 
 
-def _max_seq(log: DataFrame) -> int:
-    v = log.agg(F.max("seq")).first()[0]
-    return int(v) if v is not None else 0
+def latest_seq(*logs: DataFrame) -> int:
+    """The largest ``seq`` of all ``logs``, 0 when they are empty. Rules that
+    are published above it govern only messages that arrive later."""
+    found = [log.agg(F.max("seq")).first()[0] for log in logs]
+    return max((int(v) for v in found if v is not None), default=0)
+
+
+def _latest_of_tables(spark: SparkSession, tables_dir: str) -> int:
+    read = (tables.messages, tables.block_updates, tables.word_updates)
+    return latest_seq(*(log(spark, tables_dir) for log in read))
 
 
 # --- block lists -------------------------------------------------------------------
@@ -44,15 +51,15 @@ def block_list_records(requests: DataFrame) -> DataFrame:
     ).select(F.col("owner").alias("key"), F.col("owner").alias("user_name"), "blocked_users")
 
 
-def publish_block_updates_job(spark: SparkSession, requests: DataFrame, block_log: DataFrame, out_log: str) -> DataFrame:
-    """Append the block-list records to ``out_log`` with fresh seqs."""
-    base = _max_seq(block_log)
-    # Unique, above every existing seq, assigned per partition without a sort.
-    recs = block_list_records(requests).withColumn(
-        "seq", F.lit(base + 1) + F.monotonically_increasing_id()
-    ).withColumn("sent_at", F.current_timestamp())
-    append_log(recs.select("seq", "key", "user_name", "blocked_users", "sent_at"), out_log)
-    return spark.read.parquet(out_log)
+def publish_block_updates_job(spark: SparkSession, requests: DataFrame, after: int, out_log: str) -> DataFrame:
+    """Append the block-list records to ``out_log`` with new seqs above
+    ``after``, and return them without what the log held before."""
+    # Unique and assigned per partition without a sort, so written once first.
+    seq = F.lit(after + 1) + F.monotonically_increasing_id()
+    recs = block_list_records(requests).withColumn("seq", seq).withColumn("sent_at", F.current_timestamp())
+    recs = materialize(recs.select(*tables.BLOCK_UPDATES.names), "new_block_updates")
+    append_log(recs, out_log)
+    return recs
 
 
 def publish_block_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +67,7 @@ def publish_block_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = publish_block_updates_job(
         spark,
         tables.read_table(spark, tables_dir, "block_requests"),
-        tables.block_updates(spark, tables_dir),
+        _latest_of_tables(spark, tables_dir),
         work_dir(spark, "block_log"),
     )
     return out.select("key", "user_name", "blocked_users")
@@ -118,19 +125,21 @@ def numbered_changes(changes: DataFrame, base: int) -> DataFrame:
     )
 
 
-def publish_word_updates_job(spark: SparkSession, requests: DataFrame, word_log: DataFrame, out_log: str) -> DataFrame:
-    """Append the change batches to ``out_log`` as word-rule records."""
-    recs = numbered_changes(word_rule_changes(requests), _max_seq(word_log))
-    append_log(recs.withColumn("sent_at", F.current_timestamp()), out_log)
-    return spark.read.parquet(out_log)
+def publish_word_updates_job(spark: SparkSession, requests: DataFrame, after: int, out_log: str) -> DataFrame:
+    """Append the change batches to ``out_log`` as word-rule records with new
+    seqs above ``after``. Returned are only these records, with ``batch_id``."""
+    recs = numbered_changes(word_rule_changes(requests), after).withColumn("sent_at", F.current_timestamp())
+    recs = materialize(recs, "new_word_updates")
+    append_log(recs.select(*tables.WORD_UPDATES.names), out_log)
+    return recs
 
 
 def publish_word_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the change batches to a word-rule log with seqs above the existing log."""
+    """Append the change batches to a word-rule log with seqs above all logs."""
     out = publish_word_updates_job(
         spark,
         tables.read_table(spark, tables_dir, "word_requests"),
-        tables.word_updates(spark, tables_dir),
+        _latest_of_tables(spark, tables_dir),
         work_dir(spark, "word_log"),
     )
     return out.select("batch_id", "word", "banned", "seq")
@@ -175,9 +184,11 @@ def published_messages(drafts: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def publish_messages_job(spark: SparkSession, drafts: DataFrame, limits: DataFrame, out_log: str) -> DataFrame:
-    """Append the drafts within quota to the message log at ``out_log``."""
-    append_log(published_messages(drafts, limits), out_log)
-    return spark.read.parquet(out_log)
+    """Append the drafts within quota to the message log at ``out_log`` and
+    return them, without what the log held before."""
+    published = published_messages(drafts, limits)
+    append_log(published, out_log)
+    return published
 
 
 def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Corpus jobs: vocabulary, sentences, and a dictionary-scale moderation run.
+"""Corpus jobs: vocabulary and sentences.
 
-The corpus is the text the demo sender drew messages from. Its vocabulary
-(maximal runs of Unicode letters) feeds the admin's word picks and, here,
-a stress test of masking with a banned set as large as the vocabulary.
+The corpus is the text that messages are drawn from. Its vocabulary (maximal
+runs of Unicode letters) feeds the admin's word picks.
 """
 
 from __future__ import annotations
@@ -12,14 +11,9 @@ from pyspark.sql import functions as F
 
 from mutegate.functions.casefold import fold
 from mutegate.functions.text import dot_pieces, letter_runs
-from mutegate.operators.words import ever_banned_words, mask_rules
-from mutegate.plans.jobs import MESSAGE_COLUMNS
-from mutegate.plans.moderate import moderate_routed, valid_rows
+from mutegate.operators.words import ever_banned_words
 from mutegate.sources import tables
 
-LONG_WORD = 8
-SEQ_BEFORE_ALL = -(2**63)
-
 
 def doc_words(corpus: DataFrame) -> DataFrame:
     """``doc_id, word``: each distinct word of each document once."""
@@ -69,37 +63,3 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = tables.read_table(spark, tables_dir, "corpus").where(F.col("text").isNotNull())
     words = corpus.select(F.explode(letter_runs("text")).alias("word"))
     return words.agg(F.approx_count_distinct("word", rsd=0.004).cast("double").alias("words"))
-
-
-def long_word_rules(corpus: DataFrame, min_length: int = LONG_WORD) -> DataFrame:
-    """Ban rules for every vocabulary word of at least ``min_length``
-    characters, in force before every message."""
-    return (
-        vocabulary(corpus)
-        .where(F.length("word") >= min_length)
-        .select(fold("word").alias("word_fold"))
-        .distinct()
-        .select("word_fold", F.lit(SEQ_BEFORE_ALL).cast("long").alias("lo"), F.lit(None).cast("long").alias("hi"))
-    )
-
-
-def mask_with_large_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship with every long corpus word banned from the start.
-
-    Rules are merged per fold (the earliest start wins, all windows open).
-    Past the in-place size bound, masking runs as a join on the folded piece,
-    shuffled when the rule table is too large to broadcast."""
-    wu = tables.word_updates(spark, tables_dir)
-    rules = (
-        mask_rules(wu)
-        .unionByName(long_word_rules(tables.read_table(spark, tables_dir, "corpus")))
-        .groupBy("word_fold")
-        .agg(F.min("lo").alias("lo"))
-        .withColumn("hi", F.lit(None).cast("long"))
-    )
-    routed = moderate_routed(
-        tables.messages(spark, tables_dir),
-        tables.block_updates(spark, tables_dir),
-        rules=rules,
-    )
-    return valid_rows(routed, MESSAGE_COLUMNS)

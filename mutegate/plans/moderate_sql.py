@@ -166,16 +166,3 @@ FROM moderated WHERE NOT blocked"""
 
 # Delivered messages, masked (the processed table).
 DELIVERED = f"{_AS_OF}\nSELECT {_MESSAGE_COLUMNS} FROM moderated WHERE NOT blocked"
-
-_RULES_LARGE_DICTIONARY = f"""rules AS (
-  SELECT {_f('word')} AS w, min(seq) AS lo, CAST(NULL AS BIGINT) AS hi
-  FROM word_updates WHERE banned AND word IS NOT NULL AND word <> ''
-  GROUP BY 1
-  UNION ALL
-  SELECT DISTINCT {_f('word')} AS w, CAST(NULL AS BIGINT) AS lo, CAST(NULL AS BIGINT) AS hi
-  FROM (SELECT unnest(regexp_extract_all(text, '\\p{{L}}+')) AS word FROM corpus WHERE text IS NOT NULL)
-  WHERE length(word) >= 8
-)"""
-
-# Messages moderated as of arrival with every long corpus word banned from the start.
-MODERATED_LARGE_DICTIONARY = _moderated(_RULES_LARGE_DICTIONARY, as_of=True)

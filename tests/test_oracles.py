@@ -14,7 +14,6 @@ CASES = {
     "moderate_snapshot_lift": (jobs.moderate_messages_snapshot_lift, M.MODERATED_SNAPSHOT_LIFT),
     "moderate_custom_mask": (jobs.moderate_messages_bracket_mask, M.MODERATED_AS_OF_CUSTOM_MASK),
     "mask_unblocked_messages": (jobs.mask_unblocked_messages, M.DELIVERED),
-    "mask_with_large_dictionary": (corpus.mask_with_large_dictionary, M.MODERATED_LARGE_DICTIONARY),
     "read_inbox": (jobs.read_inbox, M.INBOX),
     "moderation_audit": (jobs.moderation_audit, M.AUDIT),
     "reject_invalid_records": (jobs.quarantine_invalid_messages, M.INVALID_MESSAGES),
