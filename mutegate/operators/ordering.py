@@ -1,4 +1,4 @@
-"""The next value in order within a group, without one task per group.
+"""The next or previous row in order within a group, without one task per group.
 
 A window partitioned by the group alone puts a hot group (one word holding a
 third of the log, say) in a single task. Here each group is cut into buckets
@@ -6,17 +6,16 @@ of the ordering column: the next value inside a bucket comes from a window
 over (group, bucket), and the next value after a bucket's last row is the
 first value of the group's next non-empty bucket, found in a table with one
 row per (group, bucket). No task ever holds more than one bucket of a group
-or the bucket list of a group.
+or the bucket list of a group. There are as many buckets as rows per bucket,
+so both grow with the square root of the log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from math import isqrt
 
-# Target number of rows per bucket, and the most buckets a group is cut into.
-ROWS_PER_BUCKET = 256
-MAX_BUCKETS = 4096
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def bucket_spec(df: DataFrame, order: str) -> tuple[int, int, int] | None:
@@ -29,8 +28,7 @@ def bucket_spec(df: DataFrame, order: str) -> tuple[int, int, int] | None:
     if stats is None or stats[0] is None:
         return None
     lo, hi, n = int(stats[0]), int(stats[1]), int(stats[2])
-    buckets = max(1, min(MAX_BUCKETS, n // ROWS_PER_BUCKET))
-    width = (hi - lo) // buckets + 1
+    width = (hi - lo) // isqrt(n) + 1
     return lo, width, (hi - lo) // width
 
 
@@ -68,6 +66,24 @@ def with_next(
     )
 
 
+def with_previous(df: DataFrame, group: list[str], order: str, value: Column, out: str) -> DataFrame:
+    """Add column ``out``: ``value`` of the row before in the same group by
+    ``order``, which is unique in a group (null for the first row). Group
+    columns must not be null.
+
+    Only the last row of each bucket travels to the next one, so ``df`` is
+    shuffled once.
+    """
+    spec = bucket_spec(df, order)
+    x = df.withColumn("_bucket", _bucket(order, spec) if spec else F.lit(0).cast("long"))
+    inside = Window.partitionBy(*group, "_bucket").orderBy(order)
+    lasts = x.groupBy(*group, "_bucket").agg(F.max_by(value, order).alias("_last"))
+    by_bucket = Window.partitionBy(*group).orderBy("_bucket")
+    carried = lasts.select(*group, "_bucket", F.lag("_last").over(by_bucket).alias("_carry"))
+    x = x.withColumn("_inside", F.lag(value).over(inside)).join(carried, [*group, "_bucket"])
+    return x.select(*df.columns, F.coalesce("_inside", "_carry").alias(out))
+
+
 def with_running(
     df: DataFrame,
     group: list[str],

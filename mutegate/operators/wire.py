@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mutegate.operators.ordering import with_running
+from mutegate.operators.ordering import with_previous
 from mutegate.sources.tables import TOPIC_BLOCK_UPDATES, TOPIC_MESSAGES, TOPIC_WORD_UPDATES
 
 REASON_BAD_JSON = "bad_json"
@@ -48,17 +48,21 @@ def _is_object(v: Column) -> Column:
     return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<")
 
 
-def message_value_ok(v: Column) -> Column:
+def message_texts_ok(v: Column) -> Column:
+    """An object whose content, receiver and sender have the right type."""
     strings = ("STRING", "VOID")
     return (
         _is_object(v)
         & _member_ok(v, "content", strings)
         & _member_ok(v, "receiver", strings)
         & _member_ok(v, "sender", strings)
-        & _member_ok(v, "blocked", ("BOOLEAN", "VOID"))
     )
 
 
+def message_value_ok(v: Column) -> Column:
+    return message_texts_ok(v) & _member_ok(v, "blocked", ("BOOLEAN", "VOID"))
+
+
 def block_value_ok(v: Column) -> Column:
     return _is_object(v) & _member_ok(v, "userName", ("STRING", "VOID")) & _member_ok(v, "blockedUsers", _ARRAY_OF_STRINGS)
 
@@ -132,6 +136,20 @@ def rejects_of(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("ok")).select("seq", "topic", "log_partition", "log_offset", reason.alias("reason"), "value")
 
 
+def recoverable() -> Column:
+    """True for a rejected record of :func:`parse_records` or :func:`rejects_of`
+    that is a message with nothing wrong but the type of its ``blocked`` flag."""
+    return F.coalesce((F.col("topic") == TOPIC_MESSAGES) & message_texts_ok(_parsed()), F.lit(False))
+
+
+def recovered_messages(parsed: DataFrame) -> DataFrame:
+    """The :func:`recoverable` messages as typed rows. Moderation decides
+    ``blocked`` itself, so the flag they came with is dropped for false."""
+    return parsed.where(~F.col("ok") & recoverable()).select(
+        "seq", F.col("key_text").alias("key"), "sender", "receiver", "content", F.lit(False).alias("blocked")
+    )
+
+
 def decode_messages(wire: DataFrame) -> DataFrame:
     """Decodable message records as typed rows (deletion markers dropped)."""
     return messages_of(parse_records(wire.where(F.col("topic") == TOPIC_MESSAGES)))
@@ -167,8 +185,9 @@ def _utf8(c: Column) -> Column:
     return F.encode(c, "UTF-8")
 
 
-def encode_messages(messages: DataFrame) -> DataFrame:
-    """``seq, key, value``: key bytes and the JSON value the services read."""
+def encode_messages(messages: DataFrame, *carry: str) -> DataFrame:
+    """``seq, key, value``: key bytes and the JSON value the services read,
+    followed by the columns named in ``carry``."""
     body = F.struct(
         F.col("content").alias("content"),
         F.col("receiver").alias("receiver"),
@@ -179,6 +198,7 @@ def encode_messages(messages: DataFrame) -> DataFrame:
         "seq",
         _utf8(F.col("key")).alias("key"),
         _utf8(F.to_json(body, {"ignoreNullFields": "false"})).alias("value"),
+        *carry,
     )
 
 
@@ -224,53 +244,9 @@ def log_health(wire: DataFrame) -> DataFrame:
     )
 
 
-def previous_offsets(wire: DataFrame) -> DataFrame:
-    """``topic, log_partition, log_offset, prev_offset``: the next lower
-    offset present in the same partition (null for the first record).
-
-    Most records follow their predecessor directly (``offset - 1``). Only
-    the first record of each run of consecutive offsets needs a search: the
-    latest run end before it, a running max over run starts and ends
-    (two-level, so even a heavily gapped partition spreads over tasks).
-    """
-    k = ["topic", "log_partition"]
-    offs = wire.select(*k, "log_offset").distinct()
-    has_prev = offs.alias("a").join(
-        offs.alias("b"),
-        (F.col("a.topic") == F.col("b.topic"))
-        & (F.col("a.log_partition") == F.col("b.log_partition"))
-        & (F.col("a.log_offset") - 1 == F.col("b.log_offset")),
-        "left_semi",
-    )
-    has_next = offs.alias("a").join(
-        offs.alias("b"),
-        (F.col("a.topic") == F.col("b.topic"))
-        & (F.col("a.log_partition") == F.col("b.log_partition"))
-        & (F.col("a.log_offset") + 1 == F.col("b.log_offset")),
-        "left_semi",
-    )
-    starts = offs.join(has_prev, k + ["log_offset"], "left_anti").select(*k, "log_offset", F.lit(0).alias("kind"))
-    ends = offs.join(has_next, k + ["log_offset"], "left_anti").select(*k, "log_offset", F.lit(1).alias("kind"))
-    bounds = starts.unionByName(ends).withColumn("end_offset", F.when(F.col("kind") == 1, F.col("log_offset")))
-    bounds = with_running(bounds, k, ["log_offset", "kind"], "end_offset", "max", "prev_end", False)
-    run_starts = bounds.where(F.col("kind") == 0).select(*k, "log_offset", F.col("prev_end").alias("prev_offset"))
-    inner = has_prev.select(*k, "log_offset", (F.col("log_offset") - 1).alias("prev_offset"))
-    return inner.unionByName(run_starts)
-
-
 def drop_retries(wire: DataFrame) -> DataFrame:
     """Drop producer retries: records whose key and value equal those of the
     previous record present in their log partition."""
-    k = ["topic", "log_partition"]
-    prev = previous_offsets(wire)
-    w = wire.join(prev, k + ["log_offset"], "left")
-    p = wire.select(
-        *k, F.col("log_offset").alias("prev_offset"), F.col("key").alias("prev_key"), F.col("value").alias("prev_value")
-    )
-    j = w.join(p, k + ["prev_offset"], "left")
-    retry = (
-        F.col("prev_offset").isNotNull()
-        & F.col("key").eqNullSafe(F.col("prev_key"))
-        & F.col("value").eqNullSafe(F.col("prev_value"))
-    )
-    return j.where(~retry).select(*wire.columns)
+    record = F.struct("key", "value")
+    x = with_previous(wire, ["topic", "log_partition"], "log_offset", record, "_before")
+    return x.where(~F.col("_before").eqNullSafe(record)).select(*wire.columns)

@@ -92,31 +92,55 @@ def moderate_parsed(parsed: DataFrame) -> DataFrame:
     return moderate_routed(wire.messages_of(parsed), wire.block_updates_of(parsed), wire.word_updates_of(parsed))
 
 
-def ingest_raw_log(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
-    """Run the service over raw records and write, under ``out_dir``:
-    ``parsed`` (every record decoded once), ``quarantine`` (undecodable
-    records and invalid messages, with a reason), and ``blocked`` and
-    ``delivered`` (encoded records). The moderated rows are written once as
-    ``moderated`` and both encoded outputs are read from it; that table is
-    returned (valid rows only)."""
-    parsed_path = f"{out_dir}/parsed"
-    wire.parse_records(records).write.mode("overwrite").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-    routed_path = f"{out_dir}/moderated"
-    moderate_parsed(parsed).write.mode("overwrite").parquet(routed_path)
-    routed = spark.read.parquet(routed_path)
-    bad_records = wire.rejects_of(parsed).select("seq", "topic", "reason", "value")
+def _write_outcome(spark: SparkSession, routed: DataFrame, rejects: DataFrame, out_dir: str) -> DataFrame:
+    """Write moderated messages once as ``moderated``, and from it the encoded
+    outputs and, with ``rejects``, the quarantine; return the valid rows."""
+    path = f"{out_dir}/moderated"
+    routed.write.mode("overwrite").parquet(path)
+    routed = spark.read.schema(routed.schema).parquet(path)
     bad_messages = routed.where(F.col("route") == ROUTE_INVALID).select(
         "seq", F.lit(tables.TOPIC_MESSAGES).alias("topic"), "reason", F.lit(None).cast("binary").alias("value")
     )
+    bad_records = rejects.select("seq", "topic", "reason", "value")
     bad_records.unionByName(bad_messages).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    encoded = wire.encode_messages(routed.where(F.col("route") != ROUTE_INVALID).select(*DECODED_COLUMNS))
-    encoded.join(routed.select("seq", "route"), "seq").write.mode("overwrite").option(
+    valid = routed.where(F.col("route") != ROUTE_INVALID)
+    wire.encode_messages(valid, "route").write.mode("overwrite").option(
         "partitionOverwriteMode", "static"
     ).partitionBy("route").parquet(f"{out_dir}/encoded")
-    return routed.where(F.col("route") != ROUTE_INVALID).select(*DECODED_COLUMNS)
+    return valid.select(*DECODED_COLUMNS)
+
+
+def _parse_once(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
+    path = f"{out_dir}/parsed"
+    wire.parse_records(records).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def ingest_raw_log(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
+    """Run the service over raw records and write, under ``out_dir``:
+    ``parsed`` (every record decoded once), ``moderated``, ``quarantine``
+    (undecodable records and invalid messages, with a reason), and ``encoded``
+    (blocked and delivered records). The valid moderated rows are returned."""
+    parsed = _parse_once(spark, records, out_dir)
+    return _write_outcome(spark, moderate_parsed(parsed), wire.rejects_of(parsed), out_dir)
 
 
 def ingest_wire_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the raw log; return the moderated messages as written."""
     return ingest_raw_log(spark, _wire(spark, tables_dir), work_dir(spark, "ingest"))
+
+
+def replay_quarantine(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
+    """Moderate the quarantined messages of a raw log whose only fault is the
+    type of their ``blocked`` flag, as of their arrival. Outputs are laid out
+    as by :func:`ingest_raw_log`; all other rejects stay in the quarantine."""
+    parsed = _parse_once(spark, records, out_dir)
+    routed = moderate_routed(
+        wire.recovered_messages(parsed), wire.block_updates_of(parsed), wire.word_updates_of(parsed)
+    )
+    return _write_outcome(spark, routed, wire.rejects_of(parsed).where(~wire.recoverable()), out_dir)
+
+
+def replay_quarantined_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages recovered from the quarantine of the raw log, moderated."""
+    return replay_quarantine(spark, _wire(spark, tables_dir), work_dir(spark, "replay"))

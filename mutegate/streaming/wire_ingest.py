@@ -50,7 +50,7 @@ class WireIngestStream:
             .parquet(self.out_dir + "/sinks")
             .where((F.col("batch_id") == batch_id) & F.col("route").isin(ROUTE_BLOCKED, ROUTE_DELIVERED))
         )
-        encoded = wire.encode_messages(sinks).join(sinks.select("seq", "route"), "seq")
+        encoded = wire.encode_messages(sinks, "route")
         (
             encoded.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
