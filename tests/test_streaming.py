@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from mutegate.operators.blocking import merge_block_lists
 from mutegate.operators.words import latest_word_flags
-from mutegate.plans.moderate import moderate
+from mutegate.plans.moderate import moderate, moderate_routed
+from mutegate.plans.wire import ingest_raw_log
 from mutegate.sources import tables
 from mutegate.streaming import events as ev
-from mutegate.streaming.moderation import ModerationStream, read_counters, read_sink, start
+from mutegate.streaming.inbox import InboxStream, read_delivered_stream
+from mutegate.streaming.moderation import ModerationStream, read_counters, read_feedback_records, read_sink, start
 from mutegate.streaming.rule_tables import RuleTableStream
+from mutegate.streaming.wire_ingest import WireIngestStream, read_wire_stream
 
 COLS = ["seq", "key", "sender", "receiver", "content", "blocked"]
 
@@ -83,3 +86,72 @@ def test_rule_table_streams_equal_folds(spark, data_dir, scratch, compact_every)
         got = handler.current(spark)
         want = fold_fn(src).select(*got.columns)
         assert sorted(got.collect()) == sorted(want.collect())
+
+
+def _drain_parts(spark, rows, cuts, base, read, handler):
+    """Land each seq range and drain it before the next one lands."""
+    for lo, hi in zip([None, *cuts], [*cuts, None]):
+        part = rows if lo is None else rows.where(F.col("seq") > lo)
+        part = part if hi is None else part.where(F.col("seq") <= hi)
+        part.write.mode("append").parquet(base + "/landing")
+        q = start(read(spark, base + "/landing"), handler, base + "/ckpt")
+        q.awaitTermination()
+        assert q.exception() is None
+
+
+@pytest.mark.parametrize("parts", [2, 3])
+def test_stages_and_inbox_equal_batch(spark, data_dir, scratch, parts):
+    d = f"{data_dir}/sf0.001"
+    msgs, bu, wu = tables.messages(spark, d), tables.block_updates(spark, d), tables.word_updates(spark, d)
+    want = moderate_routed(msgs, bu, wu)
+    delivered = sorted(want.where("route = 'delivered'").select(*COLS).collect())
+
+    base = f"{scratch}/block_stage_{parts}"
+    rows = ev.tag_events(msgs, bu, None)
+    handler = ModerationStream(base + "/state", base + "/out", stage="block")
+    _drain_parts(spark, rows, _cuts(rows, parts), base, ev.read_events, handler)
+    blocked = read_sink(spark, base + "/out", "blocked").select(*COLS)
+    unblocked = read_sink(spark, base + "/out", "unblocked")
+    assert sorted(blocked.collect()) == sorted(want.where("route = 'blocked'").select(*COLS).collect())
+
+    base = f"{scratch}/mask_stage_{parts}"
+    rows = ev.tag_events(unblocked.select(*msgs.columns), None, wu)
+    handler = ModerationStream(base + "/state", base + "/out", stage="mask")
+    _drain_parts(spark, rows, _cuts(rows, parts), base, ev.read_events, handler)
+    assert sorted(read_sink(spark, base + "/out", "delivered").select(*COLS).collect()) == delivered
+
+    inbox = InboxStream(base + "/inbox")
+    q = start(read_delivered_stream(spark, base + "/out"), inbox, base + "/inbox_ckpt")
+    q.awaitTermination()
+    got = {(r.seq, r.receiver, r.sender, r.content) for r in inbox.read(spark).collect()}
+    assert got == {(r.seq, r.receiver, r.sender, r.content) for r in delivered}
+
+
+@pytest.mark.parametrize("parts", [2, 3])
+def test_raw_log_stream_equals_batch_ingest(spark, data_dir, scratch, parts):
+    raw = tables.read_table(spark, f"{data_dir}/sf0.001", "wire_records")
+    base = f"{scratch}/raw_stream_{parts}"
+    handler = WireIngestStream(base + "/state", base + "/out")
+    _drain_parts(spark, raw, _cuts(raw, parts), base, read_wire_stream, handler)
+    ingest_raw_log(spark, raw, base + "/batch")
+    cols = ["seq", "key", "value", "route"]
+    got = spark.read.parquet(base + "/out/encoded").select(*cols)
+    assert sorted(got.collect(), key=lambda r: r.seq) == sorted(
+        spark.read.parquet(base + "/batch/encoded").select(*cols).collect(), key=lambda r: r.seq
+    )
+
+
+def test_feedback_counts_from_the_next_batch(spark, scratch):
+    # Messages made up for this test: the first makes user1 block user2.
+    rows = [
+        (1, "user1", "user2", "user1", "*** *** ***", False, None),
+        (2, "user1", "user2", "user1", "same batch", False, None),
+        (3, "user1", "USER2", "user1", "next batch", False, None),
+    ]
+    events = ev.tag_events(spark.createDataFrame(rows, tables.MESSAGES), None, None)
+    base = scratch + "/feedback"
+    handler = ModerationStream(base + "/state", base + "/out", auto_block=True)
+    _drain_parts(spark, events, [2], base, ev.read_events, handler)
+    assert [r.seq for r in read_sink(spark, base + "/out", "blocked").collect()] == [3]
+    records = read_feedback_records(spark, base + "/out").collect()
+    assert [(r.source_seq, r.key, r.blocked_users) for r in records] == [(1, "user1", ["user2"])]
