@@ -1,10 +1,11 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-The corpus is cut into blocks of equally many words, each source's documents
-in a shuffled but repeatable order. Slots of the mix fall to sources by the
-golden-ratio sequence mapped through the cumulative target weights, so every
-stretch of the schedule has nearly the target mix. A source's slots take its
-blocks in turn, starting over when all are used.
+Each source's documents stand in a shuffled but repeatable order. Slots of the
+mix fall to sources by the golden-ratio sequence mapped through the sources'
+cumulative numbers of slots. Each source has its own length of a slot in words,
+so that small sources have many slots too, and every stretch of the schedule
+has nearly the target mix. A source's slots take its words in turn, starting
+over when all are used.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ GOLDEN = (math.sqrt(5) - 1) / 2
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5  # words in the mix, as a share of all words
 MOST_REPEATS = 2.0  # of a source's size
-BLOCKS = 1_000_000  # blocks the corpus is cut into, unless they got shorter than BLOCK_WORDS
-BLOCK_WORDS = 16
-RUN_LENGTH = 4096  # slots, or documents, numbered in one window
+SLOTS = 1_500_000  # slots of the mix, unless they got shorter than SLOT_WORDS
+SLOT_WORDS = 16
+LEAST_SLOTS = 2_000  # of a source, however few words it has
+RUN_LENGTH = 4096  # documents numbered in one window
 
 
 def source_targets(
@@ -55,10 +57,9 @@ def source_targets(
     return s.select("source", "source_size", "target")
 
 
-def _numbered(rows: DataFrame, group: str, cell: str, order: list, size: Column | None, out: str) -> DataFrame:
-    """Add the running total of ``size`` (or count) before each row within its
-    group, in two levels, so that a hot group is spread over its cells."""
-    size = F.lit(1).cast("long") if size is None else size
+def _numbered(rows: DataFrame, group: str, cell: str, order: list, size: Column, out: str) -> DataFrame:
+    """Add the running total of ``size`` before each row within its group, in
+    two levels, so that a hot group is spread over its cells."""
     inside = Window.partitionBy(group, cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy(group).orderBy(cell).rowsBetween(Window.unboundedPreceding, -1)
     cells = rows.groupBy(group, cell).agg(F.sum(size).alias("_n"))
@@ -67,29 +68,27 @@ def _numbered(rows: DataFrame, group: str, cell: str, order: list, size: Column
     return rows.join(cells, [group, cell]).withColumn(out, F.col("_inside") + F.col("_carry")).drop("_inside", "_carry")
 
 
-def schedule(targets: DataFrame, block_words: int) -> DataFrame:
-    """``slot, source_no, turn``: which source fills each slot of the mix, and
-    the how manieth slot of that source it is.
+def schedule(slots: DataFrame) -> DataFrame:
+    """``slot, source_no``: which source fills each slot of the mix.
 
-    ``targets`` has ``source_no`` and ``target``; the intervals of all sources
-    are looked up by a join on a grid as fine as there are sources."""
-    spark = targets.sparkSession
+    ``slots`` has ``source_no`` and ``slots``, how many slots each source is to
+    fill; it gets as many but for a few. The intervals of all sources are
+    looked up by a join on a grid as fine as there are sources."""
+    spark = slots.sparkSession
     order = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
-    ends = targets.withColumn("end", F.sum("target").over(order)).withColumn("total", F.sum("target").over(Window.partitionBy()))
-    total, n = ends.agg(F.max("total"), F.count("*")).first()
+    ends = slots.withColumn("end", F.sum("slots").over(order))
+    total, n = ends.agg(F.max("end"), F.count("*")).first()
     if not total:
-        return spark.createDataFrame([], "slot long, source_no long, turn long")
+        return spark.createDataFrame([], "slot long, source_no long")
     cells = max(1, 4 * n)
-    ends = ends.select("source_no", ((F.col("end") - F.col("target")) / total).alias("lo"), (F.col("end") / total).alias("hi"))
+    ends = ends.select("source_no", ((F.col("end") - F.col("slots")) / total).alias("lo"), (F.col("end") / total).alias("hi"))
     ends = ends.where("hi > lo").withColumn(
         "grid", F.explode(F.sequence(F.floor(F.col("lo") * cells), F.floor(F.col("hi") * cells)))
     )
-    slots = spark.range(max(1, round(total / block_words))).withColumnRenamed("id", "slot")
-    slots = slots.withColumn("point", (F.col("slot") + 0.5) * GOLDEN % 1.0)
-    slots = slots.withColumn("grid", F.floor(F.col("point") * cells))
-    slots = slots.join(ends, "grid").where("point >= lo and point < hi")
-    slots = slots.select("slot", "source_no", F.floor(F.col("slot") / RUN_LENGTH).alias("stretch"))
-    return _numbered(slots, "source_no", "stretch", ["slot"], None, "turn").select("slot", "source_no", "turn")
+    every = spark.range(total).withColumnRenamed("id", "slot")
+    every = every.withColumn("point", (F.col("slot") + 0.5) * GOLDEN % 1.0)
+    every = every.withColumn("grid", F.floor(F.col("point") * cells))
+    return every.join(ends, "grid").where("point >= lo and point < hi").select("slot", "source_no")
 
 
 def mix_sources(
@@ -97,7 +96,7 @@ def mix_sources(
     weights: tuple[float, ...] = WEIGHTS,
     share: float = SHARE,
     most: float = MOST_REPEATS,
-    blocks: int = BLOCKS,
+    slots: int = SLOTS,
 ) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``, ``source``):
     ``doc_id, size, source_size, target, taken``, where ``taken`` counts the
@@ -114,31 +113,29 @@ def mix_sources(
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     targets = source_targets(sizes, weights, share, most)
-    targets = materialize(targets.withColumn("source_no", F.row_number().over(by_name).cast("long")), "mix_targets")
     words, n_docs = sized.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    block = max(BLOCK_WORDS, words // blocks)
-
-    # A source's blocks are taken in turn; slots beyond `most` rounds lapse.
-    turns = schedule(targets, block).join(targets, "source_no")
-    n_blocks = F.ceil(F.col("source_size") / block)
-    used = turns.where(F.col("turn") < F.floor(n_blocks * F.lit(most)))
-    used = used.groupBy("source_no", (F.col("turn") % n_blocks).alias("block")).agg(F.count("*").alias("times"))
+    slot_words = max(SLOT_WORDS, words * share / slots)
+    own_slots = F.greatest(F.lit(LEAST_SLOTS), F.round(F.col("target") / slot_words)).cast("long")
+    targets = targets.withColumn("slots", F.when(F.col("target") > 0, own_slots).otherwise(0))
+    targets = materialize(targets.withColumn("source_no", F.row_number().over(by_name).cast("long")), "mix_targets")
 
-    own = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop("source")
+    # A source's slots run through its words again and again, up to `most`
+    # times: some whole rounds, and the first words once more.
+    filled = schedule(targets).groupBy("source_no").agg(F.count("*").alias("filled"))
+    wanted = F.round(F.col("filled") * F.col("target") / F.col("slots"))
+    wanted = F.least(wanted, F.floor(F.col("source_size") * F.lit(most))).cast("long")
+    mixed = targets.join(filled, "source_no", "left").withColumn("words", F.coalesce(wanted, F.lit(0)))
+    mixed = mixed.withColumn("rounds", F.when(F.col("source_size") > 0, F.floor(F.col("words") / F.col("source_size"))).otherwise(0))
+    mixed = mixed.withColumn("rest", F.col("words") - F.col("rounds") * F.col("source_size"))
+    mixed = materialize(mixed.drop("slots", "filled", "words"), "mix_rounds")
+
+    own = sized.join(mixed, sized["source"].eqNullSafe(mixed["source"])).drop("source")
     shuffled = own.withColumn("_mixed", F.xxhash64("doc_id", "size"))
     shuffled = shuffled.withColumn("_cell", F.pmod("_mixed", F.lit(max(1, n_docs // RUN_LENGTH))))
     placed = _numbered(shuffled, "source_no", "_cell", ["_mixed", "doc_id"], F.col("size"), "begin")
-    end = F.col("begin") + F.col("size")
-    placed = placed.withColumn("end", end).withColumn("_row", F.struct("doc_id", "begin"))
-    pieces = placed.where("size > 0").withColumn(
-        "block", F.explode(F.sequence(F.floor(F.col("begin") / block), F.floor((F.col("end") - 1) / block)))
-    )
-    overlap = F.least("end", (F.col("block") + 1) * block) - F.greatest("begin", F.col("block") * block)
-    pieces = pieces.join(used, ["source_no", "block"], "left")
-    columns = ["doc_id", "size", "source_size", "target"]
-    taken = pieces.groupBy(*columns, "source_no", "begin").agg(F.sum(overlap * F.coalesce("times", F.lit(0))).alias("taken"))
-    unused = placed.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken"))
-    return taken.select(*columns, "taken").unionByName(unused)
+    once_more = F.greatest(F.lit(0), F.least("size", F.col("rest") - F.col("begin")))
+    taken = (F.col("rounds") * F.col("size") + once_more).cast("long")
+    return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
 def take_mix(docs: DataFrame) -> DataFrame:

@@ -84,6 +84,16 @@ def test_source_mix(docs):
     assert abs(sum(r.taken for r in got) / sum(r.size for r in got) - 1.5) < 0.02
 
 
+def test_small_sources_get_their_target_beside_large_ones(spark):
+    """Few slots for many words stand for a corpus far larger than this one."""
+    texts = [(i, "w " * 1000, "large") for i in range(2000)] + [(5000 + i, "w " * 60, "small") for i in range(100)] + [(9000, "w w w", "tiny")]
+    made = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    got = source_mix.mix_sources(made, (1.0,), 1.0, 2.0, 400).groupBy("source_size")
+    got = {r.source_size: r for r in got.agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect()}
+    assert got[3].taken == got[3].target == 6 and got[6000].target == 12000
+    assert all(abs(r.taken / r.target - 1) < 0.01 for r in got.values())
+
+
 def test_fingerprints(spark, docs):
     got = {r.doc_id: r.fingerprint for r in fingerprints.fingerprint_documents(docs).collect()}
     assert got[2] == got[3] != got[4]
