@@ -26,8 +26,8 @@ INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
-# Elements that are never part of an article, and words in a class, id or role
-# that mark others as such.
+# Elements that stand outside of articles, and words in a class, id or role that
+# mark others as such. Wrappers around the article can look the same.
 OUTSIDE = set("nav footer aside form button dialog menu head fieldset".split()) | RAW
 OUTSIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
@@ -36,6 +36,13 @@ OUTSIDE_WORDS = set(
     "social share sharing related recommended comment comments respond reply replies disqus complementary contentinfo "
     "search dialog form skip".split()
 )
+# Words that turn such a name into one of the page's layout, as in no-sidebar.
+STATE_WORDS = set("no not non without has have with hide hides hidden show shows is enabled disabled".split())
+# What is said in these is no article, even where it is most of a page.
+NEVER_WORDS = set(
+    "ad ads advert adverts advertisement advertising cookie cookies consent gdpr comment comments respond reply replies disqus".split()
+)
+NEVER_WRAPPERS = set("nav footer aside button dialog menu".split()) | RAW
 # An open element of the key ends where one of its values begins.
 ENDS_BEFORE = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
@@ -56,6 +63,7 @@ class Element:
     parent: int
     path: str
     outside: bool
+    never: bool = False  # outside whatever it holds
     text: int = 0  # characters directly in it, those of links left out
     depth_text: int = 0  # characters anywhere in it
 
@@ -63,23 +71,68 @@ class Element:
 @dataclass
 class Page:
     elements: list[Element] = field(default_factory=lambda: [Element("", 0, "", False)])
-    blocks: list[tuple[int, str]] = field(default_factory=list)  # element and text, in page order
+    said: list[tuple[int, str, int]] = field(default_factory=list)  # element, text and characters in links, in page order
+    blocks: list[tuple[int, str]] = field(default_factory=list)  # element and text of what is not outside
 
 
 def _attributes(source: str) -> dict[str, str]:
     return {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(source)}
 
 
-def _is_outside(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    if tag in OUTSIDE or (tag == "header" and not in_article):
-        return True
+def _marking_words(attributes: dict[str, str]) -> set[str]:
+    """Words of the names in class, id and role, without names that only tell
+    whether the page has such a part."""
+    words: set[str] = set()
+    for name in " ".join(attributes.get(k, "") for k in ("class", "id", "role")).split():
+        own = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+        if not own & STATE_WORDS:
+            words |= own
+    return words
+
+
+def _is_outside(tag: str, attributes: dict[str, str], in_article: bool) -> tuple[bool, bool]:
+    """Whether an element looks as if it stood outside of the article, and
+    whether that holds whatever is in it."""
     if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _HIDDEN.search(attributes.get("style", "")):
-        return True
+        return True, False
+    words = _marking_words(attributes)
+    if tag in OUTSIDE or (tag == "header" and not in_article):
+        return True, tag in NEVER_WRAPPERS or bool(words & NEVER_WORDS)
     if tag in ("html", "body", "main", "article") and "comment" not in attributes.get("class", ""):
-        return False
-    named = " ".join(attributes.get(k, "") for k in ("class", "id", "role"))
-    words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
-    return bool(words & OUTSIDE_WORDS) or (not in_article and "header" in words)
+        return False, False
+    return bool(words & OUTSIDE_WORDS) or (not in_article and "header" in words), bool(words & NEVER_WORDS)
+
+
+def _free_wrappers(page: Page) -> None:
+    """Settle which elements are outside. One that only looks so is a wrapper
+    if it holds the page's articles or most of its text."""
+    elements = page.elements
+    own = [0] * len(elements)
+    for i, text, linked in page.said:
+        own[i] += max(len(text) - 2 * linked, 0)
+    for i, e in enumerate(elements):
+        if e.tag == "main":
+            while i := elements[i].parent:
+                elements[i].never = False
+    # Whatever is inside of an element that is outside for good counts nowhere.
+    lost, covered = [False] * len(elements), [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        lost[i] = lost[e.parent] or (e.outside and e.never)
+        covered[i] = covered[e.parent] or e.outside
+    held = [0 if gone else n for n, gone in zip(own, lost)]
+    total = sum(held)
+    articles = [not gone and e.tag in ("article", "main") and not e.outside for e, gone in zip(elements, lost)]
+    # Articles in a sidebar are teasers where the page has others.
+    free = any(a and not c for a, c in zip(articles, covered))
+    for i in range(len(elements) - 1, 0, -1):
+        e = elements[i]
+        if e.outside and not e.never and ((articles[i] and not free) or 2 * held[i] > total):
+            e.outside = False
+        if not e.outside:
+            held[e.parent] += held[i]
+            articles[e.parent] |= articles[i]
+    for e in elements[1:]:
+        e.outside |= elements[e.parent].outside
 
 
 def parse_page(source: str) -> Page:
@@ -102,11 +155,8 @@ def parse_page(source: str) -> Page:
     def end_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(held)).split())
-        if text and not elements[owner].outside:
-            page.blocks.append((owner, text))
-            # A paragraph speaks for the element around it.
-            home = elements[owner].parent if elements[owner].tag in ("p", "blockquote", "pre", "li") else owner
-            elements[home].text += max(len(text) - 2 * linked, 0)
+        if text:
+            page.said.append((owner, text, linked))
         held.clear()
         linked = 0
 
@@ -141,7 +191,7 @@ def parse_page(source: str) -> Page:
         in_article = any(elements[i].tag in ("article", "main") for i in stack)
         kind = ".".join([tag, *sorted(re.sub(r"\d+", "#", attributes.get("class", "")).split())])
         path = above.path if tag in INLINE else f"{above.path}>{kind}"
-        elements.append(Element(tag, stack[-1], path, above.outside or _is_outside(tag, attributes, in_article)))
+        elements.append(Element(tag, stack[-1], path, *_is_outside(tag, attributes, in_article)))
         if tag in RAW and not (m[3] or "").endswith("/"):
             close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(source, at)
             at = close.end() if close else len(source)
@@ -149,7 +199,14 @@ def parse_page(source: str) -> Page:
         stack.append(len(elements) - 1)
     add(source[at:])
     end_block()
-    for i, text in page.blocks:
+    _free_wrappers(page)
+    for i, text, linked in page.said:
+        if elements[i].outside:
+            continue
+        page.blocks.append((i, text))
+        # A paragraph speaks for the element around it.
+        home = elements[i].parent if elements[i].tag in ("p", "blockquote", "pre", "li") else i
+        elements[home].text += max(len(text) - 2 * linked, 0)
         while i:
             elements[i].depth_text += len(text)
             i = elements[i].parent

@@ -176,6 +176,17 @@ def test_page_text(spark):
     assert got[7] == "" and got[8] == "plain <text"
 
 
+@pytest.mark.parametrize("wrapper", ['form id="aspnetForm"', 'div class="content no-sidebar"', 'div class="has-sidebar"', 'div class="sidebar-right"'])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_page_text_inside_wrappers(wrapper, inner):
+    page = page_text.parse_page(
+        f'<body><{wrapper}><nav><a href="/">Home</a></nav><{inner}><p>The first paragraph.</p><p>The second one.</p></{inner}>'
+        f'<div class="sidebar"><p>Aside.</p></div><div class="comments"><p>{"A reader says a lot. " * 9}</p></div></{wrapper.split()[0]}>'
+        '<footer><p>Imprint</p></footer></body>'
+    )
+    assert page_text.extract_text(page, None) == "The first paragraph.\nThe second one."
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
