@@ -3,7 +3,9 @@
 Pages of one site share a layout. Each page scores its containers by the text
 that stands directly in them; the scores are added up per host and generalised
 tag-class path; and every page is read again at its host's winning path. A
-page without that path falls back on its own best container.
+page without that path falls back on its own best container. Where no article
+or main element tells how far the article goes, the containers beside it that
+hold paragraphs belong to it too.
 """
 
 from __future__ import annotations
@@ -50,6 +52,10 @@ ENDS_BEFORE = {
 }
 SCOPES = {"table", "ul", "ol", "dl", "div", "article", "section", "main", "body", "html", "td", "th", "li", "blockquote"}
 
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PARAGRAPHS = {"p", "blockquote", "pre"}
+LEAST_PARAGRAPH = 80  # characters from which text in other elements is a paragraph
+
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-zA-Z!?][^>]*>", re.S
 )
@@ -73,6 +79,7 @@ class Page:
     elements: list[Element] = field(default_factory=lambda: [Element("", 0, "", False)])
     said: list[tuple[int, str, int]] = field(default_factory=list)  # element, text and characters in links, in page order
     blocks: list[tuple[int, str]] = field(default_factory=list)  # element and text of what is not outside
+    paragraphs: list[int] = field(default_factory=list)  # which of the blocks are paragraphs
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -203,10 +210,13 @@ def parse_page(source: str) -> Page:
     for i, text, linked in page.said:
         if elements[i].outside:
             continue
+        own = len(text) - 2 * linked
+        if own > 0 and (elements[i].tag in PARAGRAPHS or own >= LEAST_PARAGRAPH):
+            page.paragraphs.append(len(page.blocks))
         page.blocks.append((i, text))
         # A paragraph speaks for the element around it.
         home = elements[i].parent if elements[i].tag in ("p", "blockquote", "pre", "li") else i
-        elements[home].text += max(len(text) - 2 * linked, 0)
+        elements[home].text += max(own, 0)
         while i:
             elements[i].depth_text += len(text)
             i = elements[i].parent
@@ -241,20 +251,41 @@ def _widened(page: Page, i: int) -> int:
     return i
 
 
+def _beside(page: Page, roots: set[int]) -> set[int]:
+    """The blocks around containers: in each one's parent those from the first
+    paragraph, or the headings above it, to the last."""
+    elements = page.elements
+    parents = {elements[i].parent for i in roots if elements[i].tag not in ("article", "main", "body", "html", "")}
+    spans: dict[int, tuple[int, int]] = {}
+    for b in page.paragraphs if parents else ():
+        i = page.blocks[b][0]
+        while i:
+            i = elements[i].parent
+            if i in parents:
+                spans[i] = (spans.get(i, (b, b))[0], b)
+    blocks: set[int] = set()
+    for parent, (first, last) in spans.items():
+        while first and elements[i := page.blocks[first - 1][0]].tag in HEADINGS and elements[i].parent == parent:
+            first -= 1
+        blocks.update(range(first, last + 1))
+    return blocks
+
+
 def extract_text(page: Page, path: str | None) -> str:
     """Blocks of the containers at ``path``, or of the page's best container
-    where it has none, joined by line feeds."""
+    where it has none, and of those beside them, joined by line feeds."""
     found = [i for i, e in enumerate(page.elements) if e.path == path and e.text and e.tag not in INLINE]
     if not found:
         scores = score_containers(page)
         best = max(scores, key=lambda p: (scores[p], p), default=None)
         found = [i for i, e in enumerate(page.elements) if e.path == best and e.text and e.tag not in INLINE]
     roots = {_widened(page, i) for i in found}
+    beside = _beside(page, roots)
     lines = []
-    for i, text in page.blocks:
+    for b, (i, text) in enumerate(page.blocks):
         while i and i not in roots:
             i = page.elements[i].parent
-        if i in roots:
+        if i in roots or b in beside:
             lines.append(text)
     return "\n".join(lines)
 

@@ -187,6 +187,15 @@ def test_page_text_inside_wrappers(wrapper, inner):
     assert page_text.extract_text(page, None) == "The first paragraph.\nThe second one."
 
 
+def test_page_text_in_containers_side_by_side():
+    intro, body = "An introduction. " * 30, "The rest of it. " * 40
+    page = page_text.parse_page(
+        f'<body><div class="page"><ul><li><a href="/">Home</a></li></ul><h1>Title</h1><div class="intro"><p>{intro}</p></div><h2>Part</h2>'
+        f'<div class="body"><p>{body}</p></div><div class="sidebar"><p>Aside.</p></div><div class="tools"><a href="/p">Print</a></div></div></body>'
+    )
+    assert page_text.extract_text(page, None).split("\n") == ["Title", intro.strip(), "Part", body.strip()]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
