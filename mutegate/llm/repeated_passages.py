@@ -11,6 +11,8 @@ so a repeated window lies in phrases with equal triggers wherever it occurs.
 2. What is left are the ends of repeats, where different phrases share a
    trigger. Only these phrases are cut from the texts. The suffixes that begin
    in them are put into one order and neighbours with equal 200 bytes found.
+   Where very many phrases share a trigger, as around a common footer, their
+   windows are spread over all tasks by hash and counted.
 3. Each document merges its repeated spans and hashes the bytes that remain.
 """
 
@@ -31,6 +33,7 @@ LENGTH = 200  # bytes of the shortest repeat
 TRIGGER = 96  # bytes that are hashed to place a trigger
 PLACES = LENGTH - TRIGGER + 1  # of a trigger within a window
 GROUP_BYTES = 1 << 20
+CROWD = 2_000  # phrases with one trigger, from which on their windows are spread
 
 
 def parse_phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -93,19 +96,36 @@ def _cut_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _repeats_in(pieces: list[bytes], keys: list[int], firsts: list[int]) -> pa.RecordBatch:
-    """Spans of the pieces whose windows stand next to an equal one in the
-    order of all suffixes that begin in a window."""
+def _windows_of(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(piece, place, hash)`` of all windows of the pieces."""
     data = np.frombuffer(b"".join(pieces), np.uint8)
     windows = np.array([len(p) - LENGTH + 1 for p in pieces])
     begins = np.cumsum([0, *map(len, pieces)])[:-1]
     piece = np.repeat(np.arange(len(pieces)), windows)
     within = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
     at = begins[piece] + within
-    suffix = span_hashes(rolling_sums(data), at, at + LENGTH)
+    return piece, within, span_hashes(rolling_sums(data), at, at + LENGTH)
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(0, len(batch), CROWD):
+            part = batch.slice(row, CROWD)
+            piece, within, window = _windows_of(part.column("piece").to_pylist())
+            trigger, key, first = (part.column(c).take(pa.array(piece)) for c in ("trigger", "row_key", "first"))
+            at = pa.array(first.to_numpy() + within, pa.int32())
+            yield pa.record_batch(
+                [trigger, pa.array(window.view(np.int64)), key, first, at], ["trigger", "window", "row_key", "first", "at"]
+            )
+
+
+def _repeats_in(pieces: list[bytes], keys: list[int], firsts: list[int]) -> pa.RecordBatch:
+    """Spans of the pieces whose windows stand next to an equal one in the
+    order of all suffixes that begin in a window."""
+    piece, within, suffix = _windows_of(pieces)
     order = np.argsort(suffix)
     same = suffix[order][1:] == suffix[order][:-1]
-    repeated = np.zeros(len(at), bool)
+    repeated = np.zeros(len(suffix), bool)
     repeated[order[1:][same]] = True
     repeated[order[:-1][same]] = True
     hit = np.flatnonzero(repeated)
@@ -158,7 +178,17 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def _spread_repeats(pieces: DataFrame) -> DataFrame:
+    """As :func:`_match_suffixes`, however many pieces share a trigger."""
+    schema = "trigger long, window long, row_key long, first int, at int"
+    windows = materialize(pieces.mapInArrow(_windows, schema), "crowded_windows")
+    twice = windows.groupBy("trigger", "window").agg(F.count("*").alias("times")).where("times > 1").drop("times")
+    # Windows of one phrase begin so close together that their bytes touch.
+    runs = windows.join(twice, ["trigger", "window"]).groupBy("row_key", "first")
+    return runs.agg(F.min("at").alias("begin"), (F.max("at") + LENGTH).alias("end")).drop("first")
+
+
+def remove_repeated_passages(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id, n_bytes,
     n_removed, n_spans, kept_sha256`` of the text without every byte that lies
     in a repeated string of 200 bytes.
@@ -166,7 +196,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Repeats are judged on the texts as they came, within a document as well as
     between them, and never reach over its end. Null texts count as empty;
     shorter ones stay whole. Rows that share id and text are repeats of each
-    other. An empty table gives an empty result. Other columns are not read."""
+    other. An empty table gives an empty result. Other columns are not read.
+    ``crowd`` decides on how the work is spread, not on the result."""
     text = text_of("text")
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", text).alias("row_key"), text.alias("text"))
     schema = "row_key long, first int, last int, trigger long, phrase long"
@@ -175,22 +206,28 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     dictionary = phrases.groupBy("trigger", "phrase").agg(F.count("*").alias("times"))
     dictionary = materialize(dictionary, "phrases")
     shared = dictionary.groupBy("trigger").agg(F.count("*").alias("phrases"), F.sum("times").alias("all"))
-    shared = shared.where("all > 1").select("trigger", (F.col("phrases") > 1).alias("mixed"))
+    shared = shared.where("all > 1").select(
+        "trigger", (F.col("phrases") > 1).alias("mixed"), (F.col("phrases") > crowd).alias("crowded")
+    )
     known = dictionary.join(shared, "trigger").where("times > 1 or mixed")
     known = materialize(known, "shared_phrases")
     occurrences = materialize(phrases.join(known, ["trigger", "phrase"]), "phrase_occurrences")
     whole = occurrences.where("times > 1")
     whole = whole.select("row_key", F.col("first").alias("begin"), (F.col("last") + LENGTH).alias("end"))
 
-    # One occurrence of each phrase stands for all in the comparison.
-    ends = occurrences.where("mixed").groupBy("trigger", "phrase")
-    ends = ends.agg(F.min(F.struct("row_key", "first", "last")).alias("at"))
-    ends = ends.groupBy("at.row_key").agg(F.collect_list(F.struct("trigger", "at.first", "at.last")).alias("phrases"))
-    pieces = rows.join(ends.withColumnRenamed("row_key", "_key"), F.col("row_key") == F.col("_key"))
-    pieces = pieces.select("row_key", "text", "phrases")
-    pieces = pieces.mapInArrow(_cut_phrases, "trigger long, row_key long, first int, piece binary")
-    pieces = pieces.repartition("trigger").sortWithinPartitions("trigger")
+    def cut_out(chosen: DataFrame) -> DataFrame:
+        # One occurrence of each phrase stands for all in the comparison.
+        ends = chosen.groupBy("trigger", "phrase").agg(F.min(F.struct("row_key", "first", "last")).alias("at"))
+        ends = ends.groupBy("at.row_key").agg(F.collect_list(F.struct("trigger", "at.first", "at.last")).alias("phrases"))
+        pieces = rows.join(ends.withColumnRenamed("row_key", "_key"), F.col("row_key") == F.col("_key"))
+        pieces = pieces.select("row_key", "text", "phrases")
+        return pieces.mapInArrow(_cut_phrases, "trigger long, row_key long, first int, piece binary")
+
+    pieces = cut_out(occurrences.where("mixed and not crowded")).repartition("trigger").sortWithinPartitions("trigger")
     partly = materialize(pieces.mapInArrow(_match_suffixes, "row_key long, begin int, end int"), "partial_repeats")
+    crowded = occurrences.where("crowded")
+    if not crowded.isEmpty():
+        partly = partly.union(materialize(_spread_repeats(cut_out(crowded)), "crowded_repeats"))
 
     spans = whole.union(partly).groupBy(F.col("row_key").alias("_key"))
     spans = spans.agg(F.collect_set(F.struct("begin", "end")).alias("spans"))

@@ -61,13 +61,17 @@ def test_components(spark):
     assert got == {**{i: 0 for i in range(10)}, 20: 20, 30: 20}
 
 
-def test_repeated_passages(docs, rows):
+@pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 1])
+def test_repeated_passages(spark, docs, rows, crowd):
+    footer = words(7, 70)  # between different texts
+    shared = [(100 + i, words(200 + i, 30) + footer + words(300 + i, 30), "s", "en", "x", 1, "k") for i in range(20)]
+    rows, docs = rows + shared, docs.union(spark.createDataFrame(shared, SCHEMA))
     texts = {r[0]: (r[1] or "").encode() for r in rows}
     seen = {}
     for t in texts.values():
         for s in range(len(t) - 199):
             seen[t[s : s + 200]] = seen.get(t[s : s + 200], 0) + 1
-    for r in repeated_passages.remove_repeated_passages(docs).collect():
+    for r in repeated_passages.remove_repeated_passages(docs, crowd).collect():
         t, cut = texts[r.doc_id], set()
         for s in range(len(t) - 199):
             if seen[t[s : s + 200]] > 1:
