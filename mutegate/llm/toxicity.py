@@ -140,6 +140,11 @@ def compile_automaton(terms: list[str], edits_from: int = EDITS_FROM) -> tuple[n
     return np.array(rows, np.int32), np.array(found, np.int32), letters
 
 
+@cache
+def _symbols() -> np.ndarray:
+    return np.fromiter((not (chr(i).isalnum() or chr(i).isspace()) for i in range(0x110000)), bool, 0x110000)
+
+
 @cache
 def _word_characters() -> np.ndarray:
     return np.fromiter((chr(i).isalnum() for i in range(0x110000)), bool, 0x110000)
@@ -147,13 +152,19 @@ def _word_characters() -> np.ndarray:
 
 def find_terms(chars: np.ndarray, table: np.ndarray, found: np.ndarray, letters: str) -> tuple[np.ndarray, np.ndarray]:
     """``(positions, codes)`` of the words in ``chars`` (code points) that
-    begin with a term: all words go through the automaton side by side."""
+    begin with a term: all words go through the automaton side by side.
+
+    A single symbol inside a word, as in ``st*pid``, counts as a wrong letter.
+    What follows it is a word of its own, too; of hits that overlap in this way
+    the better one stays."""
     solid = _word_characters()[chars]
-    kind = np.where(solid, _classes(letters)[chars], len(letters) + 1)
+    inside_word = solid.copy()
+    inside_word[1:-1] |= _symbols()[chars[1:-1]] & solid[:-2] & solid[2:]
+    kind = np.where(inside_word, _classes(letters)[chars], len(letters) + 1)
     opens = solid.copy()
     opens[1:] &= ~solid[:-1]
     start = np.flatnonzero(opens)
-    code = np.zeros(len(start), np.int32)
+    code, reach = np.zeros(len(start), np.int32), start.copy()
     alive, state = np.arange(len(start)), np.ones(len(start), np.int32)
     step = 0
     while len(alive):
@@ -162,10 +173,14 @@ def find_terms(chars: np.ndarray, table: np.ndarray, found: np.ndarray, letters:
         alive, state, at = alive[inside], state[inside], at[inside]
         state = table[state, kind[at]]
         running = state > 0
-        alive, state = alive[running], state[running]
-        code[alive] = np.maximum(code[alive], found[state])
+        alive, state, at = alive[running], state[running], at[running]
+        better = found[state] > code[alive]
+        code[alive[better]], reach[alive[better]] = found[state[better]], at[better]
         step += 1
     hit = np.flatnonzero(code)
+    twice = start[hit][1:] <= reach[hit][:-1]
+    later = code[hit][1:] > code[hit][:-1]
+    hit = hit[~(np.append(False, twice & ~later) | np.append(twice & later, False))] if len(hit) else hit
     return start[hit], code[hit]
 
 

@@ -164,6 +164,8 @@ def test_automaton_finds_terms_with_one_edit():
     table, found, letters = toxicity.compile_automaton(["scum", "idiot"])
     hit = lambda w: toxicity.find_terms(np.array([ord(c) for c in w], np.uint32), table, found, letters)[1].tolist()
     assert hit("idiot") == hit("idiots") == [4] and hit("scum") == [3]
+    assert all(hit(w) == [2] for w in ("id*ot", "idi@t", "i-diot")) and not any(hit(w) for w in ("id**t", "id ot", "i*i*t", "sc*m"))
+    assert hit("l'idiot") == [4]
     assert all(hit(w) for w in ("idot", "idjot", "iddiot", "ixdiot")) and not any(hit(w) for w in ("scam", "iot", "idea"))
     assert toxicity.is_quoted('he said "idiot" to me', 9) and not toxicity.is_quoted("you idiot, leave", 4)
 
