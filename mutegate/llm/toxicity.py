@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -27,8 +29,9 @@ from mutegate.session import materialize
 TOXIC_FROM = 0.7
 LEXICON_ROWS = 4_000  # most labelled documents of each kind that the lexicon is learned from
 TRAINING_ROWS = 20_000  # most labelled documents that the final score is fitted on
-MOST_TERMS = 150
-LEAST_DOCUMENTS = 5  # toxic documents that a term must be seen in
+TABLE_TERMS = 150  # terms in one automaton
+LEAST_DOCUMENTS = 5  # labelled documents in which a word beginning must stand to be tested
+FALSE_TERMS = 0.05  # share of the terms that may be there by chance
 SHORTEST, LONGEST = 4, 12  # characters of a term
 EDITS_FROM = 5  # shorter terms must be spelled exactly
 WINDOW = 60  # characters on either side of a hit that count as its context
@@ -40,9 +43,19 @@ REPORTING = ("said", "says", "wrote", "called", "quote", "quoted", "word", "term
 # Learning the lexicon
 
 
-def learn_lexicon(labelled: DataFrame, most: int = MOST_TERMS) -> list[str]:
+def _by_chance(bad: int, good: int, share: float) -> float:
+    """How likely at least ``bad`` of ``bad + good`` documents are toxic when
+    a ``share`` of all documents is."""
+    n = bad + good
+    log = lambda k: math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) + k * math.log(share) + (n - k) * math.log(1 - share)
+    return sum(math.exp(log(k)) for k in range(bad, n + 1))
+
+
+def learn_lexicon(labelled: DataFrame) -> list[str]:
     """Terms from a bounded table of ``text`` and ``toxic``: beginnings of
-    words, extended as long as nearly all their documents still have them.
+    words, extended as long as nearly all their documents still have them. All
+    are kept that toxic documents have far more often than chance explains, by
+    the test of Benjamini and Hochberg.
 
     Copies of a toxic document would make all its words look toxic, so of
     documents that share the smallest hash of their long words one is read."""
@@ -59,17 +72,22 @@ def learn_lexicon(labelled: DataFrame, most: int = MOST_TERMS) -> list[str]:
     if not bad or not good:
         return []
     ratio = ((F.col("bad") + 0.5) / (bad + 1)) / ((F.col("good") + 0.5) / (good + 1))
-    pure = counts.where((F.col("bad") >= max(LEAST_DOCUMENTS, bad // 250)) & (ratio >= 15)).orderBy(F.desc("bad"), "term").limit(50 * most)
-    found = {r["term"]: r["bad"] for r in pure.collect()}
-    terms: list[str] = []
+    tested = counts.where(F.col("bad") + F.col("good") >= LEAST_DOCUMENTS)
+    n_tested = tested.count()
+    pure = sorted((_by_chance(r["bad"], r["good"], bad / (bad + good)), -r["bad"], r["term"]) for r in tested.where(ratio >= 15).collect())
+    passed = max((i for i, (p, _, _) in enumerate(pure, 1) if p <= FALSE_TERMS * i / n_tested), default=0)
+    found = {term: -n for _, n, term in pure[:passed]}
+    longer = defaultdict(list)
+    for term in found:
+        longer[term[:-1]].append(term)
+    terms: set[str] = set()
     for start in sorted(found, key=lambda t: (len(t), t)):
-        if start.startswith(tuple(terms)):
+        if any(start[:k] in terms for k in range(SHORTEST, len(start) + 1)):
             continue
-        while longer := [t for t in found if len(t) == len(start) + 1 and t.startswith(start) and found[t] >= 0.95 * found[start]]:
-            start = longer[0]
-        if start not in terms:
-            terms.append(start)
-    return sorted(sorted(terms, key=lambda t: (-found[t], t))[:most])
+        while next_ones := [t for t in longer[start] if found[t] >= 0.95 * found[start]]:
+            start = next_ones[0]
+        terms.add(start)
+    return sorted(terms)
 
 
 # The automaton
@@ -200,8 +218,31 @@ def is_quoted(text: str, at: int) -> bool:
     return bool(set(before.replace(":", " ").replace(",", " ").split()[-4:]) & set(REPORTING))
 
 
+def compile_automata(terms: list[str], size: int = TABLE_TERMS) -> list[tuple[np.ndarray, np.ndarray, str]]:
+    """As :func:`compile_automaton`, in tables of at most ``size`` terms, whose
+    codes count all terms."""
+    tables = []
+    for first in range(0, len(terms), size):
+        own = terms[first : first + size]
+        table, found, letters = compile_automaton(own)
+        exact = found > len(own)
+        found = np.where(found == 0, 0, found + first + np.where(exact, len(terms) - len(own), 0)).astype(np.int32)
+        tables.append((table, found, letters))
+    return tables
+
+
+def find_all_terms(chars: np.ndarray, tables: list[tuple[np.ndarray, np.ndarray, str]]) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`find_terms`, with the best code of each word in all tables."""
+    hits = [find_terms(chars, *t) for t in tables]
+    at, code = (np.concatenate([np.zeros(0, np.int64), *(h[i] for h in hits)]) for i in (0, 1))
+    order = np.lexsort((code, at))
+    at, code = at[order], code[order]
+    last = np.append(at[1:] != at[:-1], True)[: len(at)]
+    return at[last], code[last]
+
+
 def _hit_finder(terms: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    table, found, letters = compile_automaton(terms)
+    tables = compile_automata(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,19 +254,19 @@ def _hit_finder(terms: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 chunk.append((text.as_py() or "").lower())
                 held += len(chunk[-1]) + 1
                 if held >= 1 << 20 or i == len(texts) - 1:
-                    hits += _hits_of(chunk, table, found, letters)
+                    hits += _hits_of(chunk, tables)
                     chunk, held = [], 0
             yield pa.record_batch([ids, pa.array(hits, pa.list_(pa.int32()))], ["doc_id", "hits"])
 
     return run
 
 
-def _hits_of(texts: list[str], table: np.ndarray, found: np.ndarray, letters: str) -> list[list[int]]:
+def _hits_of(texts: list[str], tables: list[tuple[np.ndarray, np.ndarray, str]]) -> list[list[int]]:
     """For each text the codes of its hits, doubled, plus 1 where quoted."""
     joined = "\n".join(texts)
     chars = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
     ends = np.cumsum([len(t) + 1 for t in texts])
-    at, codes = find_terms(chars, table, found, letters)
+    at, codes = find_all_terms(chars, tables)
     hits: list[list[int]] = [[] for _ in texts]
     for place, code, row in zip(at.tolist(), codes.tolist(), np.searchsorted(ends, at, side="right").tolist()):
         begin = int(ends[row]) - len(texts[row]) - 1
@@ -265,7 +306,7 @@ def score_toxicity(
     x = np.array([(w.sum(), w.max(initial=0.0)) for w in of_hits]).reshape(-1, 2)
     (by_sum, by_most), bias = fit_logistic(x, y)
 
-    table = F.array(*(F.lit(float(w)) for w in weights))
+    table = F.split(F.lit(" ".join(repr(float(w)) for w in weights)), " ").cast("array<double>")  # a constant of any length
     each = F.transform(F.array_distinct("hits"), lambda h: F.get(table, h))
     total = F.aggregate(each, F.lit(0.0), lambda a, w: a + w)
     strongest = F.greatest(F.coalesce(F.array_max(each), F.lit(0.0)), F.lit(0.0))

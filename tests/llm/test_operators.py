@@ -170,6 +170,18 @@ def test_automaton_finds_terms_with_one_edit():
     assert toxicity.is_quoted('he said "idiot" to me', 9) and not toxicity.is_quoted("you idiot, leave", 4)
 
 
+def test_lexicon_keeps_all_telling_terms(spark):
+    """200 invented slurs, each in 15 of 3000 toxic documents."""
+    slurs = ["".join(random.Random(i).choices("klmnopqrstuvwxyz", k=7)) for i in range(200)]
+    rows = [(int(i < 3000), f"{words(i, 12)} {slurs[i % 200] if i < 3000 else ''} unique{i:05d}x") for i in range(6000)]
+    terms = toxicity.learn_lexicon(spark.createDataFrame(rows, "toxic int, text string"))
+    assert all(any(s.startswith(t) for t in terms) for s in slurs) and len(terms) < 220
+    import numpy as np
+
+    found = toxicity.find_all_terms(np.array([ord(c) for c in " ".join(terms)], np.uint32), toxicity.compile_automata(terms))[1]
+    assert found.tolist() == [1 + len(terms) + i for i in range(len(terms))]
+
+
 def test_page_text(spark):
     page = (
         '<html><head><title>t</title></head><body><nav>menu</nav><div class="cookie-notice">We use cookies</div><div class="post-{0}">'
