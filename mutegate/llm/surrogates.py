@@ -27,6 +27,12 @@ FIRST_NAMES = (
     "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна",
     "Алексей Андрей Дмитрий Иван Михаил Николай Сергей Юрий",
 )
+# What stands before the name of a person, whatever the name.
+TITLES = "Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Professor|Herr|Herrn|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra|Signor|Signora"
+SALUTATIONS = "Dear|Hi|Hello|Hallo|Liebe|Lieber|Bonjour|Cher|Chère|Hola|Querido|Querida|Estimado|Estimada|Уважаемый|Уважаемая"
+CLOSINGS = "[Rr]egards|[Ss]incerely|[Ww]ishes|[Tt]ruly|Cheers|Grüßen|Grüße|Cordialement|Saludos|уважением"
+# Words in their place that name nobody.
+NOBODY = "Sir|Sirs|Madam|All|Everyone|Everybody|Team|Customer|Customers|Friend|Friends|Colleague|Colleagues|There|World|God|Damen|Herren|The|I"
 ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщыэюя", "αβγδεζηθικλμνξοπρστυφχψω")
 
 # Runs are possessive and begin at their first character, so that long words
@@ -34,12 +40,21 @@ ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрс
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 PHONE = r"(?<!\d)(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d{2,4}[ .-]?\d{3,5}(?!\d)|\+\d(?:[ .-]?\d){7,14}(?!\d)"
+# Three groups as in North America, or a leading zero and 9 to 12 digits that begin with no date.
+DOMESTIC = (
+    r"(?<![\d.,-])(?:1[ .-])?[2-9]\d{2}[ .-][2-9]\d{2}[ .-]\d{4}(?![\d]|[.,-]\d)"
+    r"|(?<![\d.,:/-])(?!\d\d[ ./-]\d\d[ ./-]\d{4}(?!\d))(?=0\d(?:[ ./-]?\d){7,10}(?![ ./-]?\d))0\d{1,4}(?:[ ./-]\d{2,8}){1,4}"
+)
 NUMBER = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"  # cards, accounts, social security
 SECRET = r"(?<![\p{L}\p{N}])(?=[A-Za-z_-]{0,40}+\d)[A-Za-z0-9_-]{20,}+"  # keys and tokens
 NAME = rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{'|'.join(n for names in FIRST_NAMES for n in names.split())}) \p{{Lu}}\p{{Ll}}+"
-PERSONAL = "|".join((EMAIL, ADDRESS, PHONE, NUMBER, SECRET, NAME))
+ADDRESSED = (
+    rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:(?:{TITLES})\.?|{SALUTATIONS}) |(?:{CLOSINGS}),?\s{{1,2}})"
+    rf"(?!(?:{TITLES}|{NOBODY})(?!\p{{L}}))\p{{Lu}}[\p{{L}}'’-]*+(?: \p{{Lu}}[\p{{L}}'’-]++){{0,2}}"
+)
+PERSONAL = "|".join((EMAIL, ADDRESS, PHONE, NUMBER, DOMESTIC, SECRET, NAME, ADDRESSED))
 # Every detected value has a digit or an at sign, or is a name.
-ANY_PERSONAL = f"[0-9@]|{NAME}"
+ANY_PERSONAL = f"[0-9@]|{NAME}|{ADDRESSED}"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -69,6 +84,9 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
     domain_end = everything - F.char_length(F.regexp_extract(value, r"\.\p{L}+$", 0))
     octets = lambda h: F.array_join(F.transform(F.array(*map(F.lit, range(4))), lambda i: F.pmod(F.xxhash64(h, i), F.lit(254)) + 1), ".")
 
+    # Short names run out of surrogates; later attempts get longer ones.
+    longer = lambda h: F.left(F.translate(h, "0123456789", "aeiounrstl"), F.floor(attempt / 4).cast("int"))
+
     def named(h: Column) -> Column:
         first, last = F.substring_index(value, " ", 1), F.substring_index(value, " ", -1)
         out = first
@@ -76,15 +94,14 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
             listed = F.array(*map(F.lit, names))
             step = F.array_position(listed, first) + F.pmod(F.xxhash64(h, F.lit("first")), F.lit(len(names) - 1))
             out = F.when(first.isin(names), F.get(listed, F.pmod(step, F.lit(len(names))).cast("int"))).otherwise(out)
-        # Short surnames run out of surrogates; later attempts get longer ones.
-        more = F.left(F.translate(h, "0123456789", "aeiounrstl"), F.floor(attempt / 4).cast("int"))
-        return F.concat(out, F.lit(" "), spelled(last, h, F.char_length(last)), F.when(last.rlike("^[A-Z]"), more).otherwise(""))
+        return F.concat(out, F.lit(" "), spelled(last, h, F.char_length(last)), F.when(last.rlike("^[A-Z]"), longer(h)).otherwise(""))
 
     return _let(
         seed,
         lambda h: F.when(value.contains("@"), spelled(value, h, domain_end))
         .when(value.rlike(rf"^(?:{ADDRESS})$"), octets(h))
         .when(value.rlike(rf"^(?:{NAME})$"), named(h))
+        .when(~value.rlike("[0-9]"), F.concat(spelled(value, h, everything), longer(h)))
         .otherwise(spelled(value, h, everything)),
     )
 

@@ -130,6 +130,17 @@ def test_surrogates(spark):
     assert not any(x in got[0].text for x in ("doe7", "Maria", "Jonas", "1234")) and "10.1.2.3" not in got[1].text
 
 
+def test_surrogates_for_domestic_numbers_and_names_in_context(spark):
+    """Made-up persons and numbers."""
+    texts = ["Call 212-555-0187 or 020 7946 0958.", "Dear Mr. Okonkwo, Dr Wu Chen is in.", "Hi Thandiwe, fine.\nBest regards,\nBjörn Åkesson",
+             "Dear Sir, on 01.02.2024 12:30 we sold 1 200 300 units of 3.14159."]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(made, "secret").collect()}
+    assert [got[i].n_replaced for i in range(4)] == [2, 2, 2, 0] and got[3].text == texts[3]
+    assert not any(x in got[i].text for i in range(3) for x in ("0187", "7946", "Okonkwo", "Chen", "Thandiwe", "Åkesson"))
+    assert got[1].text.startswith("Dear Mr. ") and ", Dr " in got[1].text
+
+
 def test_surrogates_of_many_values_stay_distinct(spark):
     """Short made-up surnames soon want the same surrogate."""
     names = [f"Anna {a}{b}" for a in "ABCDEFGH" for b in "abcdefghij"]
