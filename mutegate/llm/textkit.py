@@ -10,8 +10,9 @@ which bounds a task's memory whatever the batch size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -118,17 +119,97 @@ def fold_bytes(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(starts, ends, first)``: the byte span of every word, and for each
-    text the index of its first word (one more entry than there are texts)."""
-    solid = (data != 32) & ((data < 9) | (data > 13))
-    opens = solid.copy()
-    opens[1:] &= ~solid[:-1]
-    closes = solid.copy()
-    closes[:-1] &= ~solid[1:]
+def word_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to words: all but space and tab to carriage return."""
+    return (data != 32) & ((data < 9) | (data > 13))
+
+
+def term_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to terms: ASCII letters and digits, and all bytes of
+    characters beyond ASCII."""
+    return _TERM_BYTES[data]
+
+
+_TERM_BYTES = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
+
+
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(starts, ends, first)``: the byte span of every run of bytes that are
+    ``inside``, and for each text the index of its first run (one more entry
+    than there are texts)."""
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
+    closes = inside.copy()
+    closes[:-1] &= ~inside[1:]
     cuts = offsets[:-1][np.diff(offsets) > 0]
-    opens[cuts] = solid[cuts]
+    opens[cuts] = inside[cuts]
     inner = cuts[cuts > 0]
-    closes[inner - 1] = solid[inner - 1]
+    closes[inner - 1] = inside[inner - 1]
     starts = np.flatnonzero(opens)
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The :func:`runs` of word bytes."""
+    return runs(word_bytes(data), offsets)
+
+
+class Words(NamedTuple):
+    """The words of some whole texts, or of one slice of a long text."""
+
+    row: int  # of the first text
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    first: np.ndarray  # index of each text's first word, and one past the last
+    seen: int  # words at the front that the slice before held too
+    at: int  # place in the text of the slice's first word
+
+
+def word_slices(col: pa.Array, inside: Callable[[np.ndarray], np.ndarray], lap: int = 0) -> Iterator[Words]:
+    """The words of a string column, about a megabyte at a time. Texts longer
+    than that come in slices cut between words. Each slice repeats the last
+    ``lap`` words of the one before, so that no run of ``lap + 1`` words is cut."""
+    for row, data, offsets in byte_chunks(col):
+        begin, cut, seen, at = 0, 0, 0, 0
+        while True:
+            cut = len(data) if len(offsets) > 2 else _gap_after(data, cut + CHUNK_BYTES, inside)
+            part = data[begin:cut]
+            own = offsets if len(offsets) > 2 else np.array([0, len(part)])
+            starts, ends, first = runs(inside(part), own)
+            yield Words(row, part, starts, ends, first, seen, at)
+            if cut == len(data):
+                break
+            seen = min(lap, len(starts))
+            at += len(starts) - seen
+            begin = begin + int(starts[-seen]) if seen else cut
+
+
+def _gap_after(data: np.ndarray, at: int, inside: Callable[[np.ndarray], np.ndarray]) -> int:
+    """The first place from ``at`` on that is not within a word."""
+    while at < len(data):
+        gaps = np.flatnonzero(~inside(data[at : at + CHUNK_BYTES]))
+        if len(gaps):
+            return at + int(gaps[0])
+        at += CHUNK_BYTES
+    return len(data)
+
+
+def join_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(bytes, begins)``: the words one after the other with one space after
+    each, and where each begins."""
+    size = ends - starts + 1
+    begins = np.cumsum(size) - size
+    source = np.arange(int(size.sum())) + np.repeat(starts - begins, size)
+    joined = data.take(source, mode="clip")
+    joined[begins + size - 1] = 32
+    return joined, begins
+
+
+def word_run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """Rabin-Karp hashes of all runs of ``length`` words, given a hash of each
+    word; those that reach from one text into the next included."""
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers(len(words)), out=sums[1:])
+    n = max(len(words) - length + 1, 0)
+    return mix((sums[length:] - sums[:n]) * powers(len(words), inverse=True)[:n]) if n else sums[:0]
