@@ -55,6 +55,11 @@ def _windows_of(words: Words) -> tuple[np.ndarray, ...]:
     return text, within + words.at, low[at].view(np.int64), window.view(np.int64)
 
 
+def _at(batch: pa.RecordBatch, rows: pa.Array, place: np.ndarray) -> pa.Array:
+    """A place in a text, with the text's version in the upper bits."""
+    return pa.array((batch.column("version").take(rows).to_numpy().astype(np.int64) << 32) | place)
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each stretch of windows with one anchor."""
     for batch in batches:
@@ -63,9 +68,8 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cut = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]))[: len(text)])
             last = np.append(cut[1:], len(text))[: len(cut)] - 1
             rows = pa.array(text[cut] + words.row)
-            columns = [batch.column(c).take(rows) for c in ("rank_id", "row_key")]
-            columns += [pa.array(anchor[cut]), pa.array(place[cut], pa.int32()), pa.array(place[last], pa.int32())]
-            yield pa.record_batch(columns, ["rank_id", "row_key", "anchor", "first", "last"])
+            columns = [batch.column("rank_id").take(rows), pa.array(anchor[cut]), _at(batch, rows, place[cut])]
+            yield pa.record_batch([*columns, pa.array(last - cut, pa.int32())], ["rank_id", "anchor", "at", "more"])
 
 
 class _Spans:
@@ -76,7 +80,8 @@ class _Spans:
         spans = col.flatten()
         self.ends = np.cumsum(lengths)
         self.begins = self.ends - lengths
-        self.first, self.last = (spans.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        self.first = spans.field("at").to_numpy(zero_copy_only=False) & ((1 << 32) - 1)
+        self.last = self.first + spans.field("more").to_numpy(zero_copy_only=False)
 
     def cover(self, words: Words, reach: int) -> np.ndarray:
         """Which words of the slice lie in a span that is made ``reach`` words
@@ -99,9 +104,8 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, place, anchor, window = _windows_of(words)
             chosen = spans.cover(words, 0)[words.first[text] + place - words.at]
             rows = pa.array(text[chosen] + words.row)
-            columns = [batch.column(c).take(rows) for c in ("rank_id", "row_key")]
-            columns += [pa.array(anchor[chosen]), pa.array(window[chosen]), pa.array(place[chosen], pa.int32())]
-            yield pa.record_batch(columns, ["rank_id", "row_key", "anchor", "window", "first"])
+            columns = [batch.column("rank_id").take(rows), pa.array(anchor[chosen]), pa.array(window[chosen])]
+            yield pa.record_batch([*columns, _at(batch, rows, place[chosen])], ["rank_id", "anchor", "window", "at"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,9 +129,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_spans(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """``rows`` with the listed spans (``first``, ``last``) of each."""
-    spans = found.groupBy(F.col("row_key").alias("_key")).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    return rows.join(spans, F.col("row_key") == F.col("_key"), how).drop("_key")
+    """``rows`` with the listed spans of each: ``at`` and how many windows
+    ``more`` begin right after it."""
+    version = F.shiftright("at", 32).cast("int").alias("version")
+    spans = found.groupBy("rank_id", version).agg(F.collect_list(F.struct("at", "more")).alias("spans"))
+    return rows.join(spans, ["rank_id", "version"], how)
 
 
 def remove_repeated_windows(docs: DataFrame) -> DataFrame:
@@ -143,23 +149,26 @@ def remove_repeated_windows(docs: DataFrame) -> DataFrame:
     text = text_of("text")
     doc_id = F.col("doc_id").cast("long")
     rank_id = F.coalesce(doc_id, F.lit(NO_ID)).alias("rank_id")
-    rows = docs.select(doc_id.alias("doc_id"), rank_id, F.xxhash64("doc_id", text).alias("row_key"), text.alias("text"))
+    # Rows that share an id are told apart by 24 bits of their text's hash.
+    version = F.shiftrightunsigned(F.hash(text), 8).alias("version")
+    rows = docs.select(doc_id.alias("doc_id"), rank_id, version, text.alias("text"))
 
-    anchors = rows.drop("doc_id").mapInArrow(_anchors, "rank_id long, row_key long, anchor long, first int, last int")
+    anchors = rows.drop("doc_id").mapInArrow(_anchors, "rank_id long, anchor long, at long, more int")
     shared = anchors.groupBy("anchor").agg(F.min("rank_id").alias("least"), F.max("rank_id").alias("most"))
     shared = materialize(shared.where("least < most").select("anchor"), "shared_anchors")
-    stretches = materialize(anchors.join(shared, "anchor").select("row_key", "first", "last"), "possible_repeats")
+    stretches = materialize(anchors.join(shared, "anchor").drop("anchor"), "possible_repeats")
 
-    schema = "rank_id long, row_key long, anchor long, window long, first int"
-    windows = _with_spans(rows, stretches, "inner").drop("doc_id").mapInArrow(_candidates, schema)
+    windows = _with_spans(rows.drop("doc_id"), stretches, "inner")
+    windows = windows.mapInArrow(_candidates, "rank_id long, anchor long, window long, at long")
     windows = materialize(windows, "possible_windows")
-    owners = windows.groupBy("anchor", "window").agg(F.min("rank_id").alias("owner"), F.max("rank_id").alias("most"))
-    owners = owners.where("owner < most").drop("most")
+    # Written before the join, so that Spark can split a window that very many
+    # texts hold over several tasks.
+    owners = windows.groupBy("anchor", "window").agg(F.min("rank_id").alias("owner"), F.count("*").alias("times"))
+    owners = materialize(owners.where("times > 1").drop("times"), "window_owners")
     repeats = windows.join(owners, ["anchor", "window"]).where("owner < rank_id")
-    repeats = materialize(repeats.select("row_key", "first"), "repeated_windows")
+    repeats = materialize(repeats.select("rank_id", "at"), "repeated_windows")
 
-    cut = _with_spans(rows, repeats.withColumn("last", F.col("first")), "left")
-    cut = cut.select("doc_id", "text", "spans")
+    cut = _with_spans(rows, repeats.withColumn("more", F.lit(0)), "left").select("doc_id", "text", "spans")
     return cut.mapInArrow(_remove, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
