@@ -8,7 +8,7 @@ timestamp is earlier.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mutegate.operators import wire
@@ -26,6 +26,7 @@ DEFAULT_TYPE = "Message"
 
 POSITION = "struct<ts: timestamp, log_partition: int, log_offset: bigint>"
 AFTER_ALL = (2**31 - 1, 2**63 - 1)
+QUARANTINE_COLUMNS = ["topic", "log_partition", "log_offset", "reason", "value"]
 
 
 def from_broker(records: DataFrame) -> DataFrame:
@@ -45,17 +46,45 @@ def to_broker(outgoing: DataFrame) -> DataFrame:
     return outgoing.select("topic", "key", "value", "headers")
 
 
+def rule_position(ts: Column) -> Column:
+    """The position of a rule: after all messages of the same time."""
+    partition, offset = AFTER_ALL
+    return F.struct(ts.alias("ts"), F.lit(partition).alias("p"), F.lit(offset).alias("o")).cast(POSITION)
+
+
 def with_position(records: DataFrame) -> DataFrame:
     """Add ``seq``, the order in which rules and messages count: by time, and
     at equal times all messages before all rules. Among messages it is unique."""
     is_message = F.col("topic") == tables.TOPIC_MESSAGES
-    partition, offset = AFTER_ALL
-    position = F.struct(
-        "ts",
-        F.when(is_message, F.col("log_partition")).otherwise(F.lit(partition)),
-        F.when(is_message, F.col("log_offset")).otherwise(F.lit(offset)),
+    own = F.struct("ts", "log_partition", "log_offset").cast(POSITION)
+    return records.withColumn("seq", F.when(is_message, own).otherwise(rule_position(F.col("ts"))))
+
+
+def outgoing_records(routed: DataFrame, type_name: str = DEFAULT_TYPE) -> DataFrame:
+    """The valid rows of a routed frame as records to publish, with the
+    position of the message they stand for."""
+    topic = F.when(F.col("route") == ROUTE_BLOCKED, TOPIC_BLOCKED).otherwise(TOPIC_PROCESSED)
+    header = F.struct(F.lit(TYPE_HEADER).alias("key"), F.encode(F.lit(type_name), "UTF-8").alias("value"))
+    valid = routed.where(F.col("route") != ROUTE_INVALID).withColumn("raw_key", F.col("key").cast("binary"))
+    return wire.encode_messages(valid, "route", "raw_key").select(
+        "seq.log_partition",
+        "seq.log_offset",
+        topic.alias("topic"),
+        F.col("raw_key").alias("key"),
+        "value",
+        F.array(header).alias("headers"),
+    )
+
+
+def invalid_records(routed: DataFrame) -> DataFrame:
+    """The invalid messages of a routed frame as quarantine rows."""
+    return routed.where(F.col("route") == ROUTE_INVALID).select(
+        F.lit(tables.TOPIC_MESSAGES).alias("topic"),
+        "seq.log_partition",
+        "seq.log_offset",
+        "reason",
+        F.lit(None).cast("binary").alias("value"),
     )
-    return records.withColumn("seq", position.cast(POSITION))
 
 
 def moderate_log(spark: SparkSession, records: DataFrame, out_dir: str, type_name: str = DEFAULT_TYPE) -> DataFrame:
@@ -74,28 +103,11 @@ def moderate_log(spark: SparkSession, records: DataFrame, out_dir: str, type_nam
     routed.write.mode("overwrite").parquet(path)
     routed = spark.read.parquet(path)
 
-    at = ["log_partition", "log_offset"]
-    bad_records = wire.rejects_of(parsed).select("topic", *at, "reason", "value")
-    bad_messages = routed.where(F.col("route") == ROUTE_INVALID).select(
-        F.lit(tables.TOPIC_MESSAGES).alias("topic"),
-        *[F.col(f"seq.{c}") for c in at],
-        "reason",
-        F.lit(None).cast("binary").alias("value"),
-    )
-    bad_records.unionByName(bad_messages).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    bad_records = wire.rejects_of(parsed).select(*QUARANTINE_COLUMNS)
+    bad_records.unionByName(invalid_records(routed)).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
-    topic = F.when(F.col("route") == ROUTE_BLOCKED, TOPIC_BLOCKED).otherwise(TOPIC_PROCESSED)
-    header = F.struct(F.lit(TYPE_HEADER).alias("key"), F.encode(F.lit(type_name), "UTF-8").alias("value"))
-    valid = routed.where(F.col("route") != ROUTE_INVALID).withColumn("raw_key", F.col("key").cast("binary"))
-    outgoing = wire.encode_messages(valid, "route", "raw_key").select(
-        *[F.col(f"seq.{c}") for c in at],
-        topic.alias("topic"),
-        F.col("raw_key").alias("key"),
-        "value",
-        F.array(header).alias("headers"),
-    )
     path = f"{out_dir}/outgoing"
-    outgoing.write.mode("overwrite").parquet(path)
+    outgoing_records(routed, type_name).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from mutegate.functions.casefold import fold
 from mutegate.functions.text import DEFAULT_MASK, count_exact, space_pieces
 from mutegate.plans.jobs import MESSAGE_COLUMNS
-from mutegate.plans.moderate import ROUTE_BLOCKED, ROUTE_DELIVERED, ROUTE_INVALID, moderate_routed
+from mutegate.plans.moderate import (
+    REASON_NULL_CONTENT, ROUTE_BLOCKED, ROUTE_DELIVERED, ROUTE_INVALID, moderate_routed,
+)
 from mutegate.session import materialize, work_dir
 from mutegate.sources import tables
 from mutegate.sources.sinks import append_log
@@ -97,15 +99,17 @@ def moderate_auto_routed(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply the feedback to a routed frame (as of arrival, lifts ignored).
 
     Returns the routed frame with feedback blocks applied and the generated
-    block-list records (the qualifying messages that stay delivered).
+    block-list records (the qualifying messages that stay delivered). A message
+    without content that the feedback blocks is a valid blocked one.
     """
     candidates = routed.where((F.col("route") == ROUTE_DELIVERED) & _qualifies()).select(
         "seq", "key", F.col("receiver").alias("r"), fold("sender").alias("f"), "sender", "receiver"
     )
     rules = feedback_rules(candidates.select("seq", "key", "r", "f"))
     b = rules.select(F.col("r").alias("b_key"), F.col("f").alias("b_f"), F.col("since").alias("b_since"))
+    unblocked = (F.col("route") == ROUTE_DELIVERED) | (F.col("reason") == REASON_NULL_CONTENT)
     hit = (
-        routed.where(F.col("route") == ROUTE_DELIVERED)
+        routed.where(unblocked)
         .select("seq", "key", fold("sender").alias("m_f"))
         .join(b, (F.col("key") == F.col("b_key")) & (F.col("m_f") == F.col("b_f")) & (F.col("b_since") < F.col("seq")), "left_semi")
         .select("seq", F.lit(True).alias("_auto"))
@@ -114,6 +118,7 @@ def moderate_auto_routed(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
     auto = F.coalesce(F.col("_auto"), F.lit(False))
     out = (
         out.withColumn("route", F.when(auto, F.lit(ROUTE_BLOCKED)).otherwise(F.col("route")))
+        .withColumn("reason", F.when(~auto, F.col("reason")))
         .withColumn("blocked", F.col("blocked") | auto)
         .withColumn("content", F.when(auto, F.col("content_before")).otherwise(F.col("content")))
         .withColumn("masks", F.when(auto, F.lit(0)).otherwise(F.col("masks")))

@@ -70,8 +70,10 @@ def test_dictionary_versions_brute_force(spark, sf):
 
 def test_auto_block_brute_force(spark, sf):
     msgs, bu, wu = tables.messages(spark, sf), tables.block_updates(spark, sf), tables.word_updates(spark, sf)
-    routed = moderate_routed(msgs, bu, wu)
-    base = sorted(routed.where("route != 'invalid'").select("seq", "key", "sender", "receiver", "content", "blocked").collect())
+    # More messages without content, so that feedback meets some of them.
+    content = F.when(F.col("seq") % 5 == 0, F.lit(None)).otherwise(F.col("content"))
+    routed = moderate_routed(msgs.withColumn("content", content), bu, wu)
+    base = sorted(routed.where("sender is not null").select("seq", "key", "sender", "receiver", "content", "blocked").collect())
     folds = pyfold(spark, [r.sender for r in base])
     rules = {}
     want = {}
@@ -79,14 +81,36 @@ def test_auto_block_brute_force(spark, sf):
         f = folds[r.sender]
         auto = (r.key, f) in rules and rules[(r.key, f)] < r.seq
         blocked = r.blocked or auto
-        want[r.seq] = blocked
-        if not blocked and r.receiver is not None:
+        if blocked or r.content is not None:
+            want[r.seq] = blocked
+        if not blocked and r.receiver is not None and r.content is not None:
             pieces = r.content.rstrip(" ").split(" ") if r.content.strip(" ") or r.content == "" else []
             if sum(1 for p in pieces if p == "***") > 2:
                 rules.setdefault((r.receiver, f), r.seq)
     out, _records = feedback.moderate_auto_routed(routed)
-    got = {r.seq: r.blocked for r in out.where("route != 'invalid'").collect()}
-    assert got == want
+    valid = out.where("route != 'invalid'").collect()
+    assert {r.seq: r.blocked for r in valid} == want
+    assert all(r.reason is None for r in valid)
+
+
+def test_auto_block_reaches_messages_without_content(spark):
+    # Messages made up for this test.
+    rows = [
+        (1, "user1", "user2", "user1", "*** *** ***", "delivered", None),
+        (2, "user1", "USER2", "user1", None, "invalid", "null_content"),
+        (3, "user1", None, "user1", None, "invalid", "null_sender"),
+        (4, "user1", "user3", "user1", None, "invalid", "null_content"),
+    ]
+    routed = spark.createDataFrame(rows, "seq long, key string, sender string, receiver string, content string, route string, reason string")
+    routed = routed.select("*", F.lit(False).alias("blocked"), F.col("content").alias("content_before"), F.lit(0).alias("masks"))
+    out, records = feedback.moderate_auto_routed(routed)
+    assert {(r.seq, r.route, r.reason, r.blocked) for r in out.collect()} == {
+        (1, "delivered", None, False),
+        (2, "blocked", None, True),
+        (3, "invalid", "null_sender", False),
+        (4, "invalid", "null_content", False),
+    }
+    assert [r.source_seq for r in records.collect()] == [1]
 
 
 def test_auto_block_off_changes_nothing_without_qualifiers(spark):
