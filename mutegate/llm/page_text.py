@@ -10,6 +10,7 @@ hold paragraphs belong to it too.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 from mutegate.session import materialize
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-RAW = set("script style noscript template iframe textarea title svg math select object".split())
+RAW = set("script style noscript template iframe textarea title svg select object".split())
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup time tt u var wbr math mfrac mi mn mo mrow ms msqrt msub msubsup msup mtext".split()
 )
 # Elements that stand outside of articles, and words in a class, id or role that
 # mark others as such. Wrappers around the article can look the same.
@@ -38,8 +39,15 @@ OUTSIDE_WORDS = set(
     "social share sharing related recommended comment comments respond reply replies disqus complementary contentinfo "
     "search dialog form skip".split()
 )
+# Words that such a name may have besides. With other words it is about
+# something else, as in share-price or comment-count.
+PART_WORDS = set(
+    "area bar block body bottom box button buttons card column container content div element frame group header inner item items "
+    "label layer left link links list main message module outer page panel part post posts right row section site slot small space "
+    "text thread title top unit user wrap wrapper zone primary secondary reader".split()
+)
 # Words that turn such a name into one of the page's layout, as in no-sidebar.
-STATE_WORDS = set("no not non without has have with hide hides hidden show shows is enabled disabled".split())
+STATE_WORDS = set("no not non without has have with hide hides hidden show shows is enabled disabled open closed free".split())
 # What is said in these is no article, even where it is most of a page.
 NEVER_WORDS = set(
     "ad ads advert adverts advertisement advertising cookie cookies consent gdpr comment comments respond reply replies disqus".split()
@@ -56,8 +64,9 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PARAGRAPHS = {"p", "blockquote", "pre"}
 LEAST_PARAGRAPH = 80  # characters from which text in other elements is a paragraph
 
+# A tag that is not closed ends before the next one.
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-zA-Z!?][^>]*>", re.S
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-zA-Z!?][^<>]*>", re.S
 )
 _ATTRIBUTE = re.compile(r"([\w:-]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -67,9 +76,12 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 class Element:
     tag: str
     parent: int
-    path: str
+    path: str  # a hash of the tags and classes around it
     outside: bool
     never: bool = False  # outside whatever it holds
+    in_article: bool = False
+    in_link: bool = False
+    block: int = 0  # the element itself, or what an inline one stands in
     text: int = 0  # characters directly in it, those of links left out
     depth_text: int = 0  # characters anywhere in it
 
@@ -86,15 +98,17 @@ def _attributes(source: str) -> dict[str, str]:
     return {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(source)}
 
 
-def _marking_words(attributes: dict[str, str]) -> set[str]:
-    """Words of the names in class, id and role, without names that only tell
-    whether the page has such a part."""
-    words: set[str] = set()
+def _marking_words(attributes: dict[str, str]) -> tuple[set[str], set[str]]:
+    """Words of the names in class, id and role: of those that name a part of a
+    page and nothing else, and of the others. Names that only tell whether the
+    page has such a part are left out."""
+    plain: set[str] = set()
+    mixed: set[str] = set()
     for name in " ".join(attributes.get(k, "") for k in ("class", "id", "role")).split():
         own = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
         if not own & STATE_WORDS:
-            words |= own
-    return words
+            (plain if own <= OUTSIDE_WORDS | PART_WORDS else mixed).update(own)
+    return plain, mixed
 
 
 def _is_outside(tag: str, attributes: dict[str, str], in_article: bool) -> tuple[bool, bool]:
@@ -102,12 +116,17 @@ def _is_outside(tag: str, attributes: dict[str, str], in_article: bool) -> tuple
     whether that holds whatever is in it."""
     if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _HIDDEN.search(attributes.get("style", "")):
         return True, False
-    words = _marking_words(attributes)
-    if tag in OUTSIDE or (tag == "header" and not in_article):
-        return True, tag in NEVER_WRAPPERS or bool(words & NEVER_WORDS)
-    if tag in ("html", "body", "main", "article") and "comment" not in attributes.get("class", ""):
+    if tag in ("html", "body", "main"):
         return False, False
-    return bool(words & OUTSIDE_WORDS) or (not in_article and "header" in words), bool(words & NEVER_WORDS)
+    plain, mixed = _marking_words(attributes)
+    never = bool(plain & NEVER_WORDS)
+    if tag in OUTSIDE or (tag == "header" and not in_article):
+        return True, tag in NEVER_WRAPPERS or never
+    if tag == "article":
+        return never, never
+    # Within an article only a name without further words counts.
+    marks = plain if in_article or tag in HEADINGS | PARAGRAPHS else plain | mixed
+    return bool(marks & OUTSIDE_WORDS) or (not in_article and "header" in marks), never
 
 
 def _free_wrappers(page: Page) -> None:
@@ -147,6 +166,7 @@ def parse_page(source: str) -> Page:
     page = Page()
     elements = page.elements
     stack = [0]
+    opened: Counter[str] = Counter()  # tags in the stack
     held: list[str] = []
     owner, linked = 0, 0
 
@@ -154,9 +174,9 @@ def parse_page(source: str) -> Page:
         nonlocal linked, owner
         if text:
             if not held:
-                owner = next((i for i in reversed(stack) if elements[i].tag not in INLINE), 0)
+                owner = elements[stack[-1]].block
             held.append(text)
-            if any(elements[i].tag == "a" for i in stack):
+            if elements[stack[-1]].in_link:
                 linked += len(text)
 
     def end_block() -> None:
@@ -167,6 +187,10 @@ def parse_page(source: str) -> Page:
         held.clear()
         linked = 0
 
+    def close_from(depth: int) -> None:
+        opened.subtract(elements[i].tag for i in stack[depth:])
+        del stack[depth:]
+
     at = 0
     while m := _TAG.search(source, at):
         add(source[at : m.start()])
@@ -179,9 +203,8 @@ def parse_page(source: str) -> Page:
         elif tag == "br":
             add(" ")
         if m[1]:
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if elements[stack[d]].tag == tag), 0)
-            if depth:
-                del stack[depth:]
+            if opened[tag] > 0:
+                close_from(next(d for d in range(len(stack) - 1, 0, -1) if elements[stack[d]].tag == tag))
             continue
         if tag in VOID:
             continue
@@ -189,21 +212,25 @@ def parse_page(source: str) -> Page:
             for depth in range(len(stack) - 1, 0, -1):
                 open_tag = elements[stack[depth]].tag
                 if open_tag == "p" or tag in ENDS_BEFORE.get(open_tag, ()):
-                    del stack[depth:]
+                    close_from(depth)
                     break
                 if open_tag in SCOPES:
                     break
         above = elements[stack[-1]]
         attributes = _attributes(m[3] or "")
-        in_article = any(elements[i].tag in ("article", "main") for i in stack)
         kind = ".".join([tag, *sorted(re.sub(r"\d+", "#", attributes.get("class", "")).split())])
-        path = above.path if tag in INLINE else f"{above.path}>{kind}"
-        elements.append(Element(tag, stack[-1], path, *_is_outside(tag, attributes, in_article)))
+        path = above.path if tag in INLINE else hashlib.md5(f"{above.path}>{kind}".encode()).hexdigest()
+        element = Element(tag, stack[-1], path, *_is_outside(tag, attributes, above.in_article))
+        element.in_article = above.in_article or tag in ("article", "main")
+        element.in_link = above.in_link or tag == "a"
+        element.block = above.block if tag in INLINE else len(elements)
+        elements.append(element)
         if tag in RAW and not (m[3] or "").endswith("/"):
             close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(source, at)
             at = close.end() if close else len(source)
             continue
         stack.append(len(elements) - 1)
+        opened[tag] += 1
     add(source[at:])
     end_block()
     _free_wrappers(page)
@@ -217,9 +244,9 @@ def parse_page(source: str) -> Page:
         # A paragraph speaks for the element around it.
         home = elements[i].parent if elements[i].tag in ("p", "blockquote", "pre", "li") else i
         elements[home].text += max(own, 0)
-        while i:
-            elements[i].depth_text += len(text)
-            i = elements[i].parent
+        elements[i].depth_text += len(text)
+    for e in reversed(elements[1:]):
+        elements[e.parent].depth_text += e.depth_text
     return page
 
 
@@ -256,15 +283,25 @@ def _beside(page: Page, roots: set[int]) -> set[int]:
     paragraph, or the headings above it, to the last."""
     elements = page.elements
     parents = {elements[i].parent for i in roots if elements[i].tag not in ("article", "main", "body", "html", "")}
-    spans: dict[int, tuple[int, int]] = {}
-    for b in page.paragraphs if parents else ():
-        i = page.blocks[b][0]
-        while i:
-            i = elements[i].parent
-            if i in parents:
-                spans[i] = (spans.get(i, (b, b))[0], b)
+    if not parents:
+        return set()
+    # The first and last paragraph anywhere below each element.
+    spans: list[tuple[int, int] | None] = [None] * len(elements)
+
+    def widen(i: int, first: int, last: int) -> None:
+        old = spans[i] or (first, last)
+        spans[i] = min(old[0], first), max(old[1], last)
+
+    for b in page.paragraphs:
+        widen(elements[page.blocks[b][0]].parent, b, b)
+    for i in range(len(elements) - 1, 0, -1):
+        if span := spans[i]:
+            widen(elements[i].parent, *span)
     blocks: set[int] = set()
-    for parent, (first, last) in spans.items():
+    for parent in parents:
+        if not spans[parent]:
+            continue
+        first, last = spans[parent]
         while first and elements[i := page.blocks[first - 1][0]].tag in HEADINGS and elements[i].parent == parent:
             first -= 1
         blocks.update(range(first, last + 1))
@@ -281,13 +318,10 @@ def extract_text(page: Page, path: str | None) -> str:
         found = [i for i, e in enumerate(page.elements) if e.path == best and e.text and e.tag not in INLINE]
     roots = {_widened(page, i) for i in found}
     beside = _beside(page, roots)
-    lines = []
-    for b, (i, text) in enumerate(page.blocks):
-        while i and i not in roots:
-            i = page.elements[i].parent
-        if i in roots or b in beside:
-            lines.append(text)
-    return "\n".join(lines)
+    inside = [0 in roots]
+    for i, e in enumerate(page.elements[1:], 1):
+        inside.append(i in roots or inside[e.parent])
+    return "\n".join(text for b, (i, text) in enumerate(page.blocks) if inside[i] or b in beside)
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -216,6 +216,25 @@ def test_page_text_inside_wrappers(wrapper, inner):
     assert page_text.extract_text(page, None) == "The first paragraph.\nThe second one."
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single comments-open">{}', '<body><article class="post comments-open">{}</article>', '<div class="ad-free">{}</div>',
+    '<div class="content comment-count-3">{}</div>', '<main class="comment-free">{}</main><div class="comment-list"><p>A reader.</p></div>',
+    '<article>{}</article><article class="comment"><p>A reader says a lot more than the article does.</p></article>',
+])
+def test_page_text_survives_class_names(page):
+    parts = '<h2 class="share-price">Price</h2><p class="widget-x">One.</p><div class="search-results">Two.</div>'
+    article = f'{parts if "<article>" in page else "<p>One.</p>"}<p>It grows by <math><mi>a</mi><mo>+</mo><mn>1</mn></math> a day.</p>'
+    expected = ["Price", "One.", "Two."] if "<article>" in page else ["One."]
+    text = page_text.extract_text(page_text.parse_page(page.format(article)), None)
+    assert text.split("\n") == [*expected, "It grows by a+1 a day."]
+
+
+def test_page_text_of_broken_markup():
+    """Deep nesting and open tags take time in proportion to their number."""
+    page = page_text.parse_page("<div><p>text <b>" * 20_000 + "<a " * 20_000)
+    assert page_text.extract_text(page, None).count("text") == 20_000
+
+
 def test_page_text_in_containers_side_by_side():
     intro, body = "An introduction. " * 30, "The rest of it. " * 40
     page = page_text.parse_page(
