@@ -1,31 +1,30 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-Each source's documents stand in a shuffled but repeatable order. Slots of the
-mix fall to sources by the golden-ratio sequence mapped through the sources'
-cumulative numbers of slots. Each source has its own length of a slot in words,
-so that small sources have many slots too, and every stretch of the schedule
-has nearly the target mix. A source's slots take its words in turn, starting
-over when all are used.
+Each source's documents stand in a shuffled but repeatable order, which is cut
+into blocks with equal numbers of words. The mix is a row of slots, and each slot
+takes one block. Which source fills a slot follows from the van der Corput
+sequence, mapped through the sources' cumulative numbers of slots: every stretch
+of the mix has nearly the target weights. A source's slots are ranked, and take
+its blocks in turn, starting over when all are used.
+
+Sources have block lengths of their own, so that small ones have many slots too,
+but never more than words.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mutegate.llm.textkit import count_words, text_of
 from mutegate.session import materialize
 
-GOLDEN = (math.sqrt(5) - 1) / 2
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5  # words in the mix, as a share of all words
 MOST_REPEATS = 2.0  # of a source's size
-SLOTS = 1_500_000  # slots of the mix, unless they got shorter than SLOT_WORDS
-SLOT_WORDS = 16
-LEAST_SLOTS = 2_000  # of a source, however few words it has
-RUN_LENGTH = 4096  # documents numbered in one window
+SLOTS = 1_500_000  # slots of the mix, but for the additional ones of small sources
+LEAST_SLOTS = 200  # of a source with at least as many words
+RUN_LENGTH = 4096  # rows numbered in one window
 
 
 def source_targets(
@@ -69,26 +68,22 @@ def _numbered(rows: DataFrame, group: str, cell: str, order: list, size: Column,
 
 
 def schedule(slots: DataFrame) -> DataFrame:
-    """``slot, source_no``: which source fills each slot of the mix.
-
-    ``slots`` has ``source_no`` and ``slots``, how many slots each source is to
-    fill; it gets as many but for a few. The intervals of all sources are
-    looked up by a join on a grid as fine as there are sources."""
-    spark = slots.sparkSession
-    order = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
-    ends = slots.withColumn("end", F.sum("slots").over(order))
-    total, n = ends.agg(F.max("end"), F.count("*")).first()
-    if not total:
-        return spark.createDataFrame([], "slot long, source_no long")
-    cells = max(1, 4 * n)
-    ends = ends.select("source_no", ((F.col("end") - F.col("slots")) / total).alias("lo"), (F.col("end") / total).alias("hi"))
-    ends = ends.where("hi > lo").withColumn(
-        "grid", F.explode(F.sequence(F.floor(F.col("lo") * cells), F.floor(F.col("hi") * cells)))
-    )
-    every = spark.range(total).withColumnRenamed("id", "slot")
-    every = every.withColumn("point", (F.col("slot") + 0.5) * GOLDEN % 1.0)
-    every = every.withColumn("grid", F.floor(F.col("point") * cells))
-    return every.join(ends, "grid").where("point >= lo and point < hi").select("slot", "source_no")
+    """``source_no, slot, rank`` for every slot of the mix: which source fills it,
+    and the how manieth of the source's slots it is, from 0.
+
+    ``slots`` has ``source_no``, a number for each source, and ``slots``, how many
+    it fills. With the slots of all sources in a row, the place of one in the mix
+    is its number with the bits in reverse order. That is the van der Corput
+    sequence, read from point to index; some places stay empty."""
+    before = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
+    first = slots.withColumn("first", F.coalesce(F.sum("slots").over(before), F.lit(0)))
+    total = first.agg(F.coalesce(F.sum("slots"), F.lit(0))).first()[0]
+    bits = max(1, int(total - 1).bit_length())
+    every = first.where("slots > 0").select("source_no", F.explode(F.expr("sequence(first, first + slots - 1)")).alias("number"))
+    slot = F.conv(F.reverse(F.lpad(F.bin("number"), bits, "0")), 2, 10).cast("long")
+    cells = max(1, total // RUN_LENGTH)
+    every = every.select("source_no", slot.alias("slot")).withColumn("_cell", F.floor(F.col("slot") * cells / 2**bits))
+    return _numbered(every, "source_no", "_cell", ["slot"], F.lit(1), "rank").select("source_no", "slot", "rank")
 
 
 def mix_sources(
@@ -99,43 +94,50 @@ def mix_sources(
     slots: int = SLOTS,
 ) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``, ``source``):
-    ``doc_id, size, source_size, target, taken``, where ``taken`` counts the
-    document's words in the mix, repeats included.
+    ``doc_id, size, source_size, target, taken, slot``, where ``taken`` counts the
+    document's words in the mix, repeats included, and ``slot`` is the place in
+    the mix where its first words stand (null if none do).
 
     A null text has no words, and null is a source like any other. Documents
     without words are taken 0 times. Repeated rows are documents of their own.
     Ties in the shuffled order are between equal (id, size) pairs. An empty
     table gives an empty result. Other columns are not read. The result is the
     same in every run."""
-    sized = materialize(
-        docs.select(F.col("doc_id").cast("long"), "source", count_words(text_of("text")).alias("size")), "mix_sizes"
-    )
+    sized = docs.select(F.col("doc_id").cast("long"), "source", count_words(text_of("text")).alias("size"))
+    sized = materialize(sized.withColumn("row", F.monotonically_increasing_id()), "mix_sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    targets = source_targets(sizes, weights, share, most)
+    targets = source_targets(sizes, weights, share, most).withColumn("source_no", F.row_number().over(by_name).cast("long"))
     words, n_docs = sized.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    slot_words = max(SLOT_WORDS, words * share / slots)
-    own_slots = F.greatest(F.lit(LEAST_SLOTS), F.round(F.col("target") / slot_words)).cast("long")
-    targets = targets.withColumn("slots", F.when(F.col("target") > 0, own_slots).otherwise(0))
-    targets = materialize(targets.withColumn("source_no", F.row_number().over(by_name).cast("long")), "mix_targets")
-
-    # A source's slots run through its words again and again, up to `most`
-    # times: some whole rounds, and the first words once more.
-    filled = schedule(targets).groupBy("source_no").agg(F.count("*").alias("filled"))
-    wanted = F.round(F.col("filled") * F.col("target") / F.col("slots"))
-    wanted = F.least(wanted, F.floor(F.col("source_size") * F.lit(most))).cast("long")
-    mixed = targets.join(filled, "source_no", "left").withColumn("words", F.coalesce(wanted, F.lit(0)))
-    mixed = mixed.withColumn("rounds", F.when(F.col("source_size") > 0, F.floor(F.col("words") / F.col("source_size"))).otherwise(0))
-    mixed = mixed.withColumn("rest", F.col("words") - F.col("rounds") * F.col("source_size"))
-    mixed = materialize(mixed.drop("slots", "filled", "words"), "mix_rounds")
-
-    own = sized.join(mixed, sized["source"].eqNullSafe(mixed["source"])).drop("source")
+
+    # Whole rounds take all blocks of a source, its last and shorter one too;
+    # the slots beyond take its first blocks once more.
+    even = words * share / slots
+    length = F.greatest(F.lit(1), F.least(F.lit(even), F.col("target") / LEAST_SLOTS)).cast("long")
+    targets = targets.withColumn("length", length).withColumn("blocks", F.ceil(F.col("source_size") / F.col("length")))
+    rounds = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    rest = F.round((F.col("target") - rounds * F.col("source_size")) / F.col("length"))
+    n_slots = F.least(rounds * F.col("blocks") + rest, F.floor(F.col("blocks") * F.lit(most))).cast("long")
+    targets = materialize(targets.withColumn("slots", n_slots), "mix_targets")
+
+    slot = schedule(targets.select("source_no", "slots")).join(targets.select("source_no", "blocks"), "source_no")
+    slot = slot.groupBy("source_no", (F.col("rank") % F.col("blocks")).alias("block"))
+    slot = materialize(slot.agg(F.count("*").alias("times"), F.min("slot").alias("slot")), "mix_slots")
+
+    own = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop("source", "blocks", "slots")
     shuffled = own.withColumn("_mixed", F.xxhash64("doc_id", "size"))
     shuffled = shuffled.withColumn("_cell", F.pmod("_mixed", F.lit(max(1, n_docs // RUN_LENGTH))))
     placed = _numbered(shuffled, "source_no", "_cell", ["_mixed", "doc_id"], F.col("size"), "begin")
-    once_more = F.greatest(F.lit(0), F.least("size", F.col("rest") - F.col("begin")))
-    taken = (F.col("rounds") * F.col("size") + once_more).cast("long")
-    return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+    # The blocks that a document's words stand in, and how many in each.
+    covered = F.expr("if(size > 0, sequence(begin div length, (begin + size - 1) div length), array())")
+    parts = placed.select("*", F.explode_outer(covered).alias("block")).join(slot, ["source_no", "block"], "left")
+    end = F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * F.col("length"))
+    held = end - F.greatest("begin", F.col("block") * F.col("length"))
+    found = parts.groupBy("row", "doc_id", "size", "source_size", "target").agg(
+        F.coalesce(F.sum(held * F.col("times")), F.lit(0)).cast("long").alias("taken"), F.min("slot").alias("slot")
+    )
+    return found.drop("row")
 
 
 def take_mix(docs: DataFrame) -> DataFrame:

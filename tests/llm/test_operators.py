@@ -98,6 +98,32 @@ def test_small_sources_get_their_target_beside_large_ones(spark):
     assert all(abs(r.taken / r.target - 1) < 0.01 for r in got.values())
 
 
+def test_many_tiny_sources_need_few_slots(spark):
+    made = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("one two three").alias("text"), F.col("id").cast("string").alias("source"))
+    got = source_mix.mix_sources(made).agg(F.sum("taken"), F.max("slot"), F.count("*"), F.max("taken")).first()
+    assert abs(got[0] / 9000 - 1.5) < 0.1 and got[1] < 2**14 and got[2] == 3000 and got[3] <= 6
+
+
+def test_every_stretch_of_the_schedule_has_the_target_weights(spark):
+    slots = {1: 700, 2: 200, 3: 99, 4: 1}
+    rows = source_mix.schedule(spark.createDataFrame(list(slots.items()), "source_no long, slots long")).collect()
+    order = [r.source_no for r in sorted(rows, key=lambda r: r.slot)]
+    assert {n: order.count(n) for n in slots} == slots
+    for begin in range(0, 900, 100):
+        assert abs(order[begin : begin + 100].count(1) - 70) <= 4
+    for n in slots:
+        ranked = [r["rank"] for r in sorted(rows, key=lambda r: r.slot) if r.source_no == n]
+        assert ranked == list(range(slots[n]))
+
+
+def test_the_schedule_places_the_documents(spark):
+    made = [(i, "w " * (i % 9), "ab"[i % 3 == 0]) for i in range(60)]
+    got = source_mix.mix_sources(spark.createDataFrame(made, "doc_id long, text string, source string")).collect()
+    assert all((r.slot is None) == (r.taken == 0) for r in got)
+    first = sorted(r.slot for r in got if r.taken)
+    assert len(set(first)) > 40 and first[0] == 0
+
+
 def test_fingerprints(spark, docs):
     got = {r.doc_id: r.fingerprint for r in fingerprints.fingerprint_documents(docs).collect()}
     assert got[2] == got[3] != got[4]
