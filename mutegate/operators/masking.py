@@ -7,17 +7,62 @@ rule table is broadcast (no shuffle of pieces at all); a dictionary-sized one
 is shuffle-joined on the folded piece, with AQE splitting hot words. Only the
 hits are aggregated back to one row per message, so the rewrite of
 ``content`` needs nothing but the message row and its list of hit positions.
+
+While there are few messages, the list of their hits can be broadcast, and no
+message body moves. Beyond that a filter of a fixed size, a bitmap of the hashes
+of all banned words, first tells row by row which messages may hold one. Only
+their bodies are shuffled; those of the others, most of the table, never are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mutegate.functions.casefold import fold
 from mutegate.functions.text import DEFAULT_MASK, mask_pieces, space_pieces
 
 
+MANY_MESSAGES = 2_000_000  # from which on their hits may be too many to broadcast
+FILTER_BITS = 20  # of a hash, which gives a bitmap of 128 KB
+
+
+def _two_hashes(h: Column) -> tuple[Column, Column]:
+    """Two places in the bitmap from one 64-bit hash."""
+    size = F.lit((1 << FILTER_BITS) - 1)
+    return h.bitwiseAND(size), F.shiftrightunsigned(h, 32).bitwiseAND(size)
+
+
+def has_many_messages(messages: DataFrame) -> bool:
+    """Whether the hits of the messages may be too many for a broadcast."""
+    return messages.select("seq").count() > MANY_MESSAGES
+
+
+def may_hold_rule_word(content: str, rules: DataFrame) -> Column:
+    """False for messages without any word of ``rules``; true for all others and
+    for a few more by chance, or for many if the dictionary is very large. Null
+    content holds none. The driver reads the bitmap, whatever the dictionary."""
+    h = F.xxhash64("word_fold")
+    places = rules.select(F.explode(F.array(*_two_hashes(h))).alias("place"))
+    group = F.shiftright("place", 6)
+    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    words = [0] * (1 << FILTER_BITS - 6)
+    for row in places.groupBy(group.alias("n")).agg(F.bit_or(bit).alias("bits")).collect():
+        words[row.n] = row.bits
+    bitmap = F.split(F.lit(",".join(map(str, words))), ",").cast("array<long>")
+
+    def is_set(place: Column) -> Column:
+        own = F.call_function("shiftright", F.get(bitmap, F.shiftright(place, 6)), place.bitwiseAND(F.lit(63)).cast("int"))
+        return own.bitwiseAND(F.lit(1)) == 1
+
+    def in_bitmap(h: Column) -> Column:
+        first, second = _two_hashes(h)
+        return is_set(first) & is_set(second)
+
+    hashes = F.transform(F.split(content, " "), lambda piece: F.xxhash64(fold(piece)))
+    return F.coalesce(F.exists(hashes, in_bitmap), F.lit(False))
+
+
 def pieces(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per space-delimited piece: ``seq, <carry...>, pos, token``."""
     return messages.where(F.col("content").isNotNull()).select(
@@ -63,11 +108,11 @@ def mask_messages(messages: DataFrame, rules: DataFrame, mask: str = DEFAULT_MAS
     """Rewrite ``content``: matched pieces become ``mask``, pieces are rejoined
     with single spaces (trailing spaces vanish, inner runs stay). Rows with
     null content pass unchanged; all other columns pass through."""
-    hp = hit_positions(messages, rules)
-    out = messages.join(hp, "seq", "left").withColumn(
-        "content",
-        F.when(F.col("content").isNull(), F.col("content")).otherwise(
-            mask_pieces(space_pieces("content"), "hit_pos", mask)
-        ),
+    many = has_many_messages(messages)
+    possible = may_hold_rule_word("content", rules) if many else F.lit(True)
+    found = messages.where(possible)
+    found = found.join(hit_positions(found, rules), "seq", "left").withColumn(
+        "content", mask_pieces(space_pieces("content"), "hit_pos", mask)
     )
-    return out.select(*messages.columns)
+    found = found.select(*messages.columns)
+    return messages.where(~possible).withColumn("content", F.rtrim("content")).unionByName(found) if many else found

@@ -4,7 +4,9 @@
 from three steps (``with_blocked``, ``with_route``, ``with_masks``). Messages
 are joined straight to the block edges, which AQE broadcasts while they are
 small. The hit positions of banned words come from a narrow scan of ``seq,
-content`` and are joined back by ``seq``. Each message then gets:
+content`` and are joined back by ``seq``. Where that list may be too large for a
+broadcast, only messages that may hold a banned word take part, and the others
+stay where they are. Each message then gets:
 
 - ``blocked``: its sender is on its receiver key's list (ignoring case);
 - ``route``: ``blocked``, ``delivered`` or ``invalid``;
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from mutegate.functions.text import DEFAULT_MASK, mask_pieces, space_pieces
 from mutegate.operators.blocking import AS_OF, block_edges, check_timing, with_blocked
-from mutegate.operators.masking import hit_positions
+from mutegate.operators.masking import has_many_messages, hit_positions, may_hold_rule_word
 from mutegate.operators.words import mask_rules
 
 ROUTE_BLOCKED = "blocked"
@@ -58,7 +60,7 @@ def with_route(x: DataFrame, blocked: str, route: str, reason: str) -> DataFrame
     return x.withColumn(reason, why).withColumn(route, where)
 
 
-def with_masks(
+def join_masks(
     x: DataFrame,
     messages: DataFrame,
     rules: DataFrame,
@@ -83,6 +85,28 @@ def with_masks(
     )
 
 
+def with_masks(
+    x: DataFrame,
+    messages: DataFrame,
+    rules: DataFrame,
+    mask: str,
+    route: str,
+    content: str,
+    masks: str,
+) -> DataFrame:
+    """As :func:`join_masks`; but of many messages, only delivered ones that may
+    hold a banned word take part in the join. Without a hit, nothing but trailing
+    spaces goes."""
+    if not has_many_messages(messages):
+        return join_masks(x, messages, rules, mask, route, content, masks)
+    possible = may_hold_rule_word("content", rules)
+    delivered = F.col(route) == ROUTE_DELIVERED
+    found = join_masks(x.where(delivered & possible), messages.where(possible), rules, mask, route, content, masks)
+    rest = x.where(~(delivered & possible))
+    rest = rest.withColumn(content, F.when(delivered, F.rtrim("content")).otherwise(F.col("content")))
+    return rest.withColumn(masks, F.lit(0)).unionByName(found)
+
+
 def moderate_routed(
     messages: DataFrame,
     block_updates: DataFrame | None = None,
@@ -136,7 +160,7 @@ def compare_modes(
         x = with_blocked(x, edges, timing, f"{prefix}_blocked")
         x = with_route(x, f"{prefix}_blocked", f"{prefix}_route", f"{prefix}_reason")
         rules = mask_rules(word_updates, timing, lift)
-        x = with_masks(x, messages, rules, mask, f"{prefix}_route", f"{prefix}_content", f"{prefix}_masks")
+        x = join_masks(x, messages, rules, mask, f"{prefix}_route", f"{prefix}_content", f"{prefix}_masks")
     return x.select(
         "seq",
         *[f"{p}_{c}" for p in ("first", "second") for c in ("blocked", "route", "content")],

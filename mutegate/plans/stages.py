@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mutegate.functions.text import DEFAULT_MASK, mask_pieces, space_pieces
+from mutegate.functions.text import DEFAULT_MASK
 from mutegate.operators.blocking import AS_OF, block_edges, flag_blocked
-from mutegate.operators.masking import hit_positions
+from mutegate.operators.masking import mask_messages
 from mutegate.operators.words import mask_rules
 from mutegate.plans.moderate import (
     REASON_NULL_CONTENT,
@@ -64,12 +64,9 @@ def mask_stage(
     check_mask(mask)
     if rules is None:
         rules = mask_rules(word_updates, timing, lift)
-    cols = unblocked.columns
     invalid = F.col("content").isNull()
-    x = unblocked.join(hit_positions(unblocked, rules), "seq", "left")
-    content = F.when(invalid, F.col("content")).otherwise(mask_pieces(space_pieces("content"), "hit_pos", mask))
-    return x.select(
-        *[content.alias("content") if c == "content" else F.col(c) for c in cols],
+    return mask_messages(unblocked, rules, mask).select(
+        *unblocked.columns,
         F.when(invalid, F.lit(ROUTE_INVALID)).otherwise(F.lit(ROUTE_DELIVERED)).alias("route"),
         F.when(invalid, F.lit(REASON_NULL_CONTENT)).alias("reason"),
     )
