@@ -7,7 +7,8 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from mutegate.llm import content_sort, near_duplicates, quality, segmentation, source_mix
 from mutegate.session import materialize
@@ -34,8 +35,10 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def segment(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sampled subword segmentations of every document that is left."""
-    return segmentation.encode_samples(docs)
+    """Sampled subword segmentations of every document that is left. Copies that
+    the mix took of one document are numbered, so that each is cut differently."""
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    return segmentation.encode_samples(docs, seed=F.row_number().over(same) - 1)
 
 
 STAGES = [

@@ -162,7 +162,9 @@ def score_quality(
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows that the classifier rejects."""
+    """``docs`` without the rows that the classifier rejects. Of rows that share
+    their id and text one stays; rows that share an id, a null one included, stay
+    if one of them is accepted. An empty table stays empty."""
     return keep_one_row_each(docs, score_quality(docs, labels).where("keep"), "doc_id")
 
 

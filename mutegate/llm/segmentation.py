@@ -28,7 +28,6 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +69,8 @@ class Vocabulary:
 
 @cache
 def load_vocabulary(model: bytes) -> Vocabulary:
+    import sentencepiece  # only needed where texts are cut, as all other operators run without it
+
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     edges: dict[tuple[int, int], int] = {}
     piece_of = [-1, -1]  # node 0 is none, node 1 the root
@@ -361,14 +362,15 @@ def read_model(path: str | None = None) -> bytes:
         return f.read()
 
 
-def encode_samples(docs: DataFrame, samples: int = SAMPLES, seed: int = 0, model: str | None = None) -> DataFrame:
+def encode_samples(docs: DataFrame, samples: int = SAMPLES, seed: int | Column = 0, model: str | None = None) -> DataFrame:
     """``samples`` segmentations of each row of ``docs`` (``doc_id``,
     ``text``): ``doc_id, sample, ids, log_prob, log_inclusion``.
 
     The ids of each sample decode to the whole text; only a literal U+2581
     comes back as a space, as always in SentencePiece. A text with fewer
     segmentations has fewer rows; a null or empty one has one row without ids.
-    Rows that share their id and text sample alike. An empty table gives an
+    Rows that share their id and text sample alike, unless ``seed`` is a column
+    that tells them apart. An empty table gives an
     empty result. Other columns are not read."""
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.lit(seed), "doc_id").alias("key"), text.alias("text"))
@@ -380,6 +382,8 @@ def decode_samples(encoded: DataFrame, model: str | None = None) -> DataFrame:
     content = read_model(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import sentencepiece
+
         processor = sentencepiece.SentencePieceProcessor(model_proto=content)
         for batch in batches:
             texts = processor.decode([ids or [] for ids in batch.column("ids").to_pylist()])

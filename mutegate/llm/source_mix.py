@@ -142,12 +142,15 @@ def mix_sources(
 
 def take_mix(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: a document whose words are taken about
-    ``n`` times stands there ``n`` times, and one that is not taken is gone."""
+    ``n`` times stands there ``n`` times, and one that is not taken is gone. Rows
+    without words go, and rows that share an id are taken alike."""
     mix = mix_sources(docs).where("taken > 0")
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    mix = mix.groupBy("doc_id").agg(F.max(copies).alias("_copies")).withColumnRenamed("doc_id", "_id")
-    rows = docs.join(mix, docs["doc_id"].eqNullSafe(mix["_id"]))
-    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    mix = mix.groupBy("doc_id").agg(F.max(copies).alias("copies"))
+    # As structs, so that no column name can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    rows = rows.join(mix, F.col("row.doc_id").eqNullSafe(mix["doc_id"]))
+    return rows.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def mix_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

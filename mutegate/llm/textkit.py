@@ -46,12 +46,13 @@ def count_words(text: Column) -> Column:
 def keep_one_row_each(docs: DataFrame, kept: DataFrame, key: str) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is in ``kept``, one row for each
     (key, text). Null keys match null keys. Columns and their order stay."""
-    # One key column for the join and the window, so texts are moved once.
-    named = F.coalesce(F.col(key).cast("string"), F.lit("null")).alias("_key")
-    rows = docs.select("*", named, F.sha2(text_of("text"), 256).alias("_text_sha"))
-    rows = rows.join(kept.select(named).distinct(), "_key", "left_semi")
-    first = Window.partitionBy("_key", "_text_sha").orderBy("_text_sha")
-    return rows.withColumn("_nth", F.row_number().over(first)).where("_nth = 1").select(*docs.columns)
+    # One key column for the join and the window, so texts are moved once. The
+    # rows travel as structs, so that their column names can't clash.
+    named = F.coalesce(F.col(key).cast("string"), F.lit("null")).alias("key")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), named, F.sha2(text_of("text"), 256).alias("sha"))
+    rows = rows.join(kept.select(named).distinct(), "key", "left_semi")
+    first = Window.partitionBy("key", "sha").orderBy("sha")
+    return rows.withColumn("nth", F.row_number().over(first)).where("nth = 1").select("row.*")
 
 
 def byte_chunks(col: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
