@@ -5,16 +5,20 @@ removed when the same window also starts in a document with a smaller id, so
 that one document keeps each passage.
 
 1. Each window has an anchor: the smallest hash of the six-word runs in it.
-   Equal windows have equal anchors, and neighbouring windows mostly share
-   theirs, so a fifth as many rows tell which anchors occur in two documents.
-   No other window can repeat.
-2. The Rabin-Karp hashes of the windows that are left are grouped in Spark,
-   which gives the smallest id that holds each.
-3. Each document merges its repeated windows into intervals of words and
+   Equal windows have equal anchors. Neighbouring windows mostly share theirs, and
+   form a stretch, so there are a fifth as many rows as windows. Stretches whose
+   anchor occurs in one document only can't hold a repeat.
+2. All windows of a stretch repeat if the same stretch stands in an earlier
+   document. That settles the inside of long repeats. At their ends different
+   stretches share an anchor. Of these the windows are looked at one by one, for
+   the first document of each stretch.
+3. The Rabin-Karp hashes of these windows are grouped in Spark, which gives the
+   smallest id that holds each.
+4. Each document merges its repeated windows into intervals of words and
    hashes the words that remain.
 
-Anchors and windows are aggregated before they are shuffled, so a passage that
-many documents share does not meet in one task.
+All groups are aggregated before they are shuffled, so a passage that many
+documents share does not meet in one task.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mutegate.llm.textkit import (
-    Words, join_words, rolling_sums, span_hashes, text_of, word_bytes, word_run_hashes, word_slices,
+    Words, join_words, rolling_sums, span_hashes, sums_of, text_of, word_bytes, word_slices,
 )
 from mutegate.session import materialize
 
@@ -38,21 +42,22 @@ NO_ID = (1 << 63) - 1  # a null id comes after all others
 
 
 def _windows_of(words: Words) -> tuple[np.ndarray, ...]:
-    """``(text, place, anchor, window)`` of all windows: the place is the
-    number of words before it in the text, the others are hashes."""
+    """``(text, place, first, anchor, sums)`` of all windows: the place is the
+    number of words before it in the text, ``first`` its first word in the slice,
+    and ``sums`` give the hash of any run of the slice's words."""
     counts = np.maximum(np.diff(words.first) - LENGTH + 1, 0)
     text = np.repeat(np.arange(len(counts)), counts)
     within = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    first = words.first[text] + within
+    sums = sums_of(span_hashes(rolling_sums(words.data), words.starts, words.ends))
     if not len(text):
-        return text, within, np.zeros(0, np.int64), np.zeros(0, np.int64)
-    each = span_hashes(rolling_sums(words.data), words.starts, words.ends)
-    low = word_run_hashes(each, ANCHOR)
+        return text, within, first, np.zeros(0, np.int64), sums
+    each = np.arange(len(sums) - ANCHOR)
+    low = span_hashes(sums, each, each + ANCHOR)
     # The minimum of 8 neighbours, in three doublings.
     for step in (1, 2, 4):
         low = np.minimum(low[:-step], low[step:])
-    at = words.first[text] + within
-    window = word_run_hashes(each, LENGTH)[at]
-    return text, within + words.at, low[at].view(np.int64), window.view(np.int64)
+    return text, within + words.at, first, low[first].view(np.int64), sums
 
 
 def _at(batch: pa.RecordBatch, rows: pa.Array, place: np.ndarray) -> pa.Array:
@@ -60,16 +65,18 @@ def _at(batch: pa.RecordBatch, rows: pa.Array, place: np.ndarray) -> pa.Array:
     return pa.array((batch.column("version").take(rows).to_numpy().astype(np.int64) << 32) | place)
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each stretch of windows with one anchor."""
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each stretch of windows with one anchor, with a hash of all its
+    words."""
     for batch in batches:
         for words in word_slices(batch.column("text"), word_bytes, LENGTH - 1):
-            text, place, anchor, _ = _windows_of(words)
+            text, place, first, anchor, sums = _windows_of(words)
             cut = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]))[: len(text)])
             last = np.append(cut[1:], len(text))[: len(cut)] - 1
+            stretch = span_hashes(sums, first[cut], first[last] + LENGTH).view(np.int64)
             rows = pa.array(text[cut] + words.row)
-            columns = [batch.column("rank_id").take(rows), pa.array(anchor[cut]), _at(batch, rows, place[cut])]
-            yield pa.record_batch([*columns, pa.array(last - cut, pa.int32())], ["rank_id", "anchor", "at", "more"])
+            columns = [batch.column("rank_id").take(rows), pa.array(anchor[cut]), pa.array(stretch), _at(batch, rows, place[cut])]
+            yield pa.record_batch([*columns, pa.array(last - cut, pa.int32())], ["rank_id", "anchor", "stretch", "at", "more"])
 
 
 class _Spans:
@@ -101,10 +108,11 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = _Spans(batch.column("spans"))
         for words in word_slices(batch.column("text"), word_bytes, LENGTH - 1):
-            text, place, anchor, window = _windows_of(words)
-            chosen = spans.cover(words, 0)[words.first[text] + place - words.at]
+            text, place, first, anchor, sums = _windows_of(words)
+            chosen = spans.cover(words, 0)[first]
+            window = span_hashes(sums, first[chosen], first[chosen] + LENGTH).view(np.int64)
             rows = pa.array(text[chosen] + words.row)
-            columns = [batch.column("rank_id").take(rows), pa.array(anchor[chosen]), pa.array(window[chosen])]
+            columns = [batch.column("rank_id").take(rows), pa.array(anchor[chosen]), pa.array(window)]
             yield pa.record_batch([*columns, _at(batch, rows, place[chosen])], ["rank_id", "anchor", "window", "at"])
 
 
@@ -153,22 +161,27 @@ def remove_repeated_windows(docs: DataFrame) -> DataFrame:
     version = F.shiftrightunsigned(F.hash(text), 8).alias("version")
     rows = docs.select(doc_id.alias("doc_id"), rank_id, version, text.alias("text"))
 
-    anchors = rows.drop("doc_id").mapInArrow(_anchors, "rank_id long, anchor long, at long, more int")
-    shared = anchors.groupBy("anchor").agg(F.min("rank_id").alias("least"), F.max("rank_id").alias("most"))
-    shared = materialize(shared.where("least < most").select("anchor"), "shared_anchors")
-    stretches = materialize(anchors.join(shared, "anchor").drop("anchor"), "possible_repeats")
+    stretches = rows.drop("doc_id").mapInArrow(_stretches, "rank_id long, anchor long, stretch long, at long, more int")
+    shared = stretches.groupBy("anchor").agg(
+        F.min("rank_id").alias("least"), F.max("rank_id").alias("most"), F.min("stretch").alias("one"), F.max("stretch").alias("other")
+    )
+    shared = shared.where("least < most").select("anchor", (F.col("one") != F.col("other")).alias("mixed"))
+    found = materialize(stretches.join(materialize(shared, "shared_anchors"), "anchor"), "shared_stretches")
+    # Owners are written before each join, so that Spark can split what very many
+    # texts hold over several tasks.
+    owners = materialize(found.groupBy("anchor", "stretch").agg(F.min("rank_id").alias("owner")), "stretch_owners")
+    found = found.join(owners, ["anchor", "stretch"]).where("owner < rank_id or mixed")
+    found = materialize(found.select("rank_id", "at", "more", (F.col("owner") < F.col("rank_id")).alias("repeated")), "stretches")
 
-    windows = _with_spans(rows.drop("doc_id"), stretches, "inner")
+    windows = _with_spans(rows.drop("doc_id"), found.where("not repeated"), "inner")
     windows = windows.mapInArrow(_candidates, "rank_id long, anchor long, window long, at long")
     windows = materialize(windows, "possible_windows")
-    # Written before the join, so that Spark can split a window that very many
-    # texts hold over several tasks.
     owners = windows.groupBy("anchor", "window").agg(F.min("rank_id").alias("owner"), F.count("*").alias("times"))
     owners = materialize(owners.where("times > 1").drop("times"), "window_owners")
     repeats = windows.join(owners, ["anchor", "window"]).where("owner < rank_id")
-    repeats = materialize(repeats.select("rank_id", "at"), "repeated_windows")
+    repeats = repeats.select("rank_id", "at", F.lit(0).alias("more")).union(found.where("repeated").drop("repeated"))
 
-    cut = _with_spans(rows, repeats.withColumn("more", F.lit(0)), "left").select("doc_id", "text", "spans")
+    cut = _with_spans(rows, repeats, "left").select("doc_id", "text", "spans")
     return cut.mapInArrow(_remove, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 

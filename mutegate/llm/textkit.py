@@ -207,10 +207,9 @@ def join_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[
     return joined, begins
 
 
-def word_run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Rabin-Karp hashes of all runs of ``length`` words, given a hash of each
-    word; those that reach from one text into the next included."""
+def sums_of(words: np.ndarray) -> np.ndarray:
+    """Prefix sums over a hash of each word, from which :func:`span_hashes` reads
+    the Rabin-Karp hash of any run of words."""
     sums = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * powers(len(words)), out=sums[1:])
-    n = max(len(words) - length + 1, 0)
-    return mix((sums[length:] - sums[:n]) * powers(len(words), inverse=True)[:n]) if n else sums[:0]
+    return sums

@@ -153,7 +153,7 @@ def test_long_texts_come_in_slices(monkeypatch, rows):
         assert found == whole
         windows = [0] * len(whole)
         for slice_ in textkit.word_slices(texts, textkit.word_bytes, 12):
-            text, place, _, _ = repeated_windows._windows_of(slice_)
+            text, place, *_ = repeated_windows._windows_of(slice_)
             for i, p in zip(text, place):
                 assert p == windows[slice_.row + i]
                 windows[slice_.row + i] += 1
