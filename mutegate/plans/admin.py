@@ -22,7 +22,15 @@ from mutegate.functions.casefold import fold
 from mutegate.operators.ordering import with_running
 from mutegate.session import materialize, work_dir
 from mutegate.sources import tables
-from mutegate.sources.sinks import append_log
+from mutegate.sources.sinks import append_log, append_once
+
+
+def _append(records: DataFrame, out_log: str, run: str | None) -> DataFrame:
+    """Append to a log: once if the run has a name, else at every call."""
+    if run is not None:
+        return append_once(records, out_log, run)
+    append_log(records, out_log)
+    return records
 
 
 def latest_seq(*logs: DataFrame) -> int:
@@ -51,15 +59,15 @@ def block_list_records(requests: DataFrame) -> DataFrame:
     ).select(F.col("owner").alias("key"), F.col("owner").alias("user_name"), "blocked_users")
 
 
-def publish_block_updates_job(spark: SparkSession, requests: DataFrame, after: int, out_log: str) -> DataFrame:
+def publish_block_updates_job(spark: SparkSession, requests: DataFrame, after: int, out_log: str, run: str | None = None) -> DataFrame:
     """Append the block-list records to ``out_log`` with new seqs above
-    ``after``, and return them without what the log held before."""
+    ``after``, and return them without what the log held before. With a ``run``
+    name, a repeated job appends them once."""
     # Unique and assigned per partition without a sort, so written once first.
     seq = F.lit(after + 1) + F.monotonically_increasing_id()
     recs = block_list_records(requests).withColumn("seq", seq).withColumn("sent_at", F.current_timestamp())
     recs = materialize(recs.select(*tables.BLOCK_UPDATES.names), "new_block_updates")
-    append_log(recs, out_log)
-    return recs
+    return _append(recs, out_log, run)
 
 
 def publish_block_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,11 +133,14 @@ def numbered_changes(changes: DataFrame, base: int) -> DataFrame:
     )
 
 
-def publish_word_updates_job(spark: SparkSession, requests: DataFrame, after: int, out_log: str) -> DataFrame:
+def publish_word_updates_job(spark: SparkSession, requests: DataFrame, after: int, out_log: str, run: str | None = None) -> DataFrame:
     """Append the change batches to ``out_log`` as word-rule records with new
-    seqs above ``after``. Returned are only these records, with ``batch_id``."""
+    seqs above ``after``. Returned are only these records, with ``batch_id``.
+    With a ``run`` name, a repeated job appends them once."""
     recs = numbered_changes(word_rule_changes(requests), after).withColumn("sent_at", F.current_timestamp())
     recs = materialize(recs, "new_word_updates")
+    if run is not None:  # with batch_id, which readers of the log leave out
+        return append_once(recs, out_log, run)
     append_log(recs.select(*tables.WORD_UPDATES.names), out_log)
     return recs
 
@@ -183,12 +194,11 @@ def published_messages(drafts: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
-def publish_messages_job(spark: SparkSession, drafts: DataFrame, limits: DataFrame, out_log: str) -> DataFrame:
+def publish_messages_job(spark: SparkSession, drafts: DataFrame, limits: DataFrame, out_log: str, run: str | None = None) -> DataFrame:
     """Append the drafts within quota to the message log at ``out_log`` and
-    return them, without what the log held before."""
-    published = published_messages(drafts, limits)
-    append_log(published, out_log)
-    return published
+    return them, without what the log held before. With a ``run`` name, a
+    repeated job appends them once."""
+    return _append(published_messages(drafts, limits), out_log, run)
 
 
 def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

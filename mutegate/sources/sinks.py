@@ -67,6 +67,17 @@ def append_log(records: DataFrame, path: str, fmt: str = "parquet") -> None:
     records.write.mode("append").format(fmt).save(path)
 
 
+def append_once(records: DataFrame, path: str, run: str) -> DataFrame:
+    """Append the records of a named run to a log and return them as the log
+    holds them. A run that is repeated after it had appended its records adds
+    nothing, and one that was lost while writing starts over. All runs of such a
+    log are named."""
+    spark, part = records.sparkSession, f"{path}/run={run}"
+    if not path_exists(spark, f"{part}/_SUCCESS"):
+        records.write.mode("overwrite").parquet(part)
+    return spark.read.schema(records.schema).parquet(part)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Replace partition ``batch_id=<batch_id>`` of the table at ``path``.
 
