@@ -98,3 +98,16 @@ def test_only_the_flag_may_be_at_fault(spark, scratch):
     assert {(r.seq, r.content, r.blocked) for r in got} == {(1, "a", False), (2, "b", False)}
     left = spark.read.parquet(scratch + "/flags/quarantine").collect()
     assert {(r.seq, r.reason) for r in left} == {(3, "bad_json"), (4, "bad_json"), (5, "bad_json"), (6, "null_sender")}
+
+
+def test_repeated_members_are_fine(spark):
+    # Records made up for this test.
+    values = {
+        "new_messages": b'{"x":1,"x":{"y":2},"content":"a","content":"b","sender":"user2"}',
+        "user_info": b'{"x":1,"x":2,"userName":"user1","blockedUsers":["user2"]}',
+    }
+    rows = [(i, t, 0, 0, None, b"user1", v) for i, (t, v) in enumerate(values.items())]
+    raw = spark.createDataFrame(rows, tables.WIRE_RECORDS)
+    assert [(r.content, r.sender) for r in wire.decode_messages(raw).collect()] == [("b", "user2")]
+    assert [r.blocked_users for r in wire.decode_block_updates(raw).collect()] == [["user2"]]
+    assert wire.quarantine(raw).isEmpty()
