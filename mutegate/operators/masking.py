@@ -8,6 +8,10 @@ is shuffle-joined on the folded piece, with AQE splitting hot words. Only the
 hits are aggregated back to one row per message, so the rewrite of
 ``content`` needs nothing but the message row and its list of hit positions.
 
+Words that were banned and lifted many times are not tried against each of
+those bans: their changes and occurrences are put into one order, in which the
+number of bans in force is carried forward.
+
 While there are few messages, the list of their hits can be broadcast, and no
 message body moves. Beyond that a filter of a fixed size, a bitmap of the hashes
 of all banned words, first tells row by row which messages may hold one. Only
@@ -21,8 +25,9 @@ from pyspark.sql import functions as F
 
 from mutegate.functions.casefold import fold
 from mutegate.functions.text import DEFAULT_MASK, mask_pieces, space_pieces
+from mutegate.operators.ordering import bucket_spec, with_running
 
-
+MANY_BANS = 16  # of one word, from which on its occurrences are not compared with each
 MANY_MESSAGES = 2_000_000  # from which on their hits may be too many to broadcast
 FILTER_BITS = 20  # of a hash, which gives a bitmap of 128 KB
 
@@ -90,6 +95,17 @@ def matched_pieces(messages: DataFrame, rules: DataFrame, carry: tuple[str, ...]
     piece's own columns, so the token as written and any carried message
     columns need no join back."""
     p = folded_pieces(messages, carry)
+    ended = rules.where(F.col("hi").isNotNull())  # none unless lifts are honoured
+    often = ended.groupBy("word_fold").count().where(F.col("count") >= MANY_BANS).select("word_fold")
+    if often.isEmpty():
+        return _compared_pieces(p, rules)
+    of_often = p.join(often, F.col("word") == F.col("word_fold"), "left_semi")
+    in_order = _ordered_pieces(of_often, rules.join(often, "word_fold", "left_semi"), bucket_spec(messages, "seq"))
+    return _compared_pieces(p, rules.join(often, "word_fold", "left_anti")).unionByName(in_order)
+
+
+def _compared_pieces(p: DataFrame, rules: DataFrame) -> DataFrame:
+    """Pieces that a rule masks, each compared with all rules of its word."""
     r = rules.select("word_fold", F.col("lo").alias("r_lo"), F.col("hi").alias("r_hi"))
     cond = (
         (F.col("word") == F.col("word_fold"))
@@ -99,6 +115,20 @@ def matched_pieces(messages: DataFrame, rules: DataFrame, carry: tuple[str, ...]
     return p.join(r, cond, "left_semi")
 
 
+def _ordered_pieces(p: DataFrame, rules: DataFrame, spec: tuple[int, int, int] | None) -> DataFrame:
+    """As :func:`_compared_pieces`, from the number of bans in force at each
+    piece. At equal ``seq`` a ban has already ended and none has begun yet."""
+    if spec is None:
+        return p.where("false")
+    begins = F.struct(F.coalesce("lo", F.lit(spec[0] - 1)).alias("seq"), F.lit(2).alias("_turn"), F.lit(1).alias("_bans"))
+    ends = F.struct(F.col("hi").alias("seq"), F.lit(0).alias("_turn"), F.lit(-1).alias("_bans"))
+    changes = rules.select(F.col("word_fold").alias("word"), F.explode(F.array(begins, ends)).alias("change"))
+    changes = changes.select("word", "change.*").where(F.col("seq").isNotNull())
+    merged = p.withColumns({"_turn": F.lit(1), "_bans": F.lit(0)}).unionByName(changes, allowMissingColumns=True)
+    counted = with_running(merged, ["word"], ["seq", "_turn"], "_bans", "sum", "_in_force", True, spec)
+    return counted.where((F.col("_turn") == 1) & (F.col("_in_force") > 0)).select(*p.columns)
+
+
 def hit_positions(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """``seq, hit_pos`` (array of masked positions) for messages with a hit."""
     return matched_pieces(messages, rules).groupBy("seq").agg(F.collect_list("pos").alias("hit_pos"))
