@@ -1,6 +1,7 @@
 """Toxicity scores from a learned lexicon that also catches misspelled terms.
 
-1. The lexicon is learned from labelled documents: word beginnings that toxic
+1. The lexicon is learned from labelled documents: word beginnings, whole short
+   words, and in scripts without spaces any run of characters, that toxic
    documents have and others don't.
 2. The terms form a trie. Levenshtein automata for one edit, intersected with
    the trie and made deterministic, give one transition table; numpy drives
@@ -20,7 +21,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mutegate.llm.logistic import fit_logistic
@@ -32,10 +33,16 @@ TRAINING_ROWS = 20_000  # most labelled documents that the final score is fitted
 TABLE_TERMS = 150  # terms in one automaton
 LEAST_DOCUMENTS = 5  # labelled documents in which a word beginning must stand to be tested
 FALSE_TERMS = 0.05  # share of the terms that may be there by chance
-SHORTEST, LONGEST = 4, 12  # characters of a term
+SHORTEST, LONGEST = 4, 12  # characters of a word beginning; shorter words are terms as a whole
+SHORTEST_RUN, LONGEST_RUN = 2, 6  # characters of a term in a script without spaces
 EDITS_FROM = 5  # shorter terms must be spelled exactly
 WINDOW = 60  # characters on either side of a hit that count as its context
 
+END = " "  # closes the terms that must be whole words
+# Thai and Lao, Burmese, Khmer, Japanese, and Chinese characters stand without spaces.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x3FFFF))
+UNSPACED_CLASS = "".join(f"{chr(a)}-{chr(b)}" for a, b in UNSPACED)
+
 OPENING, CLOSING = "\"“„«‘", "\"”“»’"
 REPORTING = ("said", "says", "wrote", "called", "quote", "quoted", "word", "term", "dit", "sagte", "dijo")
 
@@ -51,9 +58,29 @@ def _by_chance(bad: int, good: int, share: float) -> float:
     return sum(math.exp(log(k)) for k in range(bad, n + 1))
 
 
+def _candidates(text: str) -> Column:
+    """What may be a term in a lower-case text, repeats included."""
+
+    def beginnings(words: Column, shortest: int, longest: int) -> Column:
+        lengths = lambda w: F.sequence(F.lit(shortest), F.least(F.length(w), F.lit(longest)))
+        return F.flatten(F.transform(words, lambda w: F.transform(lengths(w), lambda k: F.substring(w, F.lit(1), k))))
+
+    words = F.array_distinct(F.split(text, rf"[^\p{{L}}\p{{N}}]+|[{UNSPACED_CLASS}]+"))
+    short = F.filter(words, lambda w: F.length(w).between(2, SHORTEST - 1))
+    runs = F.array_distinct(F.regexp_extract_all(text, F.lit(f"[{UNSPACED_CLASS}]{{{SHORTEST_RUN},}}"), F.lit(0)))
+    places = lambda r: F.sequence(F.lit(1), F.length(r) - SHORTEST_RUN + 1)
+    ends = F.flatten(F.transform(runs, lambda r: F.transform(places(r), lambda i: F.substring(r, i, F.lit(LONGEST_RUN)))))
+    return F.concat(
+        beginnings(F.filter(words, lambda w: F.length(w) >= SHORTEST), SHORTEST, LONGEST),
+        F.transform(short, lambda w: F.concat(w, F.lit(END))),
+        beginnings(F.array_distinct(ends), SHORTEST_RUN, LONGEST_RUN),
+    )
+
+
 def learn_lexicon(labelled: DataFrame) -> list[str]:
-    """Terms from a bounded table of ``text`` and ``toxic``: beginnings of
-    words, extended as long as nearly all their documents still have them. All
+    """Terms from a bounded table of ``text`` and ``toxic``: beginnings of words
+    or runs, extended as long as nearly all their documents still have them, and
+    short words, which end with a space. All
     are kept that toxic documents have far more often than chance explains, by
     the test of Benjamini and Hochberg.
 
@@ -63,10 +90,8 @@ def learn_lexicon(labelled: DataFrame) -> list[str]:
     long_words = F.filter(words, lambda w: F.length(w) >= 8)
     sketch = F.coalesce(F.array_min(F.transform(long_words, lambda w: F.xxhash64(w))), F.xxhash64("text"))
     labelled = labelled.withColumn("sketch", sketch).dropDuplicates(["sketch"]).drop("sketch")
-    words = F.filter(words, lambda w: F.length(w) >= SHORTEST)
-    lengths = lambda w: F.sequence(F.lit(SHORTEST), F.least(F.length(w), F.lit(LONGEST)))
-    starts = F.flatten(F.transform(words, lambda w: F.transform(lengths(w), lambda k: F.substring(w, F.lit(1), k))))
-    rows = labelled.select("toxic", F.explode(F.array_distinct(starts)).alias("term"))
+    rows = labelled.select("toxic", F.lower("text").alias("text"))
+    rows = rows.select("toxic", F.explode(F.array_distinct(_candidates("text"))).alias("term"))
     counts = rows.groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     bad, good = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not bad or not good:
@@ -82,7 +107,7 @@ def learn_lexicon(labelled: DataFrame) -> list[str]:
         longer[term[:-1]].append(term)
     terms: set[str] = set()
     for start in sorted(found, key=lambda t: (len(t), t)):
-        if any(start[:k] in terms for k in range(SHORTEST, len(start) + 1)):
+        if any(start[:k] in terms for k in range(1, len(start) + 1)):
             continue
         while next_ones := [t for t in longer[start] if found[t] >= 0.95 * found[start]]:
             start = next_ones[0]
@@ -98,23 +123,25 @@ def compile_automaton(terms: list[str], edits_from: int = EDITS_FROM) -> tuple[n
     automaton that accepts up to one edit, as a deterministic table.
 
     ``next[state, letter]`` has one column for each of ``letters``, one for
-    any other character of a word and one for the word's end. ``found[state]``
+    any other character of a word and one for the word's end. Short terms and those
+    in scripts without spaces must be spelled exactly. ``found[state]``
     is 0 or codes the best term that ends there: ``1 + term`` with an edit,
     ``1 + len(terms) + term`` without. State 0 is dead, 1 is the start."""
-    letters = "".join(sorted(set("".join(terms))))
+    letters = "".join(sorted(set("".join(terms)) - {END}))
+    can_differ = [len(term) >= edits_from and not _is_unspaced(term[0]) for term in terms]
     children: list[dict[str, int]] = [{}]
     ends: dict[int, int] = {}
     editable = [False]  # whether a term long enough for an edit goes through the node
     for i, term in enumerate(terms):
         node = 0
         for c in term:
-            editable[node] |= len(term) >= edits_from
+            editable[node] |= can_differ[i]
             if c not in children[node]:
                 children[node][c] = len(children)
                 children.append({})
                 editable.append(False)
             node = children[node][c]
-        editable[node] |= len(term) >= edits_from
+        editable[node] |= can_differ[i]
         ends[node] = i
 
     def with_missing_letters(state: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
@@ -136,24 +163,27 @@ def compile_automaton(terms: list[str], edits_from: int = EDITS_FROM) -> tuple[n
         codes = (
             1 + ends[node] + (0 if edits else len(terms))
             for node, edits in state
-            if node in ends and not (edits and len(terms[ends[node]]) < edits_from)
+            if node in ends and not (edits and not can_differ[ends[node]])
         )
         return max(codes, default=0)
 
+    def at_end(state: frozenset[tuple[int, int]]) -> frozenset[tuple[int, int]]:
+        return frozenset((children[node][END], 0) for node, edits in state if not edits and END in children[node])
+
     start = with_missing_letters({(0, 0)})
     number, rows, found = {frozenset(): 0, start: 1}, [[0] * (len(letters) + 2)], [0, best(start)]
     states = [frozenset(), start]
     at = 1
     while at < len(states):
         row = []
-        for c in (*letters, "\0"):
-            after = step(states[at], c)
+        for c in (*letters, "\0", END):
+            after = at_end(states[at]) if c == END else step(states[at], c)
             if after not in number:
                 number[after] = len(states)
                 states.append(after)
                 found.append(best(after))
             row.append(number[after])
-        rows.append([*row, 0])
+        rows.append(row)
         at += 1
     return np.array(rows, np.int32), np.array(found, np.int32), letters
 
@@ -163,24 +193,35 @@ def _symbols() -> np.ndarray:
     return np.fromiter((not (chr(i).isalnum() or chr(i).isspace()) for i in range(0x110000)), bool, 0x110000)
 
 
+def _is_unspaced(c: str) -> bool:
+    return any(a <= ord(c) <= b for a, b in UNSPACED)
+
+
+@cache
+def _unspaced_characters() -> np.ndarray:
+    return np.fromiter((_is_unspaced(chr(i)) for i in range(0x110000)), bool, 0x110000)
+
+
 @cache
 def _word_characters() -> np.ndarray:
-    return np.fromiter((chr(i).isalnum() for i in range(0x110000)), bool, 0x110000)
+    return np.fromiter((chr(i).isalnum() for i in range(0x110000)), bool, 0x110000) | _unspaced_characters()
 
 
 def find_terms(chars: np.ndarray, table: np.ndarray, found: np.ndarray, letters: str) -> tuple[np.ndarray, np.ndarray]:
     """``(positions, codes)`` of the words in ``chars`` (code points) that
-    begin with a term: all words go through the automaton side by side.
+    begin with a term: all words go through the automaton side by side. In scripts
+    without spaces a word may begin at every character.
 
     A single symbol inside a word, as in ``st*pid``, counts as a wrong letter.
     What follows it is a word of its own, too; of hits that overlap in this way
     the better one stays."""
-    solid = _word_characters()[chars]
+    chars = np.append(chars, np.uint32(ord("\n")))  # the last word ends, too
+    solid, unspaced = _word_characters()[chars], _unspaced_characters()[chars]
     inside_word = solid.copy()
     inside_word[1:-1] |= _symbols()[chars[1:-1]] & solid[:-2] & solid[2:]
     kind = np.where(inside_word, _classes(letters)[chars], len(letters) + 1)
     opens = solid.copy()
-    opens[1:] &= ~solid[:-1]
+    opens[1:] &= ~solid[:-1] | unspaced[1:] | unspaced[:-1]
     start = np.flatnonzero(opens)
     code, reach = np.zeros(len(start), np.int32), start.copy()
     alive, state = np.arange(len(start)), np.ones(len(start), np.int32)
@@ -189,6 +230,9 @@ def find_terms(chars: np.ndarray, table: np.ndarray, found: np.ndarray, letters:
         at = start[alive] + step
         inside = at < len(chars)
         alive, state, at = alive[inside], state[inside], at[inside]
+        ended = np.where(solid[at] & ~unspaced[at], 0, found[table[state, -1]])  # a symbol or another script ends it as well
+        better = ended > code[alive]
+        code[alive[better]], reach[alive[better]] = ended[better], at[better] - 1
         state = table[state, kind[at]]
         running = state > 0
         alive, state, at = alive[running], state[running], at[running]

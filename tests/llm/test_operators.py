@@ -207,6 +207,40 @@ def test_automaton_finds_terms_with_one_edit():
     assert toxicity.is_quoted('he said "idiot" to me', 9) and not toxicity.is_quoted("you idiot, leave", 4)
 
 
+def test_automaton_equals_plain_edit_distance():
+    import numpy as np
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    rng = random.Random(8)
+    word = lambda shortest, longest: "".join(rng.choices("abc", k=rng.randint(shortest, longest)))
+    terms = sorted({word(5, 7) for _ in range(12)} | {"cab ", "ba "})
+    table = toxicity.compile_automaton(terms)
+    for w in (word(2, 9) for _ in range(3000)):
+        least = [min(edits(t, w[:k]) for k in range(len(w) + 1)) if t[-1] != " " else 2 * (t[:-1] != w) for t in terms]
+        got = toxicity.find_terms(np.array([ord(c) for c in w], np.uint32), *table)[1].tolist()
+        exact, near = ([i for i, n in enumerate(least) if n == k] for k in (0, 1))
+        assert got == ([1 + len(terms) + max(exact)] if exact else [1 + max(near)] if near else [])
+
+
+@pytest.mark.parametrize("slur", ["zog", "坏蛋", "ควายโง่"])
+def test_short_terms_and_scripts_without_spaces(spark, slur):
+    """The three-letter slur is invented."""
+    rng = random.Random(9)
+    plain = lambda: "".join(rng.choices("天地人大小山水火木金", k=20)) if slur[0] != "z" else words(rng.random(), 20) + " zogging"
+    glue = " " if slur[0] == "z" else ""
+    made = [(i, plain() + (f"{glue}{slur}{glue}" if i % 2 else glue) + plain(), i % 2) for i in range(200)]
+    made = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    got = toxicity.score_toxicity(made.drop("toxic"), made.where("doc_id < 120").select("doc_id", "toxic")).collect()
+    assert all((r.score >= 0.7) == (r.doc_id % 2 == 1) for r in got)
+
+
 def test_lexicon_keeps_all_telling_terms(spark):
     """200 invented slurs, each in 15 of 3000 toxic documents."""
     slurs = ["".join(random.Random(i).choices("klmnopqrstuvwxyz", k=7)) for i in range(200)]
