@@ -167,6 +167,32 @@ def test_surrogates_for_domestic_numbers_and_names_in_context(spark):
     assert got[1].text.startswith("Dear Mr. ") and ", Dr " in got[1].text
 
 
+def test_surrogates_leave_clean_text_alone(spark):
+    texts = ["See https://example.org/how-to-install-python-3-on-ubuntu and load_training_batch_v2.", "2018-2019 2020-2021, 2024-01-02 2024-01-03",
+             "Dear Valued Customer, Hello Kitty is a brand.", "Order 4111111111111112 of New York", "The New York Times met its goal."]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(made, "secret").collect()}
+    assert [got[i].text for i in range(5)] == texts and not any(r.n_replaced for r in got.values())
+
+
+def test_surrogates_follow_persons(spark):
+    """Made-up persons, a made-up key and a card number that is reserved for tests."""
+    texts = ["Maria Jonas came. Dr. Jonas spoke, and Maria's talk was good.", "MARIA JONAS", "Priya Raman met Kwame Mensah. Priya left.",
+             "Card 4111 1111 1111 1111, key sk-9f8e7d6c5b4a39281706f5e4."]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(made, "secret").collect()}
+    first, last = got[0].text.split()[:2]
+    assert first in surrogates.FIRST_NAMES[0].split() and first != "Maria" and last != "Jonas"
+    assert got[0].text == f"{first} {last} came. Dr. {last} spoke, and {first}'s talk was good." and got[0].n_replaced == 3
+    assert got[1].text == f"{first} {last}".upper()
+    met = got[2].text.replace(".", "").split()
+    assert met[0] == met[5] and not set(met) & {"Priya", "Raman", "Kwame", "Mensah"} and met[2] == "met"
+    card = got[3].text[5:24]
+    digits = [int(d) for d in card.replace(" ", "")][::-1]
+    assert card != "4111 1111 1111 1111" and card[4] == card[9] == " "
+    assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0 and "9f8e" not in got[3].text
+
+
 def test_surrogates_of_many_values_stay_distinct(spark):
     """Short made-up surnames soon want the same surrogate."""
     names = [f"Anna {a}{b}" for a in "ABCDEFGH" for b in "abcdefghij"]
