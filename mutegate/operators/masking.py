@@ -27,7 +27,7 @@ from mutegate.functions.casefold import fold
 from mutegate.functions.text import DEFAULT_MASK, mask_pieces, space_pieces
 from mutegate.operators.ordering import bucket_spec, with_running
 
-MANY_BANS = 16  # of one word, from which on its occurrences are not compared with each
+MANY_BANS = 200  # of one word, from which on a second pass costs less than comparing its occurrences with each
 MANY_MESSAGES = 2_000_000  # from which on their hits may be too many to broadcast
 FILTER_BITS = 20  # of a hash, which gives a bitmap of 128 KB
 
