@@ -3,10 +3,10 @@
 ``moderate_routed`` is the single plan behind every moderation job, built
 from three steps (``with_blocked``, ``with_route``, ``with_masks``). Messages
 are joined straight to the block edges, which AQE broadcasts while they are
-small. The hit positions of banned words come from a narrow scan of ``seq,
-content`` and are joined back by ``seq``. Where that list may be too large for a
-broadcast, only messages that may hold a banned word take part, and the others
-stay where they are. Each message then gets:
+small. Banned words are looked up where the messages are. If there are too many
+for that, their hit positions come from a narrow scan of ``seq, content`` and are
+joined back by ``seq``; where that list may be too large for a broadcast, only
+messages that may hold a banned word take part. Each message then gets:
 
 - ``blocked``: its sender is on its receiver key's list (ignoring case);
 - ``route``: ``blocked``, ``delivered`` or ``invalid``;
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from mutegate.functions.text import DEFAULT_MASK, mask_pieces, space_pieces
 from mutegate.operators.blocking import AS_OF, block_edges, check_timing, with_blocked
 from mutegate.operators.masking import has_many_messages, hit_positions, may_hold_rule_word
+from mutegate.operators.rule_index import banned_positions
 from mutegate.operators.words import mask_rules
 
 ROUTE_BLOCKED = "blocked"
@@ -94,13 +95,21 @@ def with_masks(
     content: str,
     masks: str,
 ) -> DataFrame:
-    """As :func:`join_masks`; but of many messages, only delivered ones that may
-    hold a banned word take part in the join. Without a hit, nothing but trailing
-    spaces goes."""
+    """As :func:`join_masks`, but no message moves while each task can hold all
+    rules. With more rules and many messages, only delivered ones that may hold a
+    banned word take part in the join. Without a hit, nothing but trailing spaces
+    goes."""
+    delivered = F.col(route) == ROUTE_DELIVERED
+    positions = banned_positions(rules)
+    if positions is not None:
+        hits = f"_{content}_hits"
+        x = x.withColumn(hits, positions(F.when(delivered, F.col("content"))))
+        masked = F.when(F.size(hits) > 0, mask_pieces(space_pieces("content"), hits, mask)).otherwise(F.rtrim("content"))
+        x = x.withColumn(content, F.when(delivered, masked).otherwise(F.col("content")))
+        return x.withColumn(masks, F.coalesce(F.size(hits), F.lit(0))).drop(hits)
     if not has_many_messages(messages):
         return join_masks(x, messages, rules, mask, route, content, masks)
     possible = may_hold_rule_word("content", rules)
-    delivered = F.col(route) == ROUTE_DELIVERED
     found = join_masks(x.where(delivered & possible), messages.where(possible), rules, mask, route, content, masks)
     rest = x.where(~(delivered & possible))
     rest = rest.withColumn(content, F.when(delivered, F.rtrim("content")).otherwise(F.col("content")))
