@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mutegate.operators import rule_index
 from mutegate.operators.blocking import AS_OF, SNAPSHOT
 from mutegate.operators.rule_index import RuleIndex, banned_positions
-from mutegate.plans.moderate import moderate_routed
+from mutegate.plans.moderate import compare_modes, moderate_routed
 from mutegate.streaming.events import tag_events
 from mutegate.streaming.moderation import ModerationStream
 
@@ -74,3 +74,7 @@ def test_a_stream_with_lifts_moves_no_message(spark, logs, scratch):
     handler = ModerationStream(scratch + "/lifts/state", scratch + "/lifts/out", lift=True)
     handler.store_rules(events, 0)
     assert not moved_by_seq(handler.route(spark, events, 0))
+
+
+def test_comparing_two_modes_moves_no_message(logs):
+    assert not moved_by_seq(compare_modes(*logs, (AS_OF, False), (SNAPSHOT, False)))
