@@ -78,3 +78,7 @@ def test_a_stream_with_lifts_moves_no_message(spark, logs, scratch):
 
 def test_comparing_two_modes_moves_no_message(logs):
     assert not moved_by_seq(compare_modes(*logs, (AS_OF, False), (SNAPSHOT, False)))
+
+
+def test_lifts_move_no_message(logs):
+    assert not moved_by_seq(moderate_routed(*logs, lift=True))
