@@ -10,6 +10,7 @@ from mutegate.operators import rule_index
 from mutegate.operators.blocking import AS_OF, SNAPSHOT
 from mutegate.operators.rule_index import RuleIndex, banned_positions
 from mutegate.plans.moderate import compare_modes, moderate_routed
+from mutegate.plans.reports import count_masked_tokens
 from mutegate.streaming.events import tag_events
 from mutegate.streaming.moderation import ModerationStream
 
@@ -82,3 +83,7 @@ def test_comparing_two_modes_moves_no_message(logs):
 
 def test_lifts_move_no_message(logs):
     assert not moved_by_seq(moderate_routed(*logs, lift=True))
+
+
+def test_counting_masks_moves_no_message(spark, data_dir):
+    assert not moved_by_seq(count_masked_tokens(spark, f"{data_dir}/sf0.001"))
