@@ -26,6 +26,8 @@ AS_OF = "as_of"
 SNAPSHOT = "snapshot"
 TIMINGS = (AS_OF, SNAPSHOT)
 
+MOST_EDGES = 2_000_000  # that each executor holds, at some 100 bytes each
+
 
 def check_timing(timing: str) -> str:
     if timing not in TIMINGS:
@@ -140,16 +142,23 @@ def block_edges(block_updates: DataFrame) -> DataFrame:
     )
 
 
+def _held_by_all(edges: DataFrame) -> DataFrame:
+    """``edges``, to be broadcast unless there are too many. The size of the log,
+    by which Spark would decide, says little about them: most updates repeat what
+    the list already holds."""
+    return F.broadcast(edges) if edges.count() <= MOST_EDGES else edges
+
+
 def with_blocked(messages: DataFrame, edges: DataFrame, timing: str = AS_OF, name: str = "blocked") -> DataFrame:
     """Add boolean column ``name``: the message's key blocks its sender.
 
     Messages are joined straight to the edges, reduced to one row per pair so
-    that no message multiplies. With edges that fit a broadcast the message
-    bodies stay where they are, however many messages are blocked."""
+    that no message multiplies. Up to ``MOST_EDGES`` of them the message bodies
+    stay where they are, however many messages are blocked."""
     check_timing(timing)
     first = edges.groupBy(F.col("key").alias("_key"), F.col("blocked").alias("_user")).agg(F.min("since").alias("_since"))
     out = messages.withColumn("_folded", fold("sender"))
-    out = out.join(first, (F.col("key") == F.col("_key")) & (F.col("_folded") == F.col("_user")), "left")
+    out = out.join(_held_by_all(first), (F.col("key") == F.col("_key")) & (F.col("_folded") == F.col("_user")), "left")
     hit = F.col("_since") < F.col("seq") if timing == AS_OF else F.col("_key").isNotNull()
     return out.withColumn(name, F.coalesce(hit, F.lit(False))).drop("_key", "_user", "_since", "_folded")
 
