@@ -4,6 +4,7 @@ import pytest
 
 from mutegate.operators import blocking
 from mutegate.operators.blocking import AS_OF, SNAPSHOT, block_edges, with_blocked
+from mutegate.plans.moderate import moderate_routed
 
 
 @pytest.fixture
@@ -38,3 +39,9 @@ def test_too_many_edges_for_a_broadcast_block_alike(logs, long_logs, monkeypatch
     assert not moves_messages(held) and moves_messages(joined)
     assert sorted(held.collect(), key=str) == sorted(joined.collect(), key=str)
     assert sorted(r.seq for r in held.where("blocked").collect()) == blocked
+
+
+def test_lifts_with_a_long_block_log_move_no_message(logs, long_logs):
+    routed = moderate_routed(*logs, lift=True)
+    assert not moves_messages(routed)
+    assert {r.seq: r.content for r in routed.where("route = 'delivered'").collect()} == {1: "spam", 3: "***", 10: "a"}
