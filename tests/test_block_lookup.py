@@ -5,6 +5,7 @@ import pytest
 from mutegate.operators import blocking
 from mutegate.operators.blocking import AS_OF, SNAPSHOT, block_edges, with_blocked
 from mutegate.plans.moderate import moderate_routed
+from mutegate.plans.reports import count_masked_tokens
 
 
 @pytest.fixture
@@ -45,3 +46,7 @@ def test_lifts_with_a_long_block_log_move_no_message(logs, long_logs):
     routed = moderate_routed(*logs, lift=True)
     assert not moves_messages(routed)
     assert {r.seq: r.content for r in routed.where("route = 'delivered'").collect()} == {1: "spam", 3: "***", 10: "a"}
+
+
+def test_counting_masks_with_a_long_block_log_moves_no_message(spark, data_dir, long_logs):
+    assert not moves_messages(count_masked_tokens(spark, f"{data_dir}/sf0.001"))
