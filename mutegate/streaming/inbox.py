@@ -5,12 +5,14 @@ The delivered sink of a moderation stream is a folder of Parquet files, one
 ``batch_id`` partition per moderation micro-batch; a file stream over it
 starts from the earliest file. Each inbox micro-batch is written as its own
 partition (replays overwrite it), and readers drop copies by ``seq``, which
-a replayed moderation batch can leave when it rewrites its files.
+a replayed moderation batch can leave when it rewrites its files. Copies are
+looked for by ``seq`` alone, so that without any no message body moves.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mutegate.plans.jobs import inbox
@@ -48,6 +50,16 @@ def read_delivered_stream(spark: SparkSession, out_dir: str, max_files_per_trigg
     return reader.parquet(out_dir + "/sinks/route=delivered")
 
 
+def without_copies(messages: DataFrame) -> DataFrame:
+    """One row per ``seq``. Only messages that have copies are compared."""
+    copied = messages.groupBy(F.col("seq").alias("_copied")).count().where(F.col("count") > 1).select("_copied")
+    if copied.isEmpty():
+        return messages
+    same = F.col("seq").eqNullSafe(F.col("_copied"))
+    once = messages.join(copied, same, "left_anti")
+    return once.unionByName(messages.join(copied, same, "left_semi").dropDuplicates(["seq"]))
+
+
 class InboxStream:
     """``foreachBatch`` handler appending delivered messages to the inbox."""
 
@@ -55,7 +67,7 @@ class InboxStream:
         self.inbox_dir = inbox_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(inbox(batch).dropDuplicates(["seq"]), self.inbox_dir, batch_id)
+        write_batch(without_copies(inbox(batch)), self.inbox_dir, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.inbox_dir, INBOX).drop("batch_id").dropDuplicates(["seq"])
+        return without_copies(read_batches(spark, self.inbox_dir, INBOX).drop("batch_id"))
