@@ -12,6 +12,9 @@ Each micro-batch of the tagged event stream is handled in ``foreachBatch``:
    (``route=blocked``, ``route=delivered`` or ``unblocked``, and
    ``route=invalid`` as the quarantine), plus a row of counters.
 
+Messages are moderated while they are written and never cached; what a batch
+counts, and the blocks it adds by itself, are read from the rows it wrote.
+
 Every write replaces its ``batch_id`` partition (dynamic overwrite), so a
 batch replayed after a failure rewrites the same rows instead of appending
 them twice, and the state it reads is exactly the state before the stop.
@@ -41,12 +44,13 @@ from mutegate.functions.text import DEFAULT_MASK
 from mutegate.operators.blocking import AS_OF, block_edges
 from mutegate.operators.words import latest_word_flags, mask_rules
 from mutegate.plans.feedback import auto_block_records
-from mutegate.plans.moderate import ROUTE_BLOCKED, ROUTE_DELIVERED, moderate_routed
-from mutegate.plans.stages import block_stage, mask_stage
-from mutegate.sources.sinks import list_versions, read_batches, write_batch
-from mutegate.streaming.events import MESSAGE_FIELDS, block_updates_of, messages_of, word_updates_of
+from mutegate.plans.moderate import ROUTE_BLOCKED, ROUTE_DELIVERED, ROUTE_INVALID, moderate_routed
+from mutegate.plans.stages import ROUTE_UNBLOCKED, block_stage, mask_stage
+from mutegate.sources.sinks import list_versions, path_exists, read_batches, write_batch
+from mutegate.streaming.events import KIND_MESSAGE, MESSAGE_FIELDS, block_updates_of, messages_of, word_updates_of
 
 STAGES = ("full", "block", "mask")
+ROUTES = (ROUTE_BLOCKED, ROUTE_DELIVERED, ROUTE_UNBLOCKED, ROUTE_INVALID)
 
 
 def _first_edges(edges: DataFrame) -> DataFrame:
@@ -209,48 +213,57 @@ class ModerationStream:
 
     # -- per batch -------------------------------------------------------------
 
-    def route(self, spark: SparkSession, events: DataFrame, batch_id: int) -> DataFrame:
+    def route(self, spark: SparkSession, events: DataFrame, batch_id: int, updates: DataFrame | None = None) -> DataFrame:
+        """The messages of ``events`` with their verdict. ``updates`` may give its
+        rule rows apart, which saves reading all messages for them."""
         msgs = messages_of(events)
+        updates = events if updates is None else updates
         if self.stage == "full":
             routed = moderate_routed(
-                msgs, edges=self.edges(spark, batch_id), rules=self.rules(spark, batch_id, events), mask=self.mask
+                msgs, edges=self.edges(spark, batch_id), rules=self.rules(spark, batch_id, updates), mask=self.mask
             )
         elif self.stage == "block":
             routed = block_stage(msgs, edges=self.edges(spark, batch_id))
         else:
-            routed = mask_stage(msgs, rules=self.rules(spark, batch_id, events), mask=self.mask)
+            routed = mask_stage(msgs, rules=self.rules(spark, batch_id, updates), mask=self.mask)
         return routed
 
+    def written(self, spark: SparkSession, batch_id: int, routes: tuple[str, ...] = ROUTES) -> DataFrame:
+        """The sink rows of one batch, without a look at other batches."""
+        base = self.out_dir + "/sinks"
+        paths = [p for p in (f"{base}/route={r}/batch_id={batch_id}" for r in routes) if path_exists(spark, p)]
+        if not paths:
+            return spark.createDataFrame([], sink_schema())
+        return spark.read.schema(sink_schema()).option("basePath", base).parquet(*paths)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = batch.persist()
+        updates = batch.where(F.col("kind") != KIND_MESSAGE).persist()
         try:
-            self.store_rules(events, batch_id)
-            routed = self.route(spark, events, batch_id).persist()
-            try:
-                sink = routed.select(*MESSAGE_FIELDS, "reason", "route").withColumn("batch_id", F.lit(batch_id).cast("long"))
-                (
-                    sink.write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("route", "batch_id")
-                    .parquet(self.out_dir + "/sinks")
-                )
-                keyed = F.col("key").isNotNull()
-                counters = routed.agg(
-                    F.count(F.lit(1)).cast("long").alias("expected"),
-                    F.count_if(keyed & (F.col("route") == ROUTE_BLOCKED)).cast("long").alias("blocked"),
-                    F.count_if(keyed & (F.col("route") == ROUTE_DELIVERED)).cast("long").alias("processed"),
-                )
-                write_batch(counters, self.out_dir + "/counters", batch_id)
-                if self.auto_block and self.stage == "full":
-                    recs = auto_block_records(routed)
-                    write_batch(recs, self.out_dir + "/feedback_records", batch_id)
-                    fb = block_edges(recs.select(F.col("source_seq").alias("seq"), "key", "user_name", "blocked_users"))
-                    write_batch(fb, self._feedback_path(), batch_id)
-            finally:
-                routed.unpersist()
+            self.store_rules(updates, batch_id)
+            routed = self.route(spark, batch, batch_id, updates)
+            sink = routed.select(*MESSAGE_FIELDS, "reason", "route").withColumn("batch_id", F.lit(batch_id).cast("long"))
+            (
+                sink.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("route", "batch_id")
+                .parquet(self.out_dir + "/sinks")
+            )
         finally:
-            events.unpersist()
+            updates.unpersist()
+        keyed = F.col("key").isNotNull()
+        counters = self.written(spark, batch_id).agg(
+            F.count(F.lit(1)).cast("long").alias("expected"),
+            F.count_if(keyed & (F.col("route") == ROUTE_BLOCKED)).cast("long").alias("blocked"),
+            F.count_if(keyed & (F.col("route") == ROUTE_DELIVERED)).cast("long").alias("processed"),
+        )
+        write_batch(counters, self.out_dir + "/counters", batch_id)
+        if self.auto_block and self.stage == "full":
+            recs = auto_block_records(self.written(spark, batch_id, (ROUTE_DELIVERED,)))
+            write_batch(recs, self.out_dir + "/feedback_records", batch_id)
+            recs = read_feedback_records(spark, self.out_dir, batch_id)
+            fb = block_edges(recs.select(F.col("source_seq").alias("seq"), "key", "user_name", "blocked_users"))
+            write_batch(fb, self._feedback_path(), batch_id)
 
 
 def start(
@@ -276,9 +289,10 @@ def read_sink(spark: SparkSession, out_dir: str, route: str) -> DataFrame:
     return df.where(F.col("route") == route)
 
 
-def read_feedback_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Block-list records the feedback generated, over all micro-batches."""
-    return read_batches(spark, out_dir + "/feedback_records", FEEDBACK_RECORDS).drop("batch_id")
+def read_feedback_records(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Block-list records the feedback generated, over all micro-batches or in one."""
+    records = read_batches(spark, out_dir + "/feedback_records", FEEDBACK_RECORDS)
+    return (records if batch_id is None else records.where(F.col("batch_id") == batch_id)).drop("batch_id")
 
 
 def read_counters(spark: SparkSession, out_dir: str) -> DataFrame:
