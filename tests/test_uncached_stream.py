@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mutegate.sources import tables
 from mutegate.streaming.events import KIND_MESSAGE, tag_events
-from mutegate.streaming.moderation import ModerationStream, read_sink
+from mutegate.streaming.moderation import ModerationStream, read_counters, read_sink
 
 
 @pytest.fixture
@@ -42,3 +42,12 @@ def test_moderation_caches_no_message(spark, events, cached, scratch):
     assert {r.seq: r.content for r in read_sink(spark, base + "/out", "delivered").collect()} == {
         1: "*** *** ***", 5: "some ***", 7: "hello"
     }
+
+
+def test_counting_caches_no_message(spark, events, cached, scratch):
+    base = scratch + "/uncached_counts"
+    handler = ModerationStream(base + "/state", base + "/out")
+    handler(events, 0)
+    handler(events.where("false"), 1)
+    assert not holds_messages(cached)
+    assert tuple(read_counters(spark, base + "/out").first()) == (5, 1, 2, 2, False)
