@@ -51,3 +51,12 @@ def test_counting_caches_no_message(spark, events, cached, scratch):
     handler(events.where("false"), 1)
     assert not holds_messages(cached)
     assert tuple(read_counters(spark, base + "/out").first()) == (5, 1, 2, 2, False)
+
+
+def test_a_replayed_batch_caches_no_message_and_counts_once(spark, events, cached, scratch):
+    base = scratch + "/uncached_replay"
+    for _ in range(2):
+        ModerationStream(base + "/state", base + "/out")(events, 0)
+    assert not holds_messages(cached)
+    assert read_sink(spark, base + "/out", "delivered").count() == 3
+    assert read_counters(spark, base + "/out").first().expected == 5
