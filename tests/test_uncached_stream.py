@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mutegate.sources import tables
 from mutegate.streaming.events import KIND_MESSAGE, tag_events
-from mutegate.streaming.moderation import ModerationStream, read_counters, read_sink
+from mutegate.streaming.moderation import ModerationStream, read_counters, read_feedback_records, read_sink
 
 
 @pytest.fixture
@@ -60,3 +60,13 @@ def test_a_replayed_batch_caches_no_message_and_counts_once(spark, events, cache
     assert not holds_messages(cached)
     assert read_sink(spark, base + "/out", "delivered").count() == 3
     assert read_counters(spark, base + "/out").first().expected == 5
+
+
+def test_feedback_caches_no_message(spark, events, cached, scratch):
+    base = scratch + "/uncached_feedback"
+    handler = ModerationStream(base + "/state", base + "/out", auto_block=True)
+    handler(events, 0)
+    handler(events.where("seq = 5"), 1)
+    assert not holds_messages(cached)
+    assert [tuple(r) for r in read_feedback_records(spark, base + "/out").collect()] == [(1, "ann", "ann", ["bob"])]
+    assert [r.seq for r in read_sink(spark, base + "/out", "blocked").where("batch_id = 1").collect()] == [5]
