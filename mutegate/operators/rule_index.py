@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from mutegate.functions.casefold import fold
 
@@ -63,7 +64,10 @@ class RuleIndex:
 
 def banned_positions(rules: DataFrame) -> Callable[[Column], Column] | None:
     """A function from message content to the positions that ``rules`` mask in it
-    (none for null), for rows with a ``seq``. None if there are too many rules."""
+    (none for null), for rows with a ``seq``. None if there are too many rules, or
+    if their bounds are not plain numbers, as positions in a broker's log are not."""
+    if rules.schema["lo"].dataType != LongType():
+        return None
     found = rules.select("word_fold", "lo", "hi").limit(MOST_RULES + 1).toArrow()
     if found.num_rows > MOST_RULES:
         return None
