@@ -2,8 +2,8 @@
 
 ``moderate_routed`` is the single plan behind every moderation job, built
 from three steps (``with_blocked``, ``with_route``, ``with_masks``). Messages
-are joined straight to the block edges, which AQE broadcasts while they are
-small. Banned words are looked up where the messages are. If there are too many
+are joined straight to the block edges, which are broadcast unless there are
+millions. Banned words are looked up where the messages are. If there are too many
 for that, their hit positions come from a narrow scan of ``seq, content`` and are
 joined back by ``seq``; where that list may be too large for a broadcast, only
 messages that may hold a banned word take part. Each message then gets:
