@@ -10,6 +10,8 @@ whole fold stays a native, codegen-friendly column expression.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +49,11 @@ FOLD_EXCEPTIONS = [
 _FROM = "".join(chr(a) for a, _ in FOLD_EXCEPTIONS)
 _TO = "".join(chr(b) for _, b in FOLD_EXCEPTIONS)
 
+# Of these characters only İ becomes two in lower case; the others can be rewritten afterwards too.
+_DOTTED_I = chr(0x0130)
+_LOWERED = {a: b for a, b in FOLD_EXCEPTIONS if chr(a) != _DOTTED_I}
+_ANY_LOWERED = "[" + "".join(map(chr, _LOWERED)) + "]"
+
 
 def fold(col: Column | str) -> Column:
     """Per-character simple case fold of a string column (null stays null)."""
@@ -54,6 +61,19 @@ def fold(col: Column | str) -> Column:
     return F.lower(F.translate(c, _FROM, _TO))
 
 
+def half_fold(text: Column) -> Column:
+    """The part of the fold that is quick on long texts. :func:`finish_fold` does
+    the rest, for which each word of many texts need be looked at once only."""
+    return F.lower(F.replace(text, F.lit(_DOTTED_I), F.lit("i")))
+
+
+def finish_fold(words: pa.Array) -> pa.Array:
+    """The folds of words cut from texts that :func:`half_fold` returned."""
+    rest = pc.match_substring_regex(words, _ANY_LOWERED)
+    folded = [word.translate(_LOWERED) for word in words.filter(rest).to_pylist()]
+    return pc.replace_with_mask(words, rest, pa.array(folded, words.type))
+
+
 def fold_sql(expr: str) -> str:
     """The same fold as a SQL expression string, for ``F.expr`` and lambdas."""
     frm = _FROM.replace("'", "\\'")

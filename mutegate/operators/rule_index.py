@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from mutegate.functions.casefold import fold
+from mutegate.functions.casefold import finish_fold, half_fold
 
 MOST_RULES = 1_000_000  # that each task holds, at some 60 bytes each
 
@@ -49,16 +49,17 @@ class RuleIndex:
         first = np.searchsorted(self.changes, word * self.size)
         return self.in_force[np.searchsorted(self.changes, word * self.size + place)] > self.in_force[first]
 
-    def positions(self, folded: pa.Array, seq: pa.Array) -> pa.Array:
-        """Per message the 0-based positions of its banned pieces."""
-        pieces = pc.split_pattern(folded, " ")
-        word = pc.index_in(pieces.flatten(), value_set=self.words)
+    def positions(self, texts: pa.Array, seq: pa.Array) -> pa.Array:
+        """Per message, half folded, the 0-based positions of its banned pieces."""
+        pieces = pc.split_pattern(texts, " ")
+        distinct = pieces.flatten().dictionary_encode()
+        word = pc.index_in(finish_fold(distinct.dictionary), value_set=self.words).take(distinct.indices)
         at = np.flatnonzero(word.is_valid())
         starts = pieces.offsets.to_numpy()
         message = np.searchsorted(starts, at, "right") - 1
         banned = self.is_banned(word.take(pa.array(at)).to_numpy().astype(np.int64), seq.fill_null(0).to_numpy()[message])
         at, message = at[banned], message[banned]
-        ends = np.searchsorted(message, np.arange(len(folded) + 1))
+        ends = np.searchsorted(message, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(at - starts[message], pa.int32()))
 
 
@@ -74,7 +75,7 @@ def banned_positions(rules: DataFrame) -> Callable[[Column], Column] | None:
     index = RuleIndex(found)
 
     @F.arrow_udf("array<int>")
-    def positions(folded: pa.Array, seq: pa.Array) -> pa.Array:
-        return index.positions(folded, seq)
+    def positions(texts: pa.Array, seq: pa.Array) -> pa.Array:
+        return index.positions(texts, seq)
 
-    return lambda content: positions(fold(F.when(F.col("seq").isNotNull(), content)), F.col("seq"))
+    return lambda content: positions(half_fold(F.when(F.col("seq").isNotNull(), content)), F.col("seq"))

@@ -81,6 +81,12 @@ def test_comparing_two_modes_moves_no_message(logs):
     assert not moved_by_seq(compare_modes(*logs, (AS_OF, False), (SNAPSHOT, False)))
 
 
+def test_lifts_rewrite_no_whole_message(logs):
+    """Rare letters are folded word by word, each word of a batch once."""
+    plan = moderate_routed(*logs, lift=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert "positions(" in plan and not any("positions(" in line and "translate(CASE" in line for line in plan.splitlines())
+
+
 def test_lifts_move_no_message(logs):
     assert not moved_by_seq(moderate_routed(*logs, lift=True))
 

@@ -1,6 +1,6 @@
 import pytest
 
-from mutegate.functions.casefold import fold
+from mutegate.functions.casefold import FOLD_EXCEPTIONS, finish_fold, fold, half_fold
 from mutegate.functions.text import dot_pieces, letter_runs, space_pieces
 
 
@@ -57,3 +57,11 @@ def test_fold_matches_java_simple_case_mapping(spark):
 def test_fold_of_words(spark):
     df = spark.createDataFrame([("ΟΔΟΣ",), ("straße",), ("İstanbul",), ("ſ",)], "w string")
     assert [r.f for r in df.select(fold("w").alias("f")).collect()] == ["οδοσ", "straße", "istanbul", "s"]
+
+
+def test_fold_in_two_steps_equals_the_fold(spark):
+    """For every character in the middle, at both ends and alone in a word."""
+    chars = [chr(c) for c in range(0x21, 0x2FFF)] + [chr(c) for pair in FOLD_EXCEPTIONS for c in pair] + ["i\u0307", "İ\u0307"]
+    df = spark.createDataFrame([(w,) for c in chars for w in (c, f"{c}a", f"a{c}", f"A{c}B")], "w string")
+    got = df.select(fold("w").alias("whole"), half_fold(df.w).alias("half")).toArrow().combine_chunks()
+    assert finish_fold(got["half"].combine_chunks()).to_pylist() == got["whole"].to_pylist()
