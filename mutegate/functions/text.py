@@ -62,6 +62,13 @@ def count_exact(pieces: Column | str, token: str) -> Column:
     return F.size(F.filter(_col(pieces), lambda t: t == F.lit(token)))
 
 
+def count_pieces(content: Column | str, token: str) -> Column:
+    """Number of pieces of a message exactly equal to ``token``. Only messages that
+    hold it somewhere are cut into pieces."""
+    c = _col(content)
+    return F.when(~c.contains(token), F.lit(0)).otherwise(count_exact(space_pieces(c), token))
+
+
 def letter_runs(text: Column | str) -> Column:
     """Maximal runs of Unicode letters (general category L), case kept."""
     return F.regexp_extract_all(_col(text), F.lit(r"\p{L}+"), 0)

@@ -1,7 +1,7 @@
 import pytest
 
 from mutegate.functions.casefold import FOLD_EXCEPTIONS, finish_fold, fold, half_fold
-from mutegate.functions.text import dot_pieces, letter_runs, space_pieces
+from mutegate.functions.text import count_pieces, dot_pieces, letter_runs, space_pieces
 
 
 @pytest.mark.parametrize(
@@ -65,3 +65,9 @@ def test_fold_in_two_steps_equals_the_fold(spark):
     df = spark.createDataFrame([(w,) for c in chars for w in (c, f"{c}a", f"a{c}", f"A{c}B")], "w string")
     got = df.select(fold("w").alias("whole"), half_fold(df.w).alias("half")).toArrow().combine_chunks()
     assert finish_fold(got["half"].combine_chunks()).to_pylist() == got["whole"].to_pylist()
+
+
+def test_count_pieces(spark):
+    texts = ["*** a ***", "***, (***)", "", None, "a b", " ***  ", "****"]
+    df = spark.createDataFrame([(t,) for t in texts], "c string")
+    assert [r.n for r in df.select(count_pieces("c", "***").alias("n")).collect()] == [2, 0, 0, None, 0, 1, 0]
