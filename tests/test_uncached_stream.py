@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from mutegate.session import RECOMMENDED_CONF
 from mutegate.sources import tables
 from mutegate.streaming.events import KIND_MESSAGE, tag_events
-from mutegate.streaming.moderation import ModerationStream, read_counters, read_feedback_records, read_sink
+from mutegate.streaming.moderation import ROUTES, ModerationStream, read_counters, read_feedback_records, read_sink
 
 
 @pytest.fixture
@@ -70,3 +71,7 @@ def test_feedback_caches_no_message(spark, events, cached, scratch):
     assert not holds_messages(cached)
     assert [tuple(r) for r in read_feedback_records(spark, base + "/out").collect()] == [(1, "ann", "ann", ["bob"])]
     assert [r.seq for r in read_sink(spark, base + "/out", "blocked").where("batch_id = 1").collect()] == [5]
+
+
+def test_no_message_is_sorted_by_route_to_be_written():
+    assert int(RECOMMENDED_CONF["spark.sql.maxConcurrentOutputFileWriters"]) >= len(ROUTES)
