@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mutegate.functions.casefold import fold
-from mutegate.functions.text import DEFAULT_MASK, count_exact, space_pieces
+from mutegate.functions.text import DEFAULT_MASK, count_pieces
 from mutegate.plans.jobs import MESSAGE_COLUMNS
 from mutegate.plans.moderate import (
     REASON_NULL_CONTENT, ROUTE_BLOCKED, ROUTE_DELIVERED, ROUTE_INVALID, moderate_routed,
@@ -37,7 +37,7 @@ THRESHOLD = 2
 
 
 def _qualifies(content_col: str = "content") -> F.Column:
-    return (count_exact(space_pieces(content_col), DEFAULT_MASK) > THRESHOLD) & F.col("receiver").isNotNull()
+    return (count_pieces(content_col, DEFAULT_MASK) > THRESHOLD) & F.col("receiver").isNotNull()
 
 
 def auto_block_records(routed: DataFrame) -> DataFrame:

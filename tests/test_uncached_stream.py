@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from mutegate.plans.feedback import auto_block_records
 from mutegate.session import RECOMMENDED_CONF
 from mutegate.sources import tables
 from mutegate.streaming.events import KIND_MESSAGE, tag_events
@@ -75,3 +76,9 @@ def test_feedback_caches_no_message(spark, events, cached, scratch):
 
 def test_no_message_is_sorted_by_route_to_be_written():
     assert int(RECOMMENDED_CONF["spark.sql.maxConcurrentOutputFileWriters"]) >= len(ROUTES)
+
+
+def test_feedback_cuts_only_messages_with_a_mask(spark, events, scratch):
+    routed = ModerationStream(scratch + "/none", scratch + "/none").written(spark, 0)
+    plan = auto_block_records(routed)._jdf.queryExecution().optimizedPlan().toString()
+    assert "NOT Contains(content" in plan
