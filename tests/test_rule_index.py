@@ -81,10 +81,22 @@ def test_comparing_two_modes_moves_no_message(logs):
     assert not moved_by_seq(compare_modes(*logs, (AS_OF, False), (SNAPSHOT, False)))
 
 
+def rewrites_whole_messages(frame):
+    """Whether rare letters are folded message by message, not once for each word."""
+    lookups = [x for x in frame._jdf.queryExecution().optimizedPlan().toString().splitlines() if "positions(" in x]
+    assert lookups
+    return any("translate(CASE" in x for x in lookups)
+
+
 def test_lifts_rewrite_no_whole_message(logs):
-    """Rare letters are folded word by word, each word of a batch once."""
-    plan = moderate_routed(*logs, lift=True)._jdf.queryExecution().optimizedPlan().toString()
-    assert "positions(" in plan and not any("positions(" in line and "translate(CASE" in line for line in plan.splitlines())
+    assert not rewrites_whole_messages(moderate_routed(*logs, lift=True))
+
+
+def test_a_restarted_stream_rewrites_no_whole_message(spark, logs, scratch):
+    events = tag_events(logs[0].withColumn("sent_at", F.lit(None).cast("timestamp")), *logs[1:])
+    ModerationStream(scratch + "/again/state", scratch + "/again/out")(events, 0)
+    again = ModerationStream(scratch + "/again/state", scratch + "/again/out")
+    assert not rewrites_whole_messages(again.route(spark, events, 0))
 
 
 def test_lifts_move_no_message(logs):
