@@ -28,7 +28,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mutegate.llm.textkit import mix, powers
@@ -36,6 +36,7 @@ from mutegate.llm.textkit import mix, powers
 SAMPLES = 2
 CHUNK_CHARS = 1 << 18
 SPACE = "▁"  # stands for a space in pieces
+NO_CHAR = np.uint32(0x1FFFFF)  # beyond Unicode
 MODEL_FILE = "piece_bpe_32k.model"
 
 SCHEMA = "doc_id long, sample int, ids array<int>, log_prob double, log_inclusion double"
@@ -56,14 +57,16 @@ class Vocabulary:
         """The node after each ``node`` on ``char``, 0 where there is none."""
         key = (node.astype(np.uint64) << np.uint64(21)) | char.astype(np.uint64)
         slot = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(self.shift)).astype(np.int64)
-        out = np.zeros(len(key), np.int32)
-        todo = np.arange(len(key))
+        seen = self.keys[slot]
+        match = seen == key
+        out = self.values[slot] * match
+        todo = np.flatnonzero(~match & (seen != 0))
         while len(todo):
+            slot[todo] = (slot[todo] + 1) % len(self.keys)
             seen = self.keys[slot[todo]]
             match = seen == key[todo]
             out[todo[match]] = self.values[slot[todo[match]]]
             todo = todo[~match & (seen != 0)]
-            slot[todo] = (slot[todo] + 1) % len(self.keys)
         return out
 
 
@@ -101,84 +104,98 @@ def load_vocabulary(model: bytes) -> Vocabulary:
 @dataclass
 class Lattice:
     """Arcs of distinct words; those that leave place ``i`` of the joined
-    words are ``first[i]`` to ``first[i + 1]``."""
+    words are ``first[i]`` to ``last[i]``, shortest first."""
 
     first: np.ndarray
+    last: np.ndarray
     length: np.ndarray
-    piece: np.ndarray  # -1: no piece, spelled in bytes
-    weight: np.ndarray
+    piece: np.ndarray  # -1: no piece, spelled in several bytes
     share: np.ndarray  # probability of the arc, given its place
 
 
 def build_lattice(chars: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> Lattice:
-    """``chars`` holds the words back to back, ``ends`` each one's end."""
+    """``chars`` holds the words, ``ends`` each one's end: a place with a character
+    that no piece has, so that none goes on into the next word."""
     n = len(chars)
-    left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(n)  # characters to the word's end
-    found: list[tuple[np.ndarray, np.ndarray]] = []
-    place, node = np.arange(n), np.ones(n, np.int32)
-    count = np.zeros(n, np.int64)
-    while len(place):
-        step = len(found)
-        inside = left[place] > step
-        place, node = place[inside], node[inside]
-        node = vocabulary.follow(node, chars[place + step])
-        place, node = place[node > 0], node[node > 0]
+    left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(n)  # characters to the word's end
+    # Places at the same distance from the end, and so their arcs, lie side by side.
+    order = np.argsort(left.astype(np.uint16) if left.max() < 1 << 16 else left, kind="stable")[len(ends) :]
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    at, reached, node = np.arange(len(order)), order, np.ones(len(order), np.int32)
+    count = np.zeros(len(order), np.int64)
+    while len(at):
+        node = vocabulary.follow(node, chars[reached])
+        on = np.flatnonzero(node)
+        at, reached, node = at[on], reached[on] + 1, node[on]
         piece = vocabulary.piece[node]
-        hit = piece >= 0
-        at, piece = place[hit], piece[hit]
-        if step == 0:
-            alone = np.full(n, -1, np.int32)
-            alone[at] = piece
-            at, piece = np.arange(n), alone
-        found.append((at, piece))
-        count[at] += 1
-    first = np.concatenate([[0], np.cumsum(count)])
-    length, pieces = np.zeros(first[-1], np.int32), np.zeros(first[-1], np.int32)
-    filled = first[:-1].copy()
-    for step, (at, piece) in enumerate(found):
-        length[filled[at]], pieces[filled[at]] = step + 1, piece
-        filled[at] += 1
+        hit = np.flatnonzero(piece >= 0)
+        if found:
+            found.append((at[hit], reached[hit], piece[hit]))
+        else:
+            alone = np.full(len(order), -1, np.int32)
+            alone[at[hit]] = piece[hit]
+            found.append((np.arange(len(order)), order + 1, alone))
+        count[found[-1][0]] += 1
+    begin = np.concatenate([[0], np.cumsum(count)])
+    after, pieces = np.zeros(begin[-1], np.int64), np.zeros(begin[-1], np.int32)
+    length = np.zeros(begin[-1], np.int32)
+    free = begin[:-1].copy()
+    for step, (place, reached, piece) in enumerate(found):
+        arc = free[place]
+        after[arc], pieces[arc], length[arc] = reached, piece, step + 1
+        free[place] = arc + 1
     rarest = vocabulary.weight[np.isfinite(vocabulary.weight)].min()
-    weight = np.where(pieces >= 0, vocabulary.weight[pieces], 2 * rarest)
+    total = np.append(vocabulary.weight, 2 * rarest)[pieces]
+    plain = np.flatnonzero((found[0][2] < 0) & (chars[order] < 128))
+    pieces[begin[plain]] = vocabulary.byte_ids[chars[order[plain]]]
 
     # Backward pass: the mass of all paths from each place to its word's end,
     # for all places at the same distance from the end at once.
-    mass = np.zeros(n + 1)
-    by_left = np.argsort(left, kind="stable")
-    cuts = np.searchsorted(left[by_left], np.arange(1, (left.max() if n else 0) + 2))
-    total = np.zeros(first[-1])
-    for a, b in zip(cuts, cuts[1:]):
-        at = by_left[a:b]
-        best = np.full(len(at), -np.inf)
-        for k in range(int(count[at].max()) if len(at) else 0):
-            some = np.flatnonzero(count[at] > k)
-            arc = first[at[some]] + k
-            rest = np.where(length[arc] < left[at[some]], mass[at[some] + length[arc]], 0.0)
-            total[arc] = weight[arc] + rest
-            best[some] = np.logaddexp(best[some], total[arc])
-        mass[at] = best
-    share = np.exp(total - np.repeat(mass[:-1], count))
-    return Lattice(first, length, pieces, weight, share)
+    mass = np.zeros(n)
+    cuts = np.cumsum(np.bincount(left)[1:]).tolist()
+    for a, b in zip([0, *cuts], cuts):
+        x, y = begin[a], begin[b]
+        total[x:y] += mass[after[x:y]]
+        mass[order[a:b]] = np.logaddexp.reduceat(total[x:y], begin[a:b] - x)
+    share = np.exp(total - np.repeat(mass[order], count))
+    first, last = np.zeros(n, np.int64), np.zeros(n, np.int64)
+    first[order], last[order] = begin[:-1], begin[1:] - 1
+    return Lattice(first, last, length, pieces, share)
 
 
-def _uniform(key: np.ndarray, place: np.ndarray, sample: int) -> np.ndarray:
+def _stream(key: np.ndarray, sample: int) -> np.ndarray:
+    """What :func:`_draw` needs to know of a row's key."""
+    return mix(key + np.uint64(2 * sample + 1))
+
+
+def _draw(stream: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Random numbers within (0, 1), fixed by their arguments."""
-    h = mix(mix(key + np.uint64(2 * sample + 1)) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    h = mix(stream + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     return ((h >> np.uint64(12)).astype(float) + 0.5) / 2.0**52
 
 
+def _uniform(key: np.ndarray, place: np.ndarray, sample: int) -> np.ndarray:
+    return _draw(_stream(key, sample), place)
+
+
 def _choose(lattice: Lattice, at: np.ndarray, u: np.ndarray) -> np.ndarray:
     """One arc for each place, drawn by its share."""
-    arc, last = lattice.first[at], lattice.first[at + 1] - 1
-    todo = np.arange(len(at))
-    u = u.copy()
+    chosen, last = lattice.first[at], lattice.last[at]
+    arc, todo = chosen, np.arange(len(at))
     while len(todo):
-        share = lattice.share[arc[todo]]
-        on = (u[todo] >= share) & (arc[todo] < last[todo])
-        u[todo[on]] -= share[on]
-        todo = todo[on]
-        arc[todo] += 1
-    return arc
+        share = lattice.share[arc]
+        on = np.flatnonzero((u >= share) & (arc < last))
+        u, arc, last, todo = u[on] - share[on], arc[on] + 1, last[on], todo[on]
+        chosen[todo] = arc
+    return chosen
+
+
+def _highest(values: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` highest values, highest first, equal ones in order."""
+    if k >= len(values):
+        return np.argsort(-values, kind="stable")
+    among = np.flatnonzero(values >= np.partition(values, -k)[-k])
+    return among[np.argsort(-values[among], kind="stable")[:k]]
 
 
 def _below(location: np.ndarray, bound: np.ndarray, u: np.ndarray) -> np.ndarray:
@@ -212,26 +229,30 @@ def sample_segmentations(
     word = mix((sums[end] - sums[start]) * powers(n + 1, inverse=True)[start])
     _, one, kind = np.unique(word, return_index=True, return_inverse=True)
     sizes = (end - start)[one]
-    ends = np.cumsum(sizes)
-    source = np.repeat(start[one] - (ends - sizes), sizes) + np.arange(ends[-1])
-    lattice = build_lattice(chars[source], ends, vocabulary)
+    ends = np.cumsum(sizes + 1) - 1
+    source = np.repeat(start[one] - (ends - sizes), sizes + 1) + np.arange(ends[-1] + 1)
+    joined = np.append(chars, NO_CHAR)[source]
+    joined[ends] = NO_CHAR
+    lattice = build_lattice(joined, ends, vocabulary)
     # What turns a place in the texts into the same place of its distinct word.
-    to_word = np.repeat((ends - sizes)[kind] - start, end - start)
-    word_end = np.repeat(end, end - start)
-    row = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    to_word = (ends - sizes)[kind] - start
+    word_row = np.searchsorted(bounds, start, "right") - 1
     keys = keys.astype(np.uint64)
 
-    def complete(path: np.ndarray, at: np.ndarray, sample: int) -> None:
-        """Draw the rest of the words from the places ``at``, side by side."""
+    def complete(path: np.ndarray, at: np.ndarray, words: np.ndarray, sample: int) -> None:
+        """Draw the rest of ``words`` from the places ``at``, side by side."""
+        stream = _stream(keys, 3 * sample)[word_row[words]]
+        origin, shift, stop = bounds[word_row[words]], to_word[words], end[words]
         while len(at):
-            arc = _choose(lattice, at + to_word[at], _uniform(keys[row[at]], at - bounds[row[at]], 3 * sample))
+            arc = _choose(lattice, at + shift, _draw(stream, at - origin))
             path[at] = arc
-            after = at + lattice.length[arc]
-            at = after[after < word_end[at]]
+            at = at + lattice.length[arc]
+            on = np.flatnonzero(at < stop)
+            at, stream, origin, shift, stop = at[on], stream[on], origin[on], shift[on], stop[on]
 
     some = np.flatnonzero(np.diff(bounds))
     paths = [np.full(n, -1, np.int64)]
-    complete(paths[0], start.copy(), 0)
+    complete(paths[0], start, np.arange(len(start)), 0)
     value = np.zeros(len(texts))
     value[some] = -np.log(-np.log(_uniform(keys[some], np.zeros(len(some)), 1)))
     # Per text: the parts of the lattice that are still closed, best first, as
@@ -247,34 +268,37 @@ def sample_segmentations(
         share = lattice.share[arc]
         run = np.cumsum(np.log(share))
         cut = np.searchsorted(on, bounds)
+        row = np.repeat(np.arange(len(texts)), np.diff(cut))
         before = np.concatenate([[0.0], run])
-        so_far = before[:-1] - before[cut[row[on]]]
+        so_far = before[:-1] - before[cut[row]]
         with np.errstate(divide="ignore"):
             location = so_far + np.log(np.maximum(1 - share, 0.0) * (share < 1 - 1e-12))
-        parts = _below(location, value[row[on]], _uniform(keys[row[on]], on - bounds[row[on]], 3 * sample + 2))
+        parts = _below(location, value[row], _draw(_stream(keys, 3 * sample + 2)[row], on - bounds[row]))
+        ids, spelled_by = lattice.piece[arc], chars[on]
+        fresh = np.searchsorted(on, begins)
         scores.append({})
         for i in current.tolist():
             a, b = cut[i], cut[i + 1]
-            ids = lattice.piece[arc[a:b]]
-            scores[sample][i] = (_with_bytes(ids, chars[on[a:b]], vocabulary), float(before[b] - before[a]), float(value[i]))
-            fresh = np.flatnonzero(on[a:b] >= begins[i]) + a
-            top = fresh[np.argsort(-parts[fresh], kind="stable")[: k - sample]]
-            for t in top.tolist():
+            spelled_out = _with_bytes(ids[a:b], spelled_by[a:b], vocabulary)
+            scores[sample][i] = (spelled_out, float(before[b] - before[a]), float(value[i]))
+            for t in (_highest(parts[fresh[i] : b], k - sample) + fresh[i]).tolist():
                 if np.isfinite(parts[t]):
                     heapq.heappush(closed[i], (-float(parts[t]), sample, int(on[t]), (int(arc[t]),)))
         if sample + 1 == k:
             break
         path = np.full(n, -1, np.int64)
-        going, resume = [], []
-        for i in current.tolist():
-            if not closed[i]:
-                continue
-            score, parent, place, taken = heapq.heappop(closed[i])
+        going, resume, unfinished = [], [], []
+        opened = [(i, *heapq.heappop(closed[i])) for i in current.tolist() if closed[i]]
+        rows, places = np.array([(i, place) for i, _, _, place, _ in opened], np.int64).reshape(-1, 2).T
+        picks, again = (_uniform(keys[rows], places - bounds[rows], 3 * sample + c) for c in (1001, 2002))
+        within = np.searchsorted(start, places, "right") - 1
+        arcs, stops = (x[places + to_word[within]].tolist() for x in (lattice.first, lattice.last + 1))
+        for nth, (i, score, parent, place, taken) in enumerate(opened):
             value[i] = -score
-            a, b = lattice.first[place + to_word[place]], lattice.first[place + to_word[place] + 1]
+            inside, a, b = int(within[nth]), arcs[nth], stops[nth]
             share = lattice.share[a:b].copy()
             share[np.array(taken) - a] = 0
-            u = _uniform(keys[i : i + 1], np.array([place - bounds[i]]), 3 * sample + 1001)[0] * share.sum()
+            u = picks[nth] * share.sum()
             pick = min(int(np.searchsorted(np.cumsum(share), u, side="right")), int(np.flatnonzero(share)[-1]))
             path[bounds[i] : place] = paths[parent][bounds[i] : place]
             path[place] = a + pick
@@ -282,19 +306,21 @@ def sample_segmentations(
             if share.sum() > 1e-12:
                 prefix = path[bounds[i] : place]
                 here = np.log(lattice.share[prefix[prefix >= 0]]).sum() + np.log(share.sum())
-                again = _uniform(keys[i : i + 1], np.array([place - bounds[i]]), 3 * sample + 2002)
-                rest = _below(np.array([here]), value[i : i + 1], again)[0]
+                rest = _below(np.array([here]), value[i : i + 1], again[nth : nth + 1])[0]
                 heapq.heappush(closed[i], (-float(rest), sample + 1, place, (*taken, int(a + pick))))
             begins[i] = place + 1
             after = place + lattice.length[a + pick]
-            if after < word_end[place]:
+            if after < end[inside]:
                 resume.append(np.array([after]))
-            resume.append(start[np.searchsorted(start, word_end[place]) : np.searchsorted(start, bounds[i + 1])])
+                unfinished.append(np.array([inside]))
+            rest_of_text = np.arange(inside + 1, np.searchsorted(start, bounds[i + 1]))
+            resume.append(start[rest_of_text])
+            unfinished.append(rest_of_text)
             going.append(i)
         current = np.array(going, np.int64)
         paths.append(path)
         if resume:
-            complete(path, np.concatenate(resume), sample + 1)
+            complete(path, np.concatenate(resume), np.concatenate(unfinished), sample + 1)
     for i in some.tolist():
         threshold = -closed[i][0][0] if closed[i] else -np.inf
         for found in scores:
@@ -308,7 +334,7 @@ def sample_segmentations(
 
 
 def _with_bytes(ids: np.ndarray, chars: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """Spell characters that have no piece in bytes."""
+    """Spell characters of several bytes that have no piece."""
     unknown = np.flatnonzero(ids < 0)
     if not len(unknown):
         return ids

@@ -4,6 +4,7 @@ tests, odd ones and personal data included."""
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,6 +147,26 @@ def test_segmentations_decode_to_the_text(docs, rows):
     assert len({(r.doc_id, tuple(r.ids)) for r in got}) == len(got)
 
 
+def test_segmentations_have_the_share_of_their_path():
+    """Against all ways to spell a short word, listed one by one."""
+    vocabulary = segmentation.load_vocabulary(segmentation.read_model())
+    found = segmentation.sample_segmentations(["then"], np.array([7]), 1000, vocabulary)[0]
+    weights = [vocabulary.weight[ids].sum() for ids, _, _ in found]
+    assert len({tuple(ids) for ids, _, _ in found}) == len(found) > 8
+    assert np.allclose([log_prob for _, log_prob, _ in found], weights - np.logaddexp.reduce(weights))
+
+
+def test_segmentations_hash_each_key_once(monkeypatch):
+    """Random numbers take one hash a piece; what depends on the row alone is not worked out again for each."""
+    hashed, mix = [], segmentation.mix
+    monkeypatch.setattr(segmentation, "mix", lambda h: hashed.append(np.size(h)) or mix(h))
+    vocabulary = segmentation.load_vocabulary(segmentation.read_model())
+    text = words(5, 2000)
+    found = segmentation.sample_segmentations([text], np.array([7]), 2, vocabulary)[0]
+    n_words, pieces = text.count(" ") + 1, sum(len(ids) for ids, _, _ in found)
+    assert sum(hashed) <= len(text) + 1 + n_words + 2 * pieces + 100
+
+
 def test_surrogates(spark):
     texts = ["Write to jo.doe7@mail.example.com or Maria Jonas, +1 (555) 555-1234.", "JO.DOE7@mail.example.com 10.1.2.3", None, "nothing"]
     made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
